@@ -88,8 +88,11 @@ def join_item_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return films.join(vecs, "item_id", "inner").select("item_id", "title", "features")
 
 
-def _common_length(vectors: DataFrame, by: list[str]) -> DataFrame:
+def of_common_length(vectors: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Vectors whose length is the most common one within ``by`` (ties: the longer)."""
+    if not by:
+        _, dim = _most_common_dim(vectors)
+        return vectors.where(F.size("features") == dim)
     lengths = vectors.groupBy(*by, F.size("features").alias("len")).agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*by).orderBy(F.col("n").desc(), F.col("len").desc())
     # One row per (side, length): a handful of rows.
@@ -100,7 +103,7 @@ def _common_length(vectors: DataFrame, by: list[str]) -> DataFrame:
 
 def factor_summary_given(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per side and position: mean, sample variance, min, max, non-zero count and count."""
-    vecs = _common_length(read_factor_table(spark, data_dir), ["side"])
+    vecs = of_common_length(read_factor_table(spark, data_dir), ["side"])
     return vector_stats(vecs, "features", by=["side"]).select(
         "side", "dim", "mean", "variance", "min", "max", "nnz", "count")
 
