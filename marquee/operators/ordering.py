@@ -35,7 +35,7 @@ def _range_column(df: DataFrame, key: str, n_rows: int, rows_per_range: int) ->
 
 def running_totals(df: DataFrame, key: str, values: list[str], descending: bool = False,
                    tiebreak: list[str] | None = None, prefix: str = "cum_",
-                   rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                   rows_per_range: int | None = None) -> DataFrame:
     """Add ``cum_<v>`` = sum of ``v`` over all rows up to and including this one.
 
     Rows are taken in ``key`` order (descending if asked), then ``tiebreak`` ascending.
@@ -43,7 +43,7 @@ def running_totals(df: DataFrame, key: str, values: list[str], descending: bool
     """
     tiebreak = tiebreak or []
     n_rows = df.count()
-    rng = _range_column(df, key, n_rows, rows_per_range)
+    rng = _range_column(df, key, n_rows, rows_per_range or ROWS_PER_RANGE)
     staged = df.withColumn("_range", rng)
     if descending:
         staged = staged.withColumn("_range", -F.col("_range"))
@@ -62,7 +62,7 @@ def running_totals(df: DataFrame, key: str, values: list[str], descending: bool
 
 
 def global_position(df: DataFrame, key: str, tiebreak: list[str] | None = None,
-                    out: str = "position", rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+                    out: str = "position", rows_per_range: int | None = None) -> DataFrame:
     """Add the 0-based position of each row in ``key`` order (then ``tiebreak``)."""
     ones = df.withColumn("_one", F.lit(1).cast("bigint"))
     ranked = running_totals(ones, key, ["_one"], tiebreak=tiebreak, prefix="_cum",
