@@ -1,7 +1,8 @@
 """Explicit-feedback matrix factorization with Spark ML's ALS, keyed by 64-bit ids.
 
-ALS needs 32-bit integer ids while source ids are 64-bit and sparse.  Each side's
-distinct ids get a dense index 0..n-1 without a single-partition step:
+ALS needs 32-bit integer ids while source ids are 64-bit and sparse.  When every id
+already fits a non-negative int the ids are used as they are; otherwise each
+side's distinct ids get a dense index 0..n-1 without a single-partition step:
 
 1. the distinct ids are tagged with ``monotonically_increasing_id()`` (partition
    number in the upper bits, row number within the partition in the lower bits)
@@ -78,6 +79,14 @@ class FactorModel:
         self.item_factors.unpersist()
 
 
+def _original_ids(factors: DataFrame, index: DataFrame | None, col: str, idx: str) -> DataFrame:
+    """Factor rows keyed by the source ids, features as doubles."""
+    features = F.col("features").cast("array<double>").alias("features")
+    if index is None:
+        return factors.select(F.col("id").cast("bigint").alias("id"), features)
+    return factors.join(index, F.col("id") == F.col(idx)).select(F.col(col).cast("bigint").alias("id"), features)
+
+
 def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG,
             seed: int = 42, user_col: str = "user_id", item_col: str = "item_id",
             rating_col: str = "rating", blocks: int | None = None) -> FactorModel:
@@ -86,21 +95,26 @@ def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS,
     checkpoint_dir(spark)
     data = ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias("_r")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
-    users = dense_index(data, user_col, "_ui")
-    items = dense_index(data, item_col, "_ii")
-    indexed = (data.join(users, user_col).join(items, item_col)
-               .select("_ui", "_ii", "_r").persist(StorageLevel.MEMORY_AND_DISK))
+    bounds = data.agg(F.min(user_col).alias("u0"), F.max(user_col).alias("u1"),
+                      F.min(item_col).alias("i0"), F.max(item_col).alias("i1")).first()
+    if all(v is not None for v in bounds) and min(bounds["u0"], bounds["i0"]) >= 0 \
+            and max(bounds["u1"], bounds["i1"]) <= INT_MAX:
+        # Every id already fits a non-negative int: use the ids themselves.
+        users = items = None
+        indexed = data.select(F.col(user_col).cast("int").alias("_ui"), F.col(item_col).cast("int").alias("_ii"),
+                              "_r").persist(StorageLevel.MEMORY_AND_DISK)
+    else:
+        users = dense_index(data, user_col, "_ui")
+        items = dense_index(data, item_col, "_ii")
+        indexed = (data.join(users, user_col).join(items, item_col)
+                   .select("_ui", "_ii", "_r").persist(StorageLevel.MEMORY_AND_DISK))
     n_blocks = blocks or max(2, spark.sparkContext.defaultParallelism)
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="_ui", itemCol="_ii",
               ratingCol="_r", implicitPrefs=False, nonnegative=False, numUserBlocks=n_blocks,
               numItemBlocks=n_blocks, checkpointInterval=5)
     model = als.fit(indexed)
-    uf = (model.userFactors.join(users, F.col("id") == F.col("_ui"))
-          .select(F.col(user_col).cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("features"))
-          .persist(StorageLevel.MEMORY_AND_DISK))
-    vf = (model.itemFactors.join(items, F.col("id") == F.col("_ii"))
-          .select(F.col(item_col).cast("bigint").alias("id"), F.col("features").cast("array<double>").alias("features"))
-          .persist(StorageLevel.MEMORY_AND_DISK))
+    uf = _original_ids(model.userFactors, users, user_col, "_ui").persist(StorageLevel.MEMORY_AND_DISK)
+    vf = _original_ids(model.itemFactors, items, item_col, "_ii").persist(StorageLevel.MEMORY_AND_DISK)
     uf.count()
     vf.count()
     indexed.unpersist()

@@ -22,6 +22,8 @@ import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -65,6 +67,14 @@ def _gradient_coefficient(loss: str, margin: Column, label: Column) -> Column:
     raise ValueError(f"unknown loss {loss}")
 
 
+def _gradient_sum(data: DataFrame, loss: str, w: list[float]) -> list[float]:
+    """Sum over examples of coefficient * x, as one vector aggregate (one job per step)."""
+    coef = _gradient_coefficient(loss, dot(F.col("x"), literal_vector(w)), F.col("y"))
+    scaled = data.select(array_to_vector(F.transform("x", lambda v: v * coef)).alias("g"))
+    total = scaled.agg(Summarizer.sum(F.col("g")).alias("s")).first()["s"]
+    return [float(v) for v in total.toArray()]
+
+
 def _norm(v) -> float:
     return math.sqrt(sum(x * x for x in v))
 
@@ -86,12 +96,10 @@ def fit_gradient_descent(points: DataFrame, loss: str, reg: float = 0.0, iterati
         w = [0.0] * d
         steps = 0
         for t in range(1, iterations + 1):
-            coef = _gradient_coefficient(loss, dot(F.col("x"), literal_vector(w)), F.col("y"))
-            row = data.select(coef.alias("c"), "x").agg(
-                *[F.sum(F.col("c") * F.col("x")[j]).alias(f"g{j}") for j in range(d)]).first()
+            grad = _gradient_sum(data, loss, w)
             step = 1.0 / math.sqrt(t)
             shrink = 1.0 - reg * step
-            new_w = [w[j] * shrink - step * (float(row[f"g{j}"]) / n) for j in range(d)]
+            new_w = [w[j] * shrink - step * (grad[j] / n) for j in range(d)]
             steps = t
             delta = _norm([a - b for a, b in zip(new_w, w)])
             w = new_w

@@ -17,11 +17,14 @@ from marquee.operators.bayes import fit_naive_bayes as fit_bayes_model
 from marquee.operators.ordering import contiguous_block, global_position
 from marquee.operators.tree import fit_decision_tree as fit_tree_model
 from marquee.operators.tree import predict_tree
-from marquee.session import new_run_path
-from marquee.sources.pages import load_examples, quarantined_lines, read_page_lines
+from marquee.session import new_run_path, run_concurrently
+from marquee.sources.pages import (load_examples, parse_examples, quarantined_lines, read_page_lines,
+                                   split_lines)
 
 GD_ITERATIONS = 10
 SVM_REG = 0.01
+# Independent small fits submitted together.
+FIT_CONCURRENCY = 5
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +43,12 @@ def labeled_pages_ingest(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Returns the written examples table: line_id, page_id, category, label, features.
     """
-    lines = read_page_lines(spark, data_dir)
+    split = split_lines(read_page_lines(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     examples_path = new_run_path(spark, "page_examples", out_dir)
     quarantine_path = new_run_path(spark, "page_quarantine", out_dir)
-    from marquee.sources.pages import parse_examples
-    parse_examples(lines).write.mode("errorifexists").parquet(examples_path)
-    quarantined_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    parse_examples(split).write.mode("errorifexists").parquet(examples_path)
+    quarantined_lines(split).write.mode("errorifexists").parquet(quarantine_path)
+    split.unpersist()
     return spark.read.parquet(examples_path)
 
 
@@ -149,18 +152,26 @@ def logistic_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic regression on raw, standardized, and category-plus-standardized features.
 
     Training accuracy for each; curve areas on the 0/1 predictions for the two scaled
-    variants (the raw variant reports accuracy only).
+    variants (the raw variant reports accuracy only).  The three fits are independent
+    and run concurrently.
     """
     ex = _examples(spark, data_dir)
-    rows = []
-    raw_model = linear.fit_logistic(ex, iterations=GD_ITERATIONS)
-    raw_acc = metrics.accuracy(raw_model.predict(ex)).first()["accuracy"]
-    rows.append(("raw", raw_acc, None, None))
-    for name, data in (("scaled", _scaled(ex)), ("scaled_with_category", _category_scaled(ex))):
-        data = data.persist(StorageLevel.MEMORY_AND_DISK)
-        model = linear.fit_logistic(data, iterations=GD_ITERATIONS)
-        r = _hard_eval(model.predict(data))
-        rows.append((name, r["accuracy"], r["area_pr"], r["area_roc"]))
+    ex.count()
+
+    def raw():
+        model = linear.fit_logistic(ex, iterations=GD_ITERATIONS)
+        return ("raw", metrics.accuracy(model.predict(ex)).first()["accuracy"], None, None)
+
+    def variant(name, prepare):
+        def run():
+            data = prepare(ex).persist(StorageLevel.MEMORY_AND_DISK)
+            model = linear.fit_logistic(data, iterations=GD_ITERATIONS)
+            r = _hard_eval(model.predict(data))
+            return (name, r["accuracy"], r["area_pr"], r["area_roc"])
+        return run
+
+    rows = run_concurrently([raw, variant("scaled", _scaled), variant("scaled_with_category", _category_scaled)],
+                            FIT_CONCURRENCY)
     return spark.createDataFrame(rows, "variant string, accuracy double, area_pr double, area_roc double")
 
 
@@ -202,19 +213,29 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training-set PR and ROC areas of logistic, SVM, naive Bayes and tree 0/1 predictions."""
+    """Training-set PR and ROC areas of logistic, SVM, naive Bayes and tree 0/1 predictions.
+
+    The four models are independent and are fitted and scored concurrently.
+    """
     ex = _examples(spark, data_dir)
     clamped = feat.clamp_negative_features(ex).persist(StorageLevel.MEMORY_AND_DISK)
-    scored = {
-        "logistic": linear.fit_logistic(ex, iterations=GD_ITERATIONS).predict(ex),
-        "svm": linear.fit_svm(ex, iterations=GD_ITERATIONS, reg=SVM_REG).predict(ex),
-        "naive_bayes": fit_bayes_model(clamped).predict(clamped),
-        "decision_tree": predict_tree(fit_tree_model(ex), ex),
+    clamped.count()
+    fitters = {
+        "logistic": lambda: linear.fit_logistic(ex, iterations=GD_ITERATIONS).predict(ex),
+        "svm": lambda: linear.fit_svm(ex, iterations=GD_ITERATIONS, reg=SVM_REG).predict(ex),
+        "naive_bayes": lambda: fit_bayes_model(clamped).predict(clamped),
+        "decision_tree": lambda: predict_tree(fit_tree_model(ex), ex),
     }
-    rows = []
-    for name, df in scored.items():
-        pr, roc = metrics.curve_areas(df.persist(StorageLevel.MEMORY_AND_DISK), "prediction")
-        rows.append((name, pr, roc))
+
+    def task(name):
+        def run():
+            scored = fitters[name]().persist(StorageLevel.MEMORY_AND_DISK)
+            pr, roc = metrics.curve_areas(scored, "prediction")
+            scored.unpersist()
+            return (name, pr, roc)
+        return run
+
+    rows = run_concurrently([task(name) for name in fitters], FIT_CONCURRENCY)
     return spark.createDataFrame(rows, "model string, area_pr double, area_roc double")
 
 
@@ -233,22 +254,27 @@ def kfold_classifier_evaluation(spark: SparkSession, data_dir: str, k: int = N_F
     folded = global_position(ex, "line_id")
     folded = folded.withColumn("fold", contiguous_block(F.col("position"), n, k)) \
         .drop("position").persist(StorageLevel.MEMORY_AND_DISK)
-    rows = []
-    for f in range(1, k + 1):
-        train = folded.where(F.col("fold") != f)
-        test = folded.where(F.col("fold") == f)
-        scaler = feat.fit_scaler(train)
-        train_s = scaler.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
-        test_s = scaler.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
-        model = linear.fit_logistic(train_s, iterations=GD_ITERATIONS)
-        n_train, n_test = train_s.count(), test_s.count()
-        if n_test:
-            r = _hard_eval(model.predict(test_s))
-        else:
-            r = {"accuracy": None, "area_pr": None, "area_roc": None}
-        rows.append((f, n_train, n_test, r["accuracy"], r["area_pr"], r["area_roc"]))
-        train_s.unpersist()
-        test_s.unpersist()
+    folded.count()
+
+    def fold(f):
+        def run():
+            train = folded.where(F.col("fold") != f)
+            test = folded.where(F.col("fold") == f)
+            scaler = feat.fit_scaler(train)
+            train_s = scaler.transform(train).persist(StorageLevel.MEMORY_AND_DISK)
+            test_s = scaler.transform(test).persist(StorageLevel.MEMORY_AND_DISK)
+            model = linear.fit_logistic(train_s, iterations=GD_ITERATIONS)
+            n_train, n_test = train_s.count(), test_s.count()
+            if n_test:
+                r = _hard_eval(model.predict(test_s))
+            else:
+                r = {"accuracy": None, "area_pr": None, "area_roc": None}
+            train_s.unpersist()
+            test_s.unpersist()
+            return (f, n_train, n_test, r["accuracy"], r["area_pr"], r["area_roc"])
+        return run
+
+    rows = run_concurrently([fold(f) for f in range(1, k + 1)], FIT_CONCURRENCY)
     return spark.createDataFrame(
         rows, "fold int, n_train bigint, n_test bigint, accuracy double, area_pr double, area_roc double")
 

@@ -11,9 +11,14 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "marquee.output.dir"
 
@@ -84,3 +89,16 @@ def new_run_path(spark: SparkSession, table: str, out_dir: str | None = None) ->
     root = (out_dir or output_root(spark)).rstrip("/")
     run_id = uuid.uuid4().hex[:12]
     return os.path.join(root, table, f"run={run_id}")
+
+
+def run_concurrently(tasks: list[Callable[[], T]], max_workers: int = 4) -> list[T]:
+    """Run independent Spark actions from separate threads; results come back in task order.
+
+    Small iterative fits issue many short jobs one after another; submitting
+    independent fits together lets their jobs share the executors instead of
+    queueing behind each other.
+    """
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        return list(pool.map(lambda t: t(), tasks))

@@ -54,34 +54,49 @@ def parse_problem(fields: Column) -> Column:
 
 
 def fill_missing(values: Column) -> Column:
-    """'?' becomes 0.0 and every other value is cast to double."""
-    return F.transform(values, lambda x: F.when(x == MISSING, F.lit(0.0)).otherwise(x.cast("double")))
+    """'?' becomes 0.0 and every other value becomes a double.
+
+    Only applied to fields already validated as '?' or numbers, so the lenient cast
+    never hides junk: junk lines are quarantined before their values are used.
+    """
+    return F.transform(values, lambda x: F.when(x == MISSING, F.lit(0.0)).otherwise(x.try_cast("double")))
+
+
+def split_lines(lines: DataFrame) -> DataFrame:
+    """(line_id, line, fields): each line split once, for parsing and quarantine alike."""
+    return lines.select("line_id", "line", split_fields(F.col("line")).alias("fields"))
 
 
-def _split(lines: DataFrame) -> DataFrame:
-    return lines.select("line_id", split_fields(F.col("line")).alias("fields"))
+def _ensure_split(lines: DataFrame) -> DataFrame:
+    return lines if "fields" in lines.columns else split_lines(lines)
 
 
 def parse_examples(lines: DataFrame) -> DataFrame:
     """(line_id, page_id, category, label, features) for every line that parses.
 
-    Repeated lines under different ``line_id`` stay separate examples.
+    Accepts raw lines or the output of :func:`split_lines`.  The parsed values and
+    the parse check are built in one generator expression over the split fields, so
+    each line is split exactly once.  Repeated lines under different ``line_id``
+    stay separate examples.
     """
-    split = _split(lines)
-    ok = split.where(parse_problem(F.col("fields")).isNull())
-    return ok.select(
-        "line_id",
-        F.try_element_at("fields", F.lit(PAGE_ID_FIELD + 1)).cast("bigint").alias("page_id"),
-        F.try_element_at("fields", F.lit(CATEGORY_FIELD + 1)).alias("category"),
-        F.try_element_at("fields", F.lit(N_FIELDS)).cast("double").alias("label"),
-        fill_missing(_feature_fields(F.col("fields"))).alias("features"),
+    split = _ensure_split(lines)
+    fields = F.col("fields")
+    parsed = F.struct(
+        parse_problem(fields).alias("problem"),
+        F.try_element_at(fields, F.lit(PAGE_ID_FIELD + 1)).try_cast("bigint").alias("page_id"),
+        F.try_element_at(fields, F.lit(CATEGORY_FIELD + 1)).alias("category"),
+        F.try_element_at(fields, F.lit(N_FIELDS)).try_cast("double").alias("label"),
+        fill_missing(_feature_fields(fields)).alias("features"),
     )
+    return (split.select("line_id", F.inline(F.array(parsed)))
+            .where(F.col("problem").isNull())
+            .select("line_id", "page_id", "category", "label", "features"))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """(line_id, reason, line) for every line that does not parse."""
-    split = lines.select("line_id", "line", split_fields(F.col("line")).alias("fields"))
-    return (split.withColumn("reason", parse_problem(F.col("fields")))
+    split = _ensure_split(lines)
+    return (split.select("line_id", "line", F.inline(F.array(F.struct(parse_problem(F.col("fields")).alias("reason")))))
             .where(F.col("reason").isNotNull())
             .select("line_id", "reason", "line"))
 

@@ -6,13 +6,15 @@ so one ``seq`` is one line.  A user may rate a film again; the current rating is
 the line with the greatest event time (a missing time is older than any time),
 then the greatest ``seq``.  Late lines therefore never replace newer ones.
 
-Everything here is an aggregation that Spark combines map-side before the
-shuffle, so a hot film or a very active user does not funnel into one task.
+Counts are aggregations that Spark combines map-side before the shuffle, and the
+current line per pair is a rank-1 window that Spark also limits map-side; both
+are keyed by (user, film) or finer, so a hot film or a very active user does not
+funnel into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marquee.sources.tables import read_table
@@ -67,20 +69,16 @@ def _recency_key() -> Column:
 def latest_ratings(log: DataFrame) -> DataFrame:
     """The current rating of every (user, film) pair with at least one valid line.
 
+    Ranks each pair's valid lines by (ts, seq), a missing ts lowest, and keeps the
+    first.  Spark applies the rank-1 limit within each map task before the shuffle.
     No de-duplication by ``seq`` is needed first: copies of a line are identical,
-    so taking the maximum is unaffected by them.
+    so whichever copy ranks first is the same line.
     """
-    current = (
-        log.where(is_valid_line())
-        .groupBy("user_id", "item_id")
-        .agg(F.max(F.struct(_recency_key().alias("k"), F.col("rating"))).alias("m"))
-    )
-    return current.select(
-        "user_id", "item_id",
-        F.col("m.rating").alias("rating"),
-        F.col("m.k.ts").alias("ts"),
-        F.col("m.k.seq").alias("seq"),
-    )
+    newest = Window.partitionBy("user_id", "item_id").orderBy(F.col("ts").desc_nulls_last(), F.col("seq").desc())
+    return (log.where(is_valid_line())
+            .withColumn("_rank", F.row_number().over(newest))
+            .where(F.col("_rank") == 1)
+            .select("user_id", "item_id", "rating", "ts", "seq"))
 
 
 def pair_line_counts(log: DataFrame) -> DataFrame:
