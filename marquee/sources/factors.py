@@ -21,7 +21,7 @@ def read_factor_table(spark: SparkSession, data_dir: str) -> DataFrame:
         emb.where(is_usable_vector("embedding"))
         .select(
             F.when(F.col("vec_id") % 2 == 0, F.lit("item")).otherwise(F.lit("user")).alias("side"),
-            F.floor(F.col("vec_id") / 2).cast("bigint").alias("id"),
+            F.shiftright(F.col("vec_id"), 1).alias("id"),
             F.col("embedding").cast("array<double>").alias("features"),
         )
     )
