@@ -353,3 +353,230 @@ SELECT per_dim.label, CAST(per_dim.dim AS INTEGER) AS dim,
        ln((per_dim.s + 1.0) / (sums.s_c + dims.d)) AS log_prob
 FROM per_dim JOIN per_label USING (label) JOIN sums USING (label), totals, dims
 """
+
+
+# Reference SQL for the model jobs.  Every piece works on (grp, line_id, y, x) rows so
+# the same text serves one fit (grp = 0) or one fit per fold (grp = fold).
+
+def _sql_examples(name: str) -> str:
+    return f"{name} AS (SELECT 0 AS grp, line_id, label AS y, features AS x FROM page_examples)"
+
+
+def _sql_one_hot(name: str, src: str) -> str:
+    return f"""{name}_cats AS (
+  SELECT category, CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS idx,
+         COUNT(*) OVER () AS n_cats
+  FROM (SELECT DISTINCT category FROM page_examples)
+),
+{name} AS (
+  SELECT s.grp, s.line_id, s.y,
+         list_concat(list_transform(range(c.n_cats), lambda j: CASE WHEN j = c.idx THEN 1.0 ELSE 0.0 END),
+                     s.x) AS x
+  FROM {src} s JOIN page_examples e USING (line_id) JOIN {name}_cats c ON c.category = e.category
+)"""
+
+
+def _sql_scaled(name: str, src: str, fit_src: str | None = None) -> str:
+    fit_src = fit_src or src
+    return f"""{name}_cells AS (
+  SELECT grp, generate_subscripts(x, 1) AS pos, CAST(unnest(x) AS DOUBLE) AS v FROM {fit_src}
+),
+{name}_stats AS (
+  SELECT grp, list(mv ORDER BY pos) AS m, list(sd ORDER BY pos) AS s
+  FROM (SELECT grp, pos, avg(v) AS mv, coalesce(stddev_samp(v), 0.0) AS sd FROM {name}_cells GROUP BY grp, pos)
+  GROUP BY grp
+),
+{name} AS (
+  SELECT r.grp, r.line_id, r.y,
+         list_transform(r.x, lambda v, i: CASE WHEN st.s[i] = 0 THEN 0.0 ELSE (v - st.m[i]) / st.s[i] END) AS x
+  FROM {src} r JOIN {name}_stats st USING (grp)
+)"""
+
+
+def _sql_gradient_descent(name: str, src: str, loss: str, reg: float, iterations: int = GD_ITERATIONS,
+                          tol: float = 1e-3) -> str:
+    """CTEs ending in ``{name}(grp, w)``: full-batch descent with the early stop of the fit."""
+    if loss == linear.LOGISTIC:
+        coef = "1.0 / (1.0 + exp(-list_dot_product(s.x, p.w))) - s.y"
+    else:
+        coef = "CASE WHEN (2 * s.y - 1) * list_dot_product(s.x, p.w) < 1 THEN -(2 * s.y - 1) ELSE 0.0 END"
+    parts = [f"""{name}_n AS (SELECT grp, CAST(COUNT(*) AS DOUBLE) AS n, max(len(x)) AS d FROM {src} GROUP BY grp),
+{name}_w0 AS (SELECT grp, list_transform(range(d), lambda j: CAST(0.0 AS DOUBLE)) AS w, false AS stopped
+              FROM {name}_n)"""]
+    for t in range(1, iterations + 1):
+        prev = f"{name}_w{t - 1}"
+        parts.append(f"""{name}_c{t} AS (SELECT s.grp, s.x, {coef} AS c FROM {src} s JOIN {prev} p USING (grp)),
+{name}_g{t} AS (
+  SELECT grp, list(total ORDER BY j) AS g
+  FROM (SELECT grp, j, sum(c * xj) AS total
+        FROM (SELECT grp, c, unnest(x) AS xj, generate_subscripts(x, 1) AS j FROM {name}_c{t})
+        GROUP BY grp, j)
+  GROUP BY grp
+),
+{name}_u{t} AS (
+  SELECT p.grp, p.w AS old_w, p.stopped,
+         list_transform(p.w, lambda wj, j: wj * (1 - {reg} / sqrt({t})) - g.g[j] / n.n / sqrt({t})) AS new_w
+  FROM {prev} p JOIN {name}_g{t} g USING (grp) JOIN {name}_n n USING (grp)
+),
+{name}_w{t} AS (
+  SELECT grp, CASE WHEN stopped THEN old_w ELSE new_w END AS w,
+         stopped OR ({t} >= 2 AND list_distance(new_w, old_w)
+                     < {tol} * greatest(sqrt(list_dot_product(new_w, new_w)), 1.0)) AS stopped
+  FROM {name}_u{t}
+)""")
+    parts.append(f"{name} AS (SELECT grp, w FROM {name}_w{iterations})")
+    return ",\n".join(parts)
+
+
+def _sql_predict(name: str, src: str, weights: str, loss: str) -> str:
+    if loss == linear.LOGISTIC:
+        score = "1.0 / (1.0 + exp(-list_dot_product(s.x, w.w)))"
+        cut = "0.5"
+    else:
+        score = "list_dot_product(s.x, w.w)"
+        cut = "0.0"
+    return f"""{name} AS (
+  SELECT grp, line_id, y, score, CASE WHEN score > {cut} THEN 1.0 ELSE 0.0 END AS prediction
+  FROM (SELECT s.grp, s.line_id, s.y, {score} AS score FROM {src} s JOIN {weights} w USING (grp))
+)"""
+
+
+def _sql_areas(name: str, src: str, score: str) -> str:
+    """``{name}(grp, n_pos, n_neg, correct, area_pr, area_roc)`` from rows (grp, y, prediction, {score})."""
+    return f"""{name}_pts AS (
+  SELECT grp, {score} AS score, COUNT(*) FILTER (WHERE y = 1) AS pos, COUNT(*) FILTER (WHERE y <> 1) AS neg,
+         COUNT(*) FILTER (WHERE prediction = y) AS correct
+  FROM {src} GROUP BY grp, {score}
+),
+{name}_cum AS (
+  SELECT *, sum(pos) OVER w AS tp, sum(neg) OVER w AS fp,
+         sum(pos) OVER (PARTITION BY grp) AS p_all, sum(neg) OVER (PARTITION BY grp) AS n_all
+  FROM {name}_pts WINDOW w AS (PARTITION BY grp ORDER BY score DESC ROWS UNBOUNDED PRECEDING)
+),
+{name} AS (
+  SELECT grp, CAST(max(p_all) AS BIGINT) AS n_pos, CAST(max(n_all) AS BIGINT) AS n_neg,
+         CAST(sum(correct) AS BIGINT) AS correct,
+         CASE WHEN max(p_all) = 0 THEN NULL ELSE sum(
+           pos / p_all * (tp / (tp + fp)
+             + CASE WHEN tp - pos + fp - neg = 0 THEN 1.0 ELSE (tp - pos) / (tp - pos + fp - neg) END) / 2) END
+           AS area_pr,
+         CASE WHEN max(p_all) = 0 OR max(n_all) = 0 THEN NULL ELSE sum(
+           neg / n_all * (tp + tp - pos) / (2 * p_all)) END AS area_roc
+  FROM {name}_cum GROUP BY grp
+)"""
+
+
+def _with(*ctes: str) -> str:
+    return "WITH " + PAGE_EXAMPLES_CTE.strip() + ",\n" + ",\n".join(ctes) + "\n"
+
+
+ONE_HOT_FEATURES_SQL = _with(_sql_examples("ex"), _sql_one_hot("oh", "ex")) + """
+SELECT line_id, y AS label, CAST(x AS DOUBLE[]) AS features FROM oh
+"""
+
+CATEGORY_SCALED_SQL = _with(_sql_examples("ex"), _sql_one_hot("oh", "ex"), _sql_scaled("sc", "oh")) + """
+SELECT line_id, y AS label, CAST(x AS DOUBLE[]) AS features FROM sc
+"""
+
+_SCALED_LOGISTIC = (_sql_examples("ex"), _sql_scaled("sc", "ex"),
+                    _sql_gradient_descent("gd", "sc", linear.LOGISTIC, 0.0),
+                    _sql_predict("pred", "sc", "gd", linear.LOGISTIC))
+
+FIT_LOGISTIC_GD_SQL = _with(*_SCALED_LOGISTIC[:3]) + """
+SELECT CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS dim, unnest(w) AS weight FROM gd
+"""
+
+FIT_SVM_GD_SQL = _with(_sql_examples("ex"), _sql_scaled("sc", "ex"),
+                       _sql_gradient_descent("gd", "sc", linear.HINGE, SVM_REG)) + """
+SELECT CAST(generate_subscripts(w, 1) - 1 AS INTEGER) AS dim, unnest(w) AS weight FROM gd
+"""
+
+PREDICT_LOGISTIC_SQL = _with(*_SCALED_LOGISTIC) + """
+SELECT line_id, y AS label, score, prediction FROM pred
+"""
+
+PREDICTION_ACCURACY_SQL = _with(*_SCALED_LOGISTIC) + """
+SELECT COUNT(*) FILTER (WHERE prediction = y) AS correct, COUNT(*) AS total,
+       COUNT(*) FILTER (WHERE prediction = y) / COUNT(*) AS accuracy
+FROM pred
+"""
+
+ROC_AREA_SQL = _with(*_SCALED_LOGISTIC, _sql_areas("ar", "pred", "score")) + """
+SELECT n_pos, n_neg, area_roc FROM ar
+"""
+
+PR_AREA_SQL = _with(*_SCALED_LOGISTIC, _sql_areas("ar", "pred", "score")) + """
+SELECT n_pos, n_pos + n_neg AS n_rows, area_pr FROM ar
+"""
+
+SVM_EVALUATION_SQL = _with(_sql_examples("ex"), _sql_gradient_descent("gd", "ex", linear.HINGE, SVM_REG),
+                           _sql_predict("pred", "ex", "gd", linear.HINGE),
+                           _sql_areas("ar", "pred", "prediction")) + """
+SELECT correct / (n_pos + n_neg) AS accuracy, area_pr, area_roc FROM ar
+"""
+
+NAIVE_BAYES_EVALUATION_SQL = "WITH " + NAIVE_BAYES_SQL.strip()[len("WITH "):].split("\nSELECT per_dim.label")[0] + """,
+nb AS (
+  SELECT per_dim.label, ln((per_label.n_c + 1.0) / (totals.n + totals.c)) AS log_prior,
+         list(ln((per_dim.s + 1.0) / (sums.s_c + dims.d)) ORDER BY per_dim.dim) AS log_prob
+  FROM per_dim JOIN per_label USING (label) JOIN sums USING (label), totals, dims
+  GROUP BY per_dim.label, per_label.n_c, totals.n, totals.c
+),
+scored AS (
+  SELECT e.line_id, e.label AS y, nb.label AS candidate,
+         row_number() OVER (PARTITION BY e.line_id
+                            ORDER BY nb.log_prior + list_dot_product(list_transform(e.features,
+                                       lambda v: greatest(v, 0.0)), nb.log_prob) DESC, nb.label ASC) AS r
+  FROM page_examples e, nb
+),
+pred AS (SELECT 0 AS grp, line_id, y, candidate AS prediction FROM scored WHERE r = 1),
+""" + _sql_areas("ar", "pred", "prediction") + """
+SELECT correct / (n_pos + n_neg) AS accuracy, area_pr, area_roc FROM ar
+"""
+
+LOGISTIC_FEATURE_STUDY_SQL = _with(
+    _sql_examples("ex"),
+    _sql_gradient_descent("gd_raw", "ex", linear.LOGISTIC, 0.0),
+    _sql_predict("pred_raw", "ex", "gd_raw", linear.LOGISTIC),
+    _sql_areas("ar_raw", "pred_raw", "prediction"),
+    _sql_scaled("sc", "ex"),
+    _sql_gradient_descent("gd_sc", "sc", linear.LOGISTIC, 0.0),
+    _sql_predict("pred_sc", "sc", "gd_sc", linear.LOGISTIC),
+    _sql_areas("ar_sc", "pred_sc", "prediction"),
+    _sql_one_hot("oh", "ex"),
+    _sql_scaled("ohs", "oh"),
+    _sql_gradient_descent("gd_oh", "ohs", linear.LOGISTIC, 0.0),
+    _sql_predict("pred_oh", "ohs", "gd_oh", linear.LOGISTIC),
+    _sql_areas("ar_oh", "pred_oh", "prediction"),
+) + """
+SELECT 'raw' AS variant, correct / (n_pos + n_neg) AS accuracy, CAST(NULL AS DOUBLE) AS area_pr,
+       CAST(NULL AS DOUBLE) AS area_roc FROM ar_raw
+UNION ALL SELECT 'scaled', correct / (n_pos + n_neg), area_pr, area_roc FROM ar_sc
+UNION ALL SELECT 'scaled_with_category', correct / (n_pos + n_neg), area_pr, area_roc FROM ar_oh
+"""
+
+KFOLD_CLASSIFIER_SQL = _with(
+    f"""ex_pos AS (
+  SELECT line_id, label, features, row_number() OVER (ORDER BY line_id) - 1 AS pos, COUNT(*) OVER () AS n
+  FROM page_examples
+),
+ex_fold AS (
+  SELECT line_id, label, features,
+         CAST(CASE WHEN pos < (n % {N_FOLDS}) * (n // {N_FOLDS} + 1) THEN pos // (n // {N_FOLDS} + 1) + 1
+                   ELSE (pos - (n % {N_FOLDS}) * (n // {N_FOLDS} + 1)) // (n // {N_FOLDS}) + (n % {N_FOLDS}) + 1
+              END AS INTEGER) AS fold
+  FROM ex_pos
+),
+train AS (SELECT f.f AS grp, line_id, label AS y, features AS x
+          FROM ex_fold, range(1, {N_FOLDS} + 1) f(f) WHERE fold <> f.f),
+test AS (SELECT fold AS grp, line_id, label AS y, features AS x FROM ex_fold)""",
+    _sql_scaled("train_s", "train"),
+    _sql_scaled("test_s", "test", fit_src="train"),
+    _sql_gradient_descent("gd", "train_s", linear.LOGISTIC, 0.0),
+    _sql_predict("pred", "test_s", "gd", linear.LOGISTIC),
+    _sql_areas("ar", "pred", "prediction"),
+) + """
+SELECT CAST(ar.grp AS INTEGER) AS fold, tr.n_train, ar.n_pos + ar.n_neg AS n_test,
+       ar.correct / (ar.n_pos + ar.n_neg) AS accuracy, ar.area_pr, ar.area_roc
+FROM ar JOIN (SELECT grp, COUNT(*) AS n_train FROM train GROUP BY grp) tr USING (grp)
+"""
