@@ -22,6 +22,7 @@ def _page_line(fields):
 
 
 def test_page_line_parsing_strips_quotes_and_trailing_tabs(spark):
+    # Made-up page lines for the test, including a header and a deliberately corrupted label.
     feats = ["0.5", "?", "-2"] + ["1"] * 19
     quoted = ['"u"', '"1"', '"{""a"":1}"', '"news"'] + [f'"{x}"' for x in feats] + ['"1"']
     lines = [(1, _page_line(quoted)), (2, _page_line(quoted) + "\t"),

@@ -24,6 +24,7 @@ def test_ratings_text_round_trip_keeps_current_ratings(spark, odd_dir, tmp_path)
 
 
 def test_ratings_text_fails_on_a_malformed_line(spark, tmp_path):
+    # A made-up ratings file whose second line is deliberately corrupted.
     path = tmp_path / "bad.tsv"
     path.write_text("1\t2\t3\t100\n1\tx\t4\t100\n")
     with pytest.raises(Exception):
@@ -31,6 +32,7 @@ def test_ratings_text_fails_on_a_malformed_line(spark, tmp_path):
 
 
 def test_catalog_and_genre_text(spark, tmp_path):
+    # Made-up genre and catalog lines for the test.
     genres = tmp_path / "genres.txt"
     genres.write_text("unknown|0\nAction|1\nFilm-Noir|2\n\n")
     flags = ["0"] * 19
