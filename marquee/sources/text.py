@@ -1,12 +1,12 @@
-"""Readers for the delimited text files the programs were written against.
+"""Readers for ratings, catalog, genre, page and rental data kept as delimited text.
 
 Each reader returns the same columns as the corresponding stored table, so every
 job runs unchanged on text input:
 
 * ratings: tab-separated ``user item rating timestamp``, no header.  A line that
   does not have four fields or whose fields are not numbers fails the read
-  (``FAILFAST``), as a bad line failed the original programs.  Text files carry no
-  line number, so ``seq`` is the line's position in file order.
+  (``FAILFAST``) rather than being skipped silently.  Text files carry no line
+  number, so ``seq`` is the line's position in file order.
 * catalog: ``|``-separated ``id|title|release|video release|url|flag0|...|flag18``.
 * genres: ``|``-separated ``name|index``; blank lines are dropped.
 * labelled pages: raw lines of the tab-separated file, numbered in file order;
