@@ -45,8 +45,8 @@ def _same(got, want):
             assert (a is None and b is None) or a == pytest.approx(b, abs=1e-9)
 
 
-@pytest.mark.parametrize("block_size", [3, 1000])
-def test_dot_top_k_matches_brute_force(spark, block_size):
+@pytest.mark.parametrize("block_size,tile", [(3, 2), (1000, 4), (1000, 2048)])
+def test_dot_top_k_matches_brute_force(spark, block_size, tile):
     rng = np.random.default_rng(1)
     # Coarse values make exact score ties common; ids are large 64-bit values.
     q_mat = rng.integers(-2, 3, size=(23, 4)).astype(float)
@@ -54,18 +54,18 @@ def test_dot_top_k_matches_brute_force(spark, block_size):
     q_ids = [2**40 + i for i in range(23)]
     c_ids = [2**35 + 7 * i for i in range(31)]
     got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), 5, T.DOT,
-                        block_size=block_size)
+                        block_size=block_size, tile_size=tile)
     _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, 5, T.DOT))
 
 
-@pytest.mark.parametrize("block_size", [4, 1000])
-def test_cosine_top_k_excludes_self_and_ranks_nulls_last(spark, block_size):
+@pytest.mark.parametrize("block_size,tile", [(4, 3), (1000, 5), (1000, 2048)])
+def test_cosine_top_k_excludes_self_and_ranks_nulls_last(spark, block_size, tile):
     rng = np.random.default_rng(2)
     mat = rng.normal(size=(17, 3))
     mat[3] = 0.0
     ids = list(range(17))
     df = _vectors(spark, ids, mat)
-    got = T.block_top_k(df, df, 20, T.COSINE, exclude_self=True, block_size=block_size)
+    got = T.block_top_k(df, df, 20, T.COSINE, exclude_self=True, block_size=block_size, tile_size=tile)
     _same(_as_dict(got), _brute(ids, mat, ids, mat, 20, T.COSINE, exclude_self=True))
 
 
@@ -76,7 +76,7 @@ def test_excluded_pairs_are_never_ranked(spark):
     excluded = {(q, c) for q in q_ids for c in c_ids if (q + c) % 3 == 0}
     pairs = spark.createDataFrame(sorted(excluded), "qid bigint, cid bigint")
     got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), 4, T.DOT,
-                        exclude_pairs=pairs, block_size=5)
+                        exclude_pairs=pairs, block_size=5, tile_size=2)
     _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, 4, T.DOT, excluded=excluded))
 
 
