@@ -8,8 +8,11 @@ nothing.
 * :func:`ingest_ratings_stream` quarantines invalid lines and upserts the current
   rating per (user, film).  Which line is current depends only on (ts, seq), never
   on arrival order, so late lines are applied, an older line never replaces a newer
-  one, and no lateness threshold drops anything.  Each batch appends its per-pair
-  best line to a change log; reading resolves the best line per pair.
+  one, and no lateness threshold drops anything.  Each batch drops repeated
+  ``seq`` within itself and appends its per-pair best line to a change log;
+  reading resolves the best line per pair.  A line re-delivered in a later batch
+  is absorbed by that resolution (the same line wins again), so the stream keeps
+  no ever-growing de-duplication state.
 * :func:`film_counts_stream` drops re-delivered lines by ``seq`` with streaming
   de-duplication state, then keeps per (film, user) line counts and rating sums in
   a streaming aggregation whose updates are appended to a change log; reading
@@ -64,6 +67,12 @@ def ingest_ratings_stream(spark: SparkSession, source: str, table_path: str, che
     query.awaitTermination()
 
 
+def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    """Quarantined lines, one row per ``seq`` however often the line was delivered."""
+    changes = read_changes(spark, quarantine_path, "seq bigint, reason string")
+    return changes.groupBy("seq").agg(F.min("reason").alias("reason"))
+
+
 def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted table: one row per (user, film) with the newest valid line."""
     changes = read_changes(spark, table_path, LATEST_SCHEMA)

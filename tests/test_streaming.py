@@ -40,6 +40,8 @@ def test_ratings_ingest_stream_survives_restart_and_replay(spark, odd_dir):
         "user_id", "item_id", "rating", "ts", "seq").collect())
     want = canon(R.latest_ratings(log).select("user_id", "item_id", "rating", "ts", "seq").collect())
     assert got == want
+    quarantined = canon(RS.read_quarantine(spark, loc["quarantine"]).collect())
+    assert quarantined == canon(R.quarantined_lines(log).select("seq", "reason").collect())
 
 
 def test_film_counts_stream_counts_each_line_once(spark, odd_dir):
