@@ -15,14 +15,19 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range; each range is ordered inside one task.
+# Rows per range at most; each range is ordered inside one task.
 ROWS_PER_RANGE = 5_000_000
+# Inputs at least this large are also cut into one range per core, so the ordering
+# work spreads over the cluster even when it is far below ROWS_PER_RANGE.
+SPREAD_FROM_ROWS = 100_000
 # Quantile precision used to cut the ranges.
 QUANTILE_ERROR = 0.001
 
 
 def _range_column(df: DataFrame, key: str, n_rows: int, rows_per_range: int) -> Column:
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
+    if n_rows >= SPREAD_FROM_ROWS:
+        n_ranges = max(n_ranges, df.sparkSession.sparkContext.defaultParallelism)
     if n_ranges == 1:
         return F.lit(0)
     probs = [i / n_ranges for i in range(1, n_ranges)]
