@@ -18,6 +18,7 @@ weighting, as Spark's ALS does), without bias terms.  Factors come back as
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,6 +34,8 @@ ITERATIONS = 10
 REG = 0.01
 INT_MAX = 2**31 - 1
 _ROW_BITS = 33
+# Ratings per ALS block at most: a block's rating links and factors live in one task.
+RATINGS_PER_BLOCK = 20_000_000
 
 
 def dense_index(ids: DataFrame, col: str, out: str = "idx") -> DataFrame:
@@ -96,9 +99,10 @@ def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS,
     data = ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias("_r")) \
         .persist(StorageLevel.MEMORY_AND_DISK)
     bounds = data.agg(F.min(user_col).alias("u0"), F.max(user_col).alias("u1"),
-                      F.min(item_col).alias("i0"), F.max(item_col).alias("i1")).first()
-    if all(v is not None for v in bounds) and min(bounds["u0"], bounds["i0"]) >= 0 \
-            and max(bounds["u1"], bounds["i1"]) <= INT_MAX:
+                      F.min(item_col).alias("i0"), F.max(item_col).alias("i1"),
+                      F.count(F.lit(1)).alias("n")).first()
+    if all(bounds[c] is not None for c in ("u0", "u1", "i0", "i1")) \
+            and min(bounds["u0"], bounds["i0"]) >= 0 and max(bounds["u1"], bounds["i1"]) <= INT_MAX:
         # Every id already fits a non-negative int: use the ids themselves.
         users = items = None
         indexed = data.select(F.col(user_col).cast("int").alias("_ui"), F.col(item_col).cast("int").alias("_ii"),
@@ -108,7 +112,9 @@ def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS,
         items = dense_index(data, item_col, "_ii")
         indexed = (data.join(users, user_col).join(items, item_col)
                    .select("_ui", "_ii", "_r").persist(StorageLevel.MEMORY_AND_DISK))
-    n_blocks = blocks or max(2, spark.sparkContext.defaultParallelism)
+    # One block per core, and more when the ratings would overfill a block.
+    n_blocks = blocks or max(2, spark.sparkContext.defaultParallelism,
+                             math.ceil((bounds["n"] or 0) / RATINGS_PER_BLOCK))
     als = ALS(rank=rank, maxIter=iterations, regParam=reg, seed=seed, userCol="_ui", itemCol="_ii",
               ratingCol="_r", implicitPrefs=False, nonnegative=False, numUserBlocks=n_blocks,
               numItemBlocks=n_blocks, checkpointInterval=5)
