@@ -5,6 +5,11 @@ batch replayed after a restart writes a new attempt with the same rows.  Nothing
 is ever rewritten or deleted.  Readers see committed attempts only (those with
 Spark's ``_SUCCESS`` marker) and resolve each key to one row with an aggregation,
 so reading the table is a distributed merge, not a driver-side one.
+
+For long-running streams :func:`compact` writes the resolved table as a snapshot
+into a sibling ``<table>_snapshots`` folder, tagged with the last batch it
+covers; readers then take the newest committed snapshot plus the batches after
+it, instead of every batch since the start.
 """
 
 from __future__ import annotations
@@ -15,13 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def snapshot_root(table_path: str) -> str:
+    return table_path.rstrip("/") + "_snapshots"
+
+
 def append_batch(batch: DataFrame, epoch_id: int, table_path: str) -> None:
     path = f"{table_path.rstrip('/')}/epoch={int(epoch_id)}/attempt={uuid.uuid4().hex}"
     batch.write.mode("errorifexists").parquet(path)
 
 
-def _committed_attempts(spark: SparkSession, table_path: str) -> list[str]:
-    """Attempt folder names holding a ``_SUCCESS`` marker (one listing per batch folder)."""
+def _committed_attempts(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
+    """(epoch, attempt) of every attempt folder holding a ``_SUCCESS`` marker."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_path)
@@ -30,25 +39,56 @@ def _committed_attempts(spark: SparkSession, table_path: str) -> list[str]:
         return []
     done = []
     for epoch in fs.listStatus(root):
-        if not epoch.isDirectory() or not epoch.getPath().getName().startswith("epoch="):
+        name = epoch.getPath().getName()
+        if not epoch.isDirectory() or not name.startswith("epoch="):
             continue
         for attempt in fs.listStatus(epoch.getPath()):
-            name = attempt.getPath().getName()
             if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                done.append(name.split("=", 1)[1])
+                done.append((int(name.split("=", 1)[1]), attempt.getPath().getName().split("=", 1)[1]))
     return done
 
 
-def read_changes(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """All committed change rows, with their ``epoch``."""
-    attempts = _committed_attempts(spark, table_path)
+def _read_attempts(spark: SparkSession, path: str, schema: str, attempts: list[tuple[int, str]]) -> DataFrame:
     if not attempts:
         return spark.createDataFrame([], schema + ", epoch bigint")
-    df = spark.read.schema(schema + ", epoch bigint, attempt string").parquet(table_path)
-    return df.where(F.col("attempt").isin(attempts)).drop("attempt")
+    df = spark.read.schema(schema + ", epoch bigint, attempt string").parquet(path)
+    return df.where(F.col("attempt").isin([a for _, a in attempts])).drop("attempt")
+
+
+def read_changes(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """Committed rows with their ``epoch``: the newest snapshot, then every later batch."""
+    snaps = _committed_attempts(spark, snapshot_root(table_path))
+    batches = _committed_attempts(spark, table_path)
+    if not snaps:
+        return _read_attempts(spark, table_path, schema, batches)
+    last = max(e for e, _ in snaps)
+    newest = [(e, a) for e, a in snaps if e == last][:1]
+    later = [(e, a) for e, a in batches if e > last]
+    return (_read_attempts(spark, snapshot_root(table_path), schema, newest)
+            .unionByName(_read_attempts(spark, table_path, schema, later)))
 
 
 def resolve_latest(changes: DataFrame, keys: list[str], order: Column, values: list[str]) -> DataFrame:
     """One row per key: the values of the row greatest by ``order``."""
     best = F.max(F.struct(order.alias("_o"), *[F.col(v) for v in values])).alias("_m")
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_m.{v}").alias(v) for v in values])
+
+
+def compact(spark: SparkSession, table_path: str, schema: str, keys: list[str], order: Column,
+            values: list[str]) -> int | None:
+    """Write the resolved table as a snapshot covering every committed batch so far.
+
+    Returns the last batch the snapshot covers, or None when nothing is committed.
+    Snapshot rows are read back with the snapshot's batch number as their ``epoch``,
+    so a resolution by batch order still lets any later batch override them.
+    """
+    covered = [e for e, _ in _committed_attempts(spark, table_path)]
+    covered += [e for e, _ in _committed_attempts(spark, snapshot_root(table_path))]
+    if not covered:
+        return None
+    last = max(covered)
+    changes = read_changes(spark, table_path, schema).where(F.col("epoch") <= last)
+    resolved = resolve_latest(changes, keys, order, values)
+    path = f"{snapshot_root(table_path)}/epoch={last}/attempt={uuid.uuid4().hex}"
+    resolved.select(*keys, *values).write.mode("errorifexists").parquet(path)
+    return last

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from marquee.session import checkpoint_dir
 from marquee.sources import ratings as R
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.changes import append_batch, read_changes, resolve_latest
+from marquee.streaming.changes import append_batch, compact, read_changes, resolve_latest
 
 LATEST_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint, seq bigint"
 CELL_SCHEMA = "item_id bigint, user_id bigint, n_lines bigint, rating_sum double"
@@ -79,6 +79,12 @@ def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     return resolve_latest(changes, ["user_id", "item_id"], F.struct("ts", "seq"), ["rating", "ts", "seq"])
 
 
+def compact_current_ratings(spark: SparkSession, table_path: str) -> int | None:
+    """Snapshot the current ratings so readers skip the batches it covers."""
+    return compact(spark, table_path, LATEST_SCHEMA, ["user_id", "item_id"], F.struct("ts", "seq"),
+                   ["rating", "ts", "seq"])
+
+
 def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Run the per-film counting stream over everything available now, then stop."""
@@ -97,6 +103,12 @@ def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkp
     query.awaitTermination()
 
 
+def compact_film_counts(spark: SparkSession, table_path: str) -> int | None:
+    """Snapshot the per-(film, user) cells so readers skip the batches it covers."""
+    return compact(spark, table_path, CELL_SCHEMA, ["item_id", "user_id"], F.col("epoch"),
+                   ["n_lines", "rating_sum"])
+
+
 def read_film_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Per film: distinct valid lines, distinct raters and mean rating."""
     changes = read_changes(spark, table_path, CELL_SCHEMA)

@@ -30,6 +30,8 @@ def test_ratings_ingest_stream_survives_restart_and_replay(spark, odd_dir):
     loc = {k: os.path.join(base, k) for k in ("table", "checkpoint", "quarantine")}
     RS.ingest_ratings_stream(spark, _flat_source(src), loc["table"], loc["checkpoint"], loc["quarantine"],
                              max_files_per_trigger=1)
+    # Compact between runs: later batches must still override the snapshot.
+    assert RS.compact_current_ratings(spark, loc["table"]) is not None
     # Restart with more arrivals, including re-delivered lines from the first part.
     _write_chunks(second.unionByName(first.limit(500)), src, 3, 3)
     RS.ingest_ratings_stream(spark, _flat_source(src), loc["table"], loc["checkpoint"], loc["quarantine"],
@@ -52,6 +54,10 @@ def test_film_counts_stream_counts_each_line_once(spark, odd_dir):
     _write_chunks(log.limit(3000), src, 2, 4)  # re-delivered lines
     table, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     RS.film_counts_stream(spark, _flat_source(src), table, ckpt, max_files_per_trigger=2)
+    before = canon(RS.read_film_counts(spark, table).collect())
+    RS.compact_film_counts(spark, table)
+    assert canon(RS.read_film_counts(spark, table).collect()) == before
+    _write_chunks(log.limit(2000), src, 1, 6)  # more re-delivered lines after the snapshot
     RS.film_counts_stream(spark, _flat_source(src), table, ckpt)
     got = canon(RS.read_film_counts(spark, table).collect())
     want = canon(R.film_rating_counts(R.valid_lines(log)).collect())
