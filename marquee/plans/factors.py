@@ -116,13 +116,30 @@ def _most_common_dim(vectors: DataFrame) -> tuple[int, int]:
     return total, (row[0]["len"] if row else 0)
 
 
+def _complete_short_lists(top: DataFrame, queries: DataFrame, candidates: DataFrame, k: int, measure: str,
+                          exclude_self: bool) -> DataFrame:
+    """Recompute exactly the queries whose bucketed answer has fewer than k rows.
+
+    A query whose buckets hold too few partners would otherwise get a short or empty
+    list; only those queries pay for the exact scan.
+    """
+    top = top.persist(StorageLevel.MEMORY_AND_DISK)
+    found = top.groupBy("qid").agg(F.count(F.lit(1)).alias("n"))
+    short = (queries.join(found, queries["id"] == found["qid"], "left")
+             .where(F.col("n").isNull() | (F.col("n") < k)).select(queries["id"], queries["features"]))
+    exact = T.block_top_k(short, candidates, k, measure, exclude_self=exclude_self)
+    kept = top.join(short.select(F.col("id").alias("qid")), "qid", "left_anti")
+    return kept.unionByName(exact)
+
+
 def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K, bucket_size: int = APPROX_BUCKET,
                          n_tables: int = APPROX_TABLES, seed: int = 7) -> DataFrame:
     """Approximately the k most cosine-similar other items for every item.
 
     Items are bucketed by random-hyperplane signatures in several tables and only
     items sharing a bucket are compared, so the cost grows with the bucket size
-    instead of the item count.  When all items fit in one bucket the answer is exact.
+    instead of the item count.  Items whose buckets yield fewer than k partners are
+    recomputed exactly.  When all items fit in one bucket the answer is exact.
     """
     items = item_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     n, dim = _most_common_dim(items)
@@ -133,6 +150,7 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K, buc
         planes = T.simhash_planes(dim, n_tables, bits, seed)
         bucketed = T.simhash_buckets(items, "features", planes).persist(StorageLevel.MEMORY_AND_DISK)
         top = T.block_top_k(bucketed, bucketed, k, T.COSINE, group_col="bucket", exclude_self=True)
+        top = _complete_short_lists(top, items, items, k, T.COSINE, exclude_self=True)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("other_id"),
                       F.col("score").alias("sim"))
 
@@ -145,7 +163,9 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = TOP_
     Maximum inner product is turned into a cosine problem by appending
     ``sqrt(M^2 - |x|^2)`` to each item (M the largest item norm) and 0 to each
     normalized user; users and items sharing a hyperplane bucket of those extended
-    vectors are then scored exactly.  One bucket (small inputs) is exact.
+    vectors are then scored exactly; users left with fewer than k items are
+    recomputed exactly, so every user gets a full list.  One bucket (small inputs)
+    is exact.
     """
     users = user_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     items = item_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
@@ -164,6 +184,7 @@ def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = TOP_
         ib = T.simhash_buckets(item_ext, "ext", planes).persist(StorageLevel.MEMORY_AND_DISK)
         ub = T.simhash_buckets(user_ext, "ext", planes).persist(StorageLevel.MEMORY_AND_DISK)
         top = T.block_top_k(ub, ib, k, T.DOT, group_col="bucket")
+        top = _complete_short_lists(top, users, items, k, T.DOT, exclude_self=False)
     return top.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "score")
 
 

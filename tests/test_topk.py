@@ -105,3 +105,16 @@ def test_lsh_buckets_keep_recall_on_clustered_vectors(spark):
         sims = [s for _, s in rows]
         assert sims == sorted(sims, reverse=True)
         assert q not in {c for c, _ in rows}
+
+
+def test_approximate_jobs_complete_short_lists_exactly(spark, sf01):
+    from marquee.plans import factors
+
+    # Tiny buckets force the bucketed path; short lists must be completed exactly.
+    approx = _as_dict(factors.approx_similar_items(spark, sf01, bucket_size=16, n_tables=2).withColumnRenamed(
+        "item_id", "qid").withColumnRenamed("other_id", "cid").withColumnRenamed("sim", "score"))
+    assert all(len(rows) == 10 for rows in approx.values())
+    users = factors.approx_recommend_all_users(spark, sf01, bucket_size=16, n_tables=2)
+    n_users = factors.user_vectors(spark, sf01).count()
+    counts = [r["count"] for r in users.groupBy("user_id").count().collect()]
+    assert len(counts) == n_users and set(counts) == {10}
