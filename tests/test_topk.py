@@ -118,3 +118,23 @@ def test_approximate_jobs_complete_short_lists_exactly(spark, sf01):
     n_users = factors.user_vectors(spark, sf01).count()
     counts = [r["count"] for r in users.groupBy("user_id").count().collect()]
     assert len(counts) == n_users and set(counts) == {10}
+
+
+def test_block_top_k_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(nq=st.integers(1, 12), nc=st.integers(1, 15), d=st.integers(1, 3), k=st.integers(1, 6),
+           block=st.integers(1, 8), tile=st.integers(1, 5), seed=st.integers(0, 10_000),
+           measure=st.sampled_from([T.DOT, T.COSINE]))
+    def check(nq, nc, d, k, block, tile, seed, measure):
+        rng = np.random.default_rng(seed)
+        q_mat = rng.integers(-1, 2, size=(nq, d)).astype(float)
+        c_mat = rng.integers(-1, 2, size=(nc, d)).astype(float)
+        q_ids, c_ids = list(range(nq)), list(range(50, 50 + nc))
+        got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), k, measure,
+                            block_size=block, tile_size=tile, min_tasks=1)
+        _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, k, measure))
+
+    check()
