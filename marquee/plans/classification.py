@@ -89,8 +89,7 @@ def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _category_scaled(ex: DataFrame) -> DataFrame:
     idx = feat.fit_category_index(ex)
-    encoded = idx.one_hot(ex).persist(StorageLevel.MEMORY_AND_DISK)
-    return feat.standardize(encoded)
+    return feat.standardize(idx.one_hot(ex))
 
 
 def category_scaled_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,13 +106,19 @@ def _scaled(ex: DataFrame) -> DataFrame:
 
 def fit_logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of logistic regression fitted by ten full-batch steps on standardized features."""
-    model = linear.fit_logistic(_scaled(_examples(spark, data_dir)), iterations=GD_ITERATIONS)
+    ex = _examples(spark, data_dir)
+    scaled = _scaled(ex)
+    model = linear.fit_logistic(scaled, iterations=GD_ITERATIONS)
+    _release(scaled, ex)
     return model.weight_table(spark)
 
 
 def fit_svm_gd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weights of a linear SVM fitted by ten full-batch hinge steps with L2 strength 0.01."""
-    model = linear.fit_svm(_scaled(_examples(spark, data_dir)), iterations=GD_ITERATIONS, reg=SVM_REG)
+    ex = _examples(spark, data_dir)
+    scaled = _scaled(ex)
+    model = linear.fit_svm(scaled, iterations=GD_ITERATIONS, reg=SVM_REG)
+    _release(scaled, ex)
     return model.weight_table(spark)
 
 
@@ -145,7 +150,17 @@ def pr_area(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _hard_eval(scored: DataFrame) -> dict:
-    return metrics.evaluation_row(scored.persist(StorageLevel.MEMORY_AND_DISK))
+    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return metrics.evaluation_row(scored)
+    finally:
+        scored.unpersist()
+
+
+def _release(*frames: DataFrame) -> None:
+    """Drop cached intermediates once a job's result no longer depends on them."""
+    for df in frames:
+        df.unpersist()
 
 
 def logistic_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,11 +182,13 @@ def logistic_feature_study(spark: SparkSession, data_dir: str) -> DataFrame:
             data = prepare(ex).persist(StorageLevel.MEMORY_AND_DISK)
             model = linear.fit_logistic(data, iterations=GD_ITERATIONS)
             r = _hard_eval(model.predict(data))
+            _release(data)
             return (name, r["accuracy"], r["area_pr"], r["area_roc"])
         return run
 
     rows = run_concurrently([raw, variant("scaled", _scaled), variant("scaled_with_category", _category_scaled)],
                             FIT_CONCURRENCY)
+    _release(ex)
     return spark.createDataFrame(rows, "variant string, accuracy double, area_pr double, area_roc double")
 
 
@@ -179,22 +196,29 @@ def svm_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear SVM on the raw features: training accuracy and curve areas of 0/1 predictions."""
     ex = _examples(spark, data_dir)
     model = linear.fit_svm(ex, iterations=GD_ITERATIONS, reg=SVM_REG)
-    return _one_row(spark, _hard_eval(model.predict(ex)), "accuracy double, area_pr double, area_roc double")
+    row = _hard_eval(model.predict(ex))
+    _release(ex)
+    return _one_row(spark, row, "accuracy double, area_pr double, area_roc double")
 
 
 # --- naive Bayes and trees ----------------------------------------------------
 
 def fit_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multinomial naive Bayes (smoothing 1) on clamped raw features: log priors and log probabilities."""
-    ex = feat.clamp_negative_features(_examples(spark, data_dir))
-    return fit_bayes_model(ex).table(spark)
+    ex = _examples(spark, data_dir)
+    model = fit_bayes_model(feat.clamp_negative_features(ex))
+    _release(ex)
+    return model.table(spark)
 
 
 def naive_bayes_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training accuracy and curve areas of naive Bayes predictions."""
-    ex = feat.clamp_negative_features(_examples(spark, data_dir))
+    raw = _examples(spark, data_dir)
+    ex = feat.clamp_negative_features(raw)
     model = fit_bayes_model(ex)
-    return _one_row(spark, _hard_eval(model.predict(ex)), "accuracy double, area_pr double, area_roc double")
+    row = _hard_eval(model.predict(ex))
+    _release(raw)
+    return _one_row(spark, row, "accuracy double, area_pr double, area_roc double")
 
 
 def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,6 +230,7 @@ def fit_decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = _examples(spark, data_dir)
     model = fit_tree_model(ex)
     r = _hard_eval(predict_tree(model, ex))
+    _release(ex)
     importances = [float(x) for x in model.featureImportances.toArray()]
     return spark.createDataFrame(
         [(int(model.depth), int(model.numNodes), r["accuracy"], r["area_pr"], r["area_roc"], importances)],
@@ -236,6 +261,7 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         return run
 
     rows = run_concurrently([task(name) for name in fitters], FIT_CONCURRENCY)
+    _release(clamped, ex)
     return spark.createDataFrame(rows, "model string, area_pr double, area_roc double")
 
 
@@ -275,6 +301,7 @@ def kfold_classifier_evaluation(spark: SparkSession, data_dir: str, k: int = N_F
         return run
 
     rows = run_concurrently([fold(f) for f in range(1, k + 1)], FIT_CONCURRENCY)
+    _release(folded, ex)
     return spark.createDataFrame(
         rows, "fold int, n_train bigint, n_test bigint, accuracy double, area_pr double, area_roc double")
 
