@@ -138,3 +138,23 @@ def test_block_top_k_property(spark):
         _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, k, measure))
 
     check()
+
+
+def test_block_counts_split_the_larger_side_and_share_tasks(spark):
+    def counts(rows, min_tasks, block_size):
+        df = spark.createDataFrame(rows, "grp bigint, nq bigint, nc bigint")
+        out = df.select("grp", "nq", "nc", *T._block_counts(min_tasks, block_size)).collect()
+        return {r["grp"]: (r["nbq"], r["nbc"]) for r in out}
+
+    # A small candidate side stays whole; the query side takes all the splitting.
+    assert counts([(0, 100_000_000, 10_000)], 16_000, 32_768) == {0: (16_000, 1)}
+    # Equal sides split evenly.
+    assert counts([(0, 1_000, 1_000)], 16, 32_768) == {0: (4, 4)}
+    # The block size still caps both sides.
+    nbq, nbc = counts([(0, 1_000_000, 1_000_000)], 4, 32_768)[0]
+    assert 1_000_000 / nbq <= 32_768 and 1_000_000 / nbc <= 32_768
+    # Many equal small buckets share the target instead of each taking it whole.
+    many = counts([(g, 50, 50) for g in range(64)], 16, 32_768)
+    assert set(many.values()) == {(1, 1)}
+    # Never more blocks than vectors.
+    assert counts([(0, 3, 2)], 1_000, 32_768) == {0: (3, 2)}
