@@ -158,3 +158,26 @@ def test_block_counts_split_the_larger_side_and_share_tasks(spark):
     assert set(many.values()) == {(1, 1)}
     # Never more blocks than vectors.
     assert counts([(0, 3, 2)], 1_000, 32_768) == {0: (3, 2)}
+
+
+def test_excluded_pairs_property(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(nq=st.integers(1, 10), nc=st.integers(1, 12), k=st.integers(1, 5), block=st.integers(1, 6),
+           tile=st.integers(1, 4), density=st.floats(0.0, 0.9), seed=st.integers(0, 10_000))
+    def check(nq, nc, k, block, tile, density, seed):
+        rng = np.random.default_rng(seed)
+        q_mat = rng.integers(-2, 3, size=(nq, 2)).astype(float)
+        c_mat = rng.integers(-2, 3, size=(nc, 2)).astype(float)
+        q_ids, c_ids = list(range(nq)), list(range(20, 20 + nc))
+        excluded = {(q, c) for q in q_ids for c in c_ids if rng.random() < density}
+        # A pair naming an unknown query and one naming an unknown candidate are ignored.
+        rows = sorted(excluded) + [(999, 20), (0, 999)]
+        pairs = spark.createDataFrame(rows, "qid bigint, cid bigint")
+        got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), k, T.DOT,
+                            exclude_pairs=pairs, block_size=block, tile_size=tile, min_tasks=4)
+        _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, k, T.DOT, excluded=excluded))
+
+    check()
