@@ -181,3 +181,15 @@ def test_excluded_pairs_property(spark):
         _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, k, T.DOT, excluded=excluded))
 
     check()
+
+
+def test_many_excluded_pairs_split_into_more_block_pairs(spark, monkeypatch):
+    rng = np.random.default_rng(11)
+    q_mat, c_mat = rng.normal(size=(14, 3)), rng.normal(size=(9, 3))
+    q_ids, c_ids = list(range(14)), list(range(40, 49))
+    excluded = {(q, c) for q in q_ids for c in c_ids if (q * c) % 4 == 1}
+    pairs = spark.createDataFrame(sorted(excluded), "qid bigint, cid bigint")
+    monkeypatch.setattr(T, "EXCLUDED_PER_TASK", 3)
+    got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), 3, T.DOT,
+                        exclude_pairs=pairs, min_tasks=1)
+    _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, 3, T.DOT, excluded=excluded))
