@@ -16,7 +16,9 @@ nothing.
 * :func:`film_counts_stream` drops re-delivered lines by ``seq`` with streaming
   de-duplication state, then keeps per (film, user) line counts and rating sums in
   a streaming aggregation whose updates are appended to a change log; reading
-  takes each (film, user) cell's latest update and sums per film.
+  takes each (film, user) cell's latest update and sums per film.  Both kinds of
+  state grow with the keys seen, so they live in the RocksDB store
+  (:mod:`marquee.streaming.state`).
 """
 
 from __future__ import annotations
@@ -31,6 +33,7 @@ from marquee.session import checkpoint_dir
 from marquee.sources import ratings as R
 from marquee.sources.tables import SCHEMAS
 from marquee.streaming.changes import append_batch, compact, read_changes, resolve_latest
+from marquee.streaming.state import large_state_store
 
 LATEST_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint, seq bigint"
 CELL_SCHEMA = "item_id bigint, user_id bigint, n_lines bigint, rating_sum double"
@@ -97,10 +100,11 @@ def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkp
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         append_batch(batch.select("item_id", "user_id", "n_lines", "rating_sum"), epoch_id, table_path)
 
-    query = (cells.writeStream.outputMode("update").foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with large_state_store(spark):
+        query = (cells.writeStream.outputMode("update").foreachBatch(upsert)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def compact_film_counts(spark: SparkSession, table_path: str) -> int | None:

@@ -9,6 +9,7 @@ from marquee.sources.factors import item_vectors, user_vectors
 from marquee.sources.tables import read_table
 from marquee.streaming import ratings as RS
 from marquee.streaming import requests as QS
+from marquee.streaming import state as ST
 
 
 def _write_chunks(df, folder, n_chunks, start=0):
@@ -61,6 +62,11 @@ def test_film_counts_stream_counts_each_line_once(spark, odd_dir):
     RS.film_counts_stream(spark, _flat_source(src), table, ckpt)
     got = canon(RS.read_film_counts(spark, table).collect())
     want = canon(R.film_rating_counts(R.valid_lines(log)).collect())
+    # The de-duplication and count state went to the RocksDB store, recorded in the
+    # checkpoint for restarts, and the session's own setting is back as it was.
+    with open(os.path.join(ckpt, "offsets", "0")) as f:
+        assert ST.ROCKSDB_PROVIDER in f.read()
+    assert spark.conf.get(ST.PROVIDER_CONF, ST.DEFAULT_PROVIDER) == ST.DEFAULT_PROVIDER
     assert len(got) == len(want)
     for a, b in zip(got, want):
         assert a[:3] == b[:3] and abs(a[3] - b[3]) < 1e-9
