@@ -140,6 +140,34 @@ def serve_rec_requests(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("request_id", "kind", F.col("rank").cast("int"), "item_id", "score"))
 
 
+def recommend_unseen_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer every 'recommend' request with the user's best-scored films not yet rated.
+
+    The serving counterpart of :func:`recommend_unseen_items`: only users named in
+    requests are scored, and only their own current ratings are shipped as the
+    exclusion list, so the work follows the request log rather than the user base.
+    Ranks 1..k per request (a missing k means 10), ties by film id; an unknown user
+    gets no rows; repeated requests are answered once.
+    """
+    current = _current(spark, data_dir)
+    model = _model(current)
+    asked = (distinct_requests(read_requests(spark, data_dir), "recommend")
+             .where(F.col("user_id").isNotNull())
+             .select("request_id", "user_id", "k")
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    k_max = asked.agg(F.max("k")).first()[0]
+    if not k_max or k_max <= 0:
+        return spark.createDataFrame([], "request_id bigint, user_id bigint, rank int, item_id bigint, score double")
+    users = asked.select(F.col("user_id").alias("id")).distinct()
+    queries = model.user_factors.join(users, "id", "left_semi")
+    seen = (current.join(users.withColumnRenamed("id", "user_id"), "user_id", "left_semi")
+            .select(F.col("user_id").alias("qid"), F.col("item_id").alias("cid")))
+    top = T.block_top_k(queries, model.item_factors, int(k_max), T.DOT, exclude_pairs=seen)
+    return (asked.join(top.withColumnRenamed("qid", "user_id"), "user_id")
+            .where(F.col("rank") <= F.col("k"))
+            .select("request_id", "user_id", F.col("rank").cast("int"), F.col("cid").alias("item_id"), "score"))
+
+
 # --- held-out evaluation -----------------------------------------------------------
 
 def kfold_als_evaluation(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:

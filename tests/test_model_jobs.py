@@ -194,3 +194,20 @@ def test_approximate_search_meets_its_recall(spark, data_root):
     for u, rows in approx_u.items():
         for r in rows:
             assert r["score"] == pytest.approx(sum(a * b for a, b in zip(users[u], items[r["item_id"]])), abs=1e-9)
+
+
+def test_recommend_unseen_for_requests_serves_each_request_from_the_full_ranking(spark, data, current):
+    rows = recommend.recommend_unseen_for_requests(spark, data).collect()
+    reqs = distinct_requests(read_requests(spark, data), "recommend").where("user_id IS NOT NULL").collect()
+    rated = {(r["user_id"], r["item_id"]) for r in current.select("user_id", "item_id").collect()}
+    assert not any((r["user_id"], r["item_id"]) in rated for r in rows)
+    # The same fit ranks every user's unseen films; each request takes its first k.
+    full = _ranked(recommend.recommend_unseen_items(spark, data, k=max(r["k"] for r in reqs)).collect(), "user_id")
+    got = _ranked(rows, "request_id")
+    for req in reqs:
+        want = full.get(req["user_id"], [])[:max(req["k"], 0)]
+        have = got.get(req["request_id"], [])
+        assert [r["item_id"] for r in have] == [r["item_id"] for r in want]
+        assert [r["rank"] for r in have] == list(range(1, len(want) + 1))
+        assert all(abs(a["score"] - b["score"]) < 1e-9 for a, b in zip(have, want))
+    assert set(got) <= {r["request_id"] for r in reqs}
