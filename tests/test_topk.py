@@ -193,3 +193,28 @@ def test_many_excluded_pairs_split_into_more_block_pairs(spark, monkeypatch):
     got = T.block_top_k(_vectors(spark, q_ids, q_mat), _vectors(spark, c_ids, c_mat), 3, T.DOT,
                         exclude_pairs=pairs, min_tasks=1)
     _same(_as_dict(got), _brute(q_ids, q_mat, c_ids, c_mat, 3, T.DOT, excluded=excluded))
+
+
+def test_group_table_over_the_broadcast_bound_is_joined_by_shuffle(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    n = 40
+    mat = rng.normal(size=(n, 3))
+    ids = list(range(n))
+    buckets = [i % 7 for i in ids]
+    rows = [(i, [float(x) for x in v], b) for i, v, b in zip(ids, mat, buckets)]
+    df = spark.createDataFrame(rows, "id bigint, features array<double>, bucket bigint")
+    monkeypatch.setattr(T, "MAX_BROADCAST_GROUPS", 0)
+    # Spark's own size-based broadcast is switched off, so only an explicit hint could broadcast.
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        top = T.block_top_k(df, df, 3, T.DOT, group_col="bucket", exclude_self=True, min_tasks=6)
+        assert "Broadcast" not in top._jdf.queryExecution().executedPlan().toString()
+        got = _as_dict(top)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    want = {}
+    for b in set(buckets):
+        members = [i for i in ids if buckets[i] == b]
+        want.update(_brute(members, mat[members], members, mat[members], 3, T.DOT, exclude_self=True))
+    _same(got, want)
