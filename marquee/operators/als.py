@@ -93,11 +93,14 @@ def _original_ids(factors: DataFrame, index: DataFrame | None, col: str, idx: st
 def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS, reg: float = REG,
             seed: int = 42, user_col: str = "user_id", item_col: str = "item_id",
             rating_col: str = "rating", blocks: int | None = None) -> FactorModel:
-    """Factorize (user, item, rating) rows; one row per pair is expected."""
+    """Factorize (user, item, rating) rows; one row per pair is expected.
+
+    The input is read more than once (id bounds, indexing), so callers pass it
+    persisted; only the compact int-indexed copy that ALS trains on is cached here.
+    """
     spark = ratings.sparkSession
     checkpoint_dir(spark)
-    data = ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias("_r")) \
-        .persist(StorageLevel.MEMORY_AND_DISK)
+    data = ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias("_r"))
     bounds = data.agg(F.min(user_col).alias("u0"), F.max(user_col).alias("u1"),
                       F.min(item_col).alias("i0"), F.max(item_col).alias("i1"),
                       F.count(F.lit(1)).alias("n")).first()
@@ -124,7 +127,6 @@ def fit_als(ratings: DataFrame, rank: int = RANK, iterations: int = ITERATIONS,
     uf.count()
     vf.count()
     indexed.unpersist()
-    data.unpersist()
     return FactorModel(uf, vf)
 
 
