@@ -75,11 +75,17 @@ def user_rating_report(spark: SparkSession, data_dir: str, user_id: int | None =
 
 
 def user_ratings_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current ratings of every user named in a 'recommend' request."""
+    """Current ratings of every user named in a 'recommend' request.
+
+    The source lines are narrowed to the requested users before the current line
+    per (user, film) is chosen, so only their lines are reduced.  A small set of
+    requested users becomes a broadcast at run time; a large one is a shuffle join
+    whose skewed users Spark splits.
+    """
     asked = (distinct_requests(read_requests(spark, data_dir), "recommend")
              .where(F.col("user_id").isNotNull()).select("user_id").distinct())
-    return current_ratings(spark, data_dir).join(asked, "user_id", "left_semi") \
-        .select("user_id", "item_id", "rating")
+    requested_lines = R.read_rating_log(spark, data_dir).join(asked, "user_id", "left_semi")
+    return R.latest_ratings(requested_lines).select("user_id", "item_id", "rating")
 
 
 def attach_request_titles(spark: SparkSession, data_dir: str) -> DataFrame:
