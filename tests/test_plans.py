@@ -68,3 +68,9 @@ def test_split_files_are_sorted_by_user_then_film(spark, odd_dir, tmp_path):
                 assert rating in {"1", "2", "3", "4", "5"}
                 keys.append((int(user), int(item)))
     assert keys and keys == sorted(keys)
+
+
+def test_ratings_lookup_narrows_lines_before_the_current_rating_window(spark, sf01):
+    plan = ratings.user_ratings_lookup(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    # In the plan tree a child prints below its parent: the semi join must feed the window.
+    assert plan.index("Window [") < plan.index("Join LeftSemi")
