@@ -74,3 +74,8 @@ def test_ratings_lookup_narrows_lines_before_the_current_rating_window(spark, sf
     plan = ratings.user_ratings_lookup(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     # In the plan tree a child prints below its parent: the semi join must feed the window.
     assert plan.index("Window [") < plan.index("Join LeftSemi")
+
+
+def test_single_user_report_pushes_the_user_to_the_scan(spark, sf01):
+    plan = _plan(ratings.user_rating_report(spark, sf01, user_id=7))
+    assert "EqualTo(user_id,7)" in plan
