@@ -77,5 +77,7 @@ def test_ratings_lookup_narrows_lines_before_the_current_rating_window(spark, sf
 
 
 def test_single_user_report_pushes_the_user_to_the_scan(spark, sf01):
+    # Earlier jobs may have cached the current ratings, which would replace the scan.
+    spark.catalog.clearCache()
     plan = _plan(ratings.user_rating_report(spark, sf01, user_id=7))
     assert "EqualTo(user_id,7)" in plan
