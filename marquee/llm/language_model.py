@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from heapq import heappop, heappush
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,13 @@ END = b"\n"  # no word holds white space
 NETWORK_WORDS = 2047
 CLASS_WORDS = 64
 HEAD_WORDS = 100_000
-EMBEDDED, HIDDEN = 16, 24
+EMBEDDED, HIDDEN = 16, 16
 LANES, WINDOW = 256, 16
 ROUNDS = 3
-#: Each round learns from one in so many windows of every training document's stream.
+#: Of the windows of a task's training documents, every so many teaches the network.
 WINDOWS_APART = 4
+#: Steps scored at once.
+SCORED_STEPS = 64
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 
 
@@ -160,46 +164,50 @@ class Network:
 def _lanes(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents side by side: (previous word, document starts here, row of the document or -1), steps x lanes.
 
-    Long documents are placed first, each in the lane that is shortest so far.
+    Long documents are placed first, each in the lane that is shortest so far; lanes then
+    stand longest first, so those still running are always the first ones.
     """
-    import heapq
-
     ends = [(0, lane) for lane in range(min(lanes, len(docs)))]
     placed = []
     for i in sorted(range(len(docs)), key=lambda i: -len(docs[i])):
-        at, lane = heapq.heappop(ends)
+        at, lane = heappop(ends)
         placed.append((i, at, lane))
-        heapq.heappush(ends, (at + len(docs[i]), lane))
+        heappush(ends, (at + len(docs[i]), lane))
     steps = max(at for at, _ in ends)
+    seat = {lane: i for i, (_, lane) in enumerate(sorted(ends, reverse=True))}
     target = np.zeros((len(ends), steps), np.int32)
     fresh, owner = np.ones((len(ends), steps), bool), np.full((len(ends), steps), -1, np.int32)
     for i, at, lane in placed:
+        lane = seat[lane]
         stop = at + len(docs[i])
         target[lane, at:stop], owner[lane, at:stop] = docs[i], i
         fresh[lane, at + 1: stop] = False
     return np.ascontiguousarray(target.T), np.ascontiguousarray(fresh.T), np.ascontiguousarray(owner.T)
 
 
+def _windows(owner: np.ndarray, size: int) -> Iterator[tuple[slice, slice]]:
+    """(steps, lanes still running) of successive windows."""
+    for t in range(0, len(owner), size):
+        yield slice(t, t + size), slice(0, int((owner[t] >= 0).sum()))
+
+
 def _shifted(target: np.ndarray, fresh: np.ndarray, end: int) -> np.ndarray:
     """The word before each one; a document begins after an end."""
     before = np.vstack([np.full((1, target.shape[1]), end, target.dtype), target[:-1]])
     return np.where(fresh, end, before)
 
 
-def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, index: dict[bytes, int], round_: int) -> Iterator[pa.RecordBatch]:
+def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, index: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     network = Network(len(index) + 1).load(start)
     weight = 0
     for batch in batches:
         for some in grouped((t.as_py() or "" for t in batch.column(0)), 4_000_000):
-            docs = [np.array([index.get(w, 0) for w in [*split_words(t), END]], np.int32) for t in some]
-            target, fresh, _ = _lanes(docs, LANES)
+            docs = [np.array(list(map(index.get, [*split_words(t), END], repeat(0))), np.int32) for t in some]
+            target, fresh, owner = _lanes(docs, LANES)
             given, h = _shifted(target, fresh, index[END]), np.zeros((target.shape[1], HIDDEN), np.float32)
-            for k, t in enumerate(range(0, len(target), WINDOW)):
-                cut = slice(t, t + WINDOW)
-                if k % WINDOWS_APART == round_ % WINDOWS_APART:
-                    h = network.learn(given[cut], fresh[cut], target[cut], h)
-                else:
-                    h = np.zeros_like(h)
+            for k, cut in enumerate(_windows(owner, WINDOW)):
+                h = h[cut[1]]
+                h = network.learn(given[cut], fresh[cut], target[cut], h) if k % WINDOWS_APART == 0 else np.zeros_like(h)
             weight += sum(map(len, docs))
     if weight:
         yield _model_row(network.flat() * np.float64(weight), weight)
@@ -220,12 +228,16 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train_network(spark: SparkSession, texts: DataFrame, index: dict[bytes, int], rounds: int = ROUNDS) -> np.ndarray:
-    """Parameters of a network trained on one text column; ``index`` numbers its words from 1."""
+    """Parameters of a network trained on the column ``text``; ``index`` numbers its words from 1.
+
+    Every text takes part in one of the rounds.
+    """
     model = Network(len(index) + 1).flat()
     words = spark.sparkContext.broadcast(index)  # at most NETWORK_WORDS words
     for round_ in range(rounds):
         start = spark.sparkContext.broadcast(model)
-        models = keep(spark, texts.mapInArrow(lambda b, s=start, r=round_: _train(b, s.value, words.value, r), "total binary, weight bigint"))
+        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(rounds)) == round_)
+        models = keep(spark, share.mapInArrow(lambda b, s=start: _train(b, s.value, words.value), "total binary, weight bigint"))
         # Networks are added up in groups first, so the driver gets the square root of their number.
         groups = max(1, int(models.count() ** 0.5))
         sums = models.repartition(groups).mapInArrow(_add_up, "total binary, weight bigint").collect()
@@ -270,7 +282,7 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
                 docs, n_tokens, n_known, base, rare, words = [], [], [], [], [], []
                 for text in some:
                     tokens = [*split_words(text), END]
-                    place = np.array([places.get(w, 0) for w in tokens], np.int32)
+                    place = np.array(list(map(places.get, tokens, repeat(0))), np.int32)
                     number = numbers[place]
                     if tokens[-1] not in places:
                         number[-1] = end
@@ -283,9 +295,8 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
                 target, fresh, owner = _lanes(docs, LANES)
                 given, h = _shifted(target, fresh, end), np.zeros((target.shape[1], HIDDEN), np.float32)
                 total = np.zeros(len(docs) + 1)
-                for t in range(0, len(target), WINDOW):
-                    cut = slice(t, t + WINDOW)
-                    states, _ = network.forward(given[cut], fresh[cut], h)
+                for cut in _windows(owner, SCORED_STEPS):
+                    states, _ = network.forward(given[cut], fresh[cut], h[cut[1]])
                     h = states[-1]
                     real = owner[cut].ravel() >= 0
                     logs_here = network.outputs(states.reshape(-1, HIDDEN)[real], target[cut].ravel()[real])

@@ -31,8 +31,9 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     # A token with a digit, matched from its start only, so that the scan stays linear.
     masked = F.regexp_replace(text, f"(?<![^{SPACES}])[^{SPACES}0-9]*+[0-9][^{SPACES}]*+", FIELD)
-    lines = df.select(F.col(f"`{id_col}`").alias("id"), F.md5(text.cast("binary")).alias("text_key"),
-                      F.posexplode(F.split(masked, "\n")).alias("line", "content"))
+    # The key and the lines come first, so that no row for a line carries the whole text.
+    lines = df.select(F.col(f"`{id_col}`").alias("id"), F.md5(text.cast("binary")).alias("text_key"), F.split(masked, "\n").alias("lines"))
+    lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "content"))
     lines = lines.select("*", F.array_remove(F.split("content", f"[{SPACES}]+"), "").alias("tokens"))
     lines = keep(spark, lines.select(
         "id", "text_key", "line", "content", F.size("tokens").alias("n_tokens"),

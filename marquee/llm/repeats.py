@@ -152,9 +152,10 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
     places = keep(spark, texts.mapInArrow(anchor, "id bigint, anchor bigint, first int, last int"))
     shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     ranges = places.join(shared, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    cut = texts.join(ranges, "id").select("id", "data", F.explode("runs").alias("run")).select(
-        "run.anchor", "id", F.col("run.first").alias("start"),
-        F.expr(f"substring(data, run.first + 1, run.last - run.first + {length})").alias("stretch"))
+    # The stretches are cut before they become rows, so that no such row carries the whole text.
+    cut = texts.join(ranges, "id").select("id", F.expr(
+        f"transform(runs, r -> struct(r.anchor, r.first as start, substring(data, r.first + 1, r.last - r.first + {length}) as stretch))"
+    ).alias("parts")).select("id", F.explode("parts").alias("part")).select("part.anchor", "id", "part.start", "part.stretch")
     # Equal stretches of one anchor: all but the earliest repeat as a whole, so one row goes on.
     stretches = keep(spark, cut)
     earliest = stretches.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "start")).alias("at"), F.count("*").alias("n"))
