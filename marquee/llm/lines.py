@@ -19,7 +19,7 @@ LEADING_TOKENS = 3
 MIN_TEXTS = 10
 #: Share of a template's tokens that must be fixed.
 MIN_FIXED = 0.5
-FIELD = "<*>"
+DIGITS = "0"
 
 
 def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -29,8 +29,7 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     Equal texts count once, so copies of a document do not make its lines recur.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    # A token with a digit, matched from its start only, so that the scan stays linear.
-    masked = F.regexp_replace(text, f"(?<![^{SPACES}])[^{SPACES}0-9]*+[0-9][^{SPACES}]*+", FIELD)
+    masked = F.regexp_replace(text, "[0-9]+", DIGITS)  # any number reads the same
     # The key and the lines come first, so that no row for a line carries the whole text.
     lines = df.select(F.col(f"`{id_col}`").alias("id"), F.md5(text.cast("binary")).alias("text_key"), F.split(masked, "\n").alias("lines"))
     lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "content"))
@@ -48,7 +47,7 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     worded = lines.join(shapes.select("shape"), "shape", "left_semi").groupBy("shape").agg(F.min("content").alias("content"))
     placed = shapes.join(worded, "shape").select(
         "leaf", "shape", "n", F.posexplode(F.array_remove(F.split("content", f"[{SPACES}]+"), "")).alias("at", "token"))
-    fixed = placed.where(F.col("token") != FIELD).groupBy("leaf", "at", "token").agg(F.sum("n").alias("texts")).where(
+    fixed = placed.where(~F.col("token").contains(DIGITS)).groupBy("leaf", "at", "token").agg(F.sum("n").alias("texts")).where(
         F.col("texts") >= min_texts).select("leaf", "at", "token", F.lit(True).alias("fixed"))
     templates = placed.join(fixed, ["leaf", "at", "token"], "left").groupBy("leaf", "shape").agg(
         F.count("fixed").alias("n_fixed"), F.count("*").alias("n_tokens"),
