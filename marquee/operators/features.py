@@ -91,8 +91,9 @@ class CategoryIndex:
         idx = self.index_column(category_col)
         if self.width == 0:
             return df.withColumn(out, F.col(features_col))
-        onehot = F.transform(F.sequence(F.lit(0), F.lit(self.width - 1)),
-                             lambda i: F.when(i == idx, F.lit(1.0)).otherwise(F.lit(0.0)))
+        zeros = lambda n: F.array_repeat(F.lit(0.0), n)
+        onehot = F.when(idx.isNull(), zeros(self.width)).otherwise(
+            F.concat(zeros(idx), F.array(F.lit(1.0)), zeros(self.width - 1 - idx)))
         return df.withColumn(out, F.concat(onehot, F.col(features_col)))
 
 
@@ -114,6 +115,3 @@ def category_index_table(df: DataFrame, index: CategoryIndex, col: str = "catego
     return (category_counts(df, col)
             .select(col, index.index_column(col).alias("category_idx"), "n_examples"))
 
-
-def zeros(d: int):
-    return literal_vector([0.0] * d)

@@ -70,7 +70,9 @@ def _gradient_coefficient(loss: str, margin: Column, label: Column) -> Column:
 def _gradient_sum(data: DataFrame, loss: str, w: list[float]) -> list[float]:
     """Sum over examples of coefficient * x, as one vector aggregate (one job per step)."""
     coef = _gradient_coefficient(loss, dot(F.col("x"), literal_vector(w)), F.col("y"))
-    scaled = data.select(array_to_vector(F.transform("x", lambda v: v * coef)).alias("g"))
+    # A generated row holds the coefficient, so that it is computed once and not for every element.
+    weighted = data.select(F.inline(F.array(F.struct("x", coef.alias("c")))))
+    scaled = weighted.select(array_to_vector(F.transform("x", lambda v: v * F.col("c"))).alias("g"))
     total = scaled.agg(Summarizer.sum(F.col("g")).alias("s")).first()["s"]
     return [float(v) for v in total.toArray()]
 

@@ -12,30 +12,25 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows per range at most; each range is ordered inside one task.
-ROWS_PER_RANGE = 5_000_000
-# Inputs at least this large are also cut into one range per core, so the ordering
-# work spreads over the cluster even when it is far below ROWS_PER_RANGE.
-SPREAD_FROM_ROWS = 100_000
-# Quantile precision used to cut the ranges.
-QUANTILE_ERROR = 0.001
+# Rows per range, about; each range is ordered inside one task.
+ROWS_PER_RANGE = 250_000
 
 
-def _range_column(df: DataFrame, key: str, n_rows: int, rows_per_range: int) -> Column:
+def _with_range(df: DataFrame, key: str, n_rows: int, rows_per_range: int) -> DataFrame:
+    """Add ``_range``: the number of cuts at or below the key, found by binary search."""
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
-    if n_rows >= SPREAD_FROM_ROWS:
-        n_ranges = max(n_ranges, df.sparkSession.sparkContext.defaultParallelism)
     if n_ranges == 1:
-        return F.lit(0)
+        return df.withColumn("_range", F.lit(0))
     probs = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = sorted(set(df.approxQuantile(key, probs, QUANTILE_ERROR)))
-    expr = F.lit(0)
-    for c in cuts:
-        expr = expr + F.when(F.col(key) > F.lit(c), F.lit(1)).otherwise(F.lit(0))
-    return expr
+    # The error stays a fraction of a range, however many ranges there are.
+    cuts = sorted(set(df.approxQuantile(key, probs, 0.25 / n_ranges)))
+    ranged = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol="_key", outputCol="_bucket").transform(
+        df.withColumn("_key", F.col(key).cast("double")))
+    return ranged.withColumn("_range", F.col("_bucket").cast("int")).drop("_key", "_bucket")
 
 
 def running_totals(df: DataFrame, key: str, values: list[str], descending: bool = False,
@@ -48,8 +43,7 @@ def running_totals(df: DataFrame, key: str, values: list[str], descending: bool
     """
     tiebreak = tiebreak or []
     n_rows = df.count()
-    rng = _range_column(df, key, n_rows, rows_per_range or ROWS_PER_RANGE)
-    staged = df.withColumn("_range", rng)
+    staged = _with_range(df, key, n_rows, rows_per_range or ROWS_PER_RANGE)
     if descending:
         staged = staged.withColumn("_range", -F.col("_range"))
     sums = staged.groupBy("_range").agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
