@@ -125,7 +125,11 @@ def keep_good_texts(df: DataFrame, text_col: str = "text") -> DataFrame:
     name = "quality_verdict"
     while name in df.columns:
         name += "_"
-    return measure_texts(df, text_col, name).where(F.col(name)["kept"]).select(*[F.col(f"`{c}`") for c in df.columns])
+    columns = [F.col(f"`{c}`") for c in df.columns]
+    # Spark would push a plain filter below the measures and compute them again and again inside it;
+    # it leaves a filter on a generated row in place.
+    judged = measure_texts(df, text_col, name).select(F.inline(F.array(F.struct(*columns, F.col(name)["kept"].alias(name)))))
+    return judged.where(F.col(name)).select(*columns)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -169,6 +169,13 @@ def test_quality_counts_match_plain_python(docs, rows):
         assert not (q["base_failed"] and q["kept"])
 
 
+def test_good_texts_are_those_whose_verdict_is_good(docs):
+    good = {r["doc_id"] for r in quality.measure_texts(docs).where("quality.kept").collect()}
+    kept = quality.keep_good_texts(docs)
+    assert kept.columns == docs.columns
+    assert {r["doc_id"] for r in kept.collect()} == good
+
+
 def test_license_phrases_and_templates(spark):
     df = spark.createDataFrame([
         (1, "Some words.\nReleased under the MIT License."), (2, "The Apache-License, MIT license"), (3, None), (4, "plain text of the day"),
