@@ -170,7 +170,7 @@ def test_quality_counts_match_plain_python(docs, rows):
 
 
 def test_good_texts_are_those_whose_verdict_is_good(docs):
-    good = {r["doc_id"] for r in quality.measure_texts(docs).where("quality.kept").collect()}
+    good = {r["doc_id"] for r in quality.measure_texts(docs).collect() if r["quality"]["kept"]}
     kept = quality.keep_good_texts(docs)
     assert kept.columns == docs.columns
     assert {r["doc_id"] for r in kept.collect()} == good
