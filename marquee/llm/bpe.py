@@ -194,6 +194,12 @@ class Encoder:
         return [np.frombuffer(x, "<u4") for x in found]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of this Python worker; the tasks it runs one after another share its words."""
+    return Encoder(load_vocabulary(path))
+
+
 def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """Add ``ids_col``, the token ids of each whole text, as the tokenizers library gives them.
 
@@ -201,17 +207,15 @@ def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", id
     their own ids.  Other columns pass through; one already called ``ids_col`` is replaced.
     """
     df = df.drop(ids_col)
-    encoder: list[Encoder] = []
     at = df.columns.index(text_col)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if not encoder:
-            encoder.append(Encoder(load_vocabulary(vocabulary_path)))
+        encoder = shared_encoder(vocabulary_path)
         for batch in batches:
             done = 0
             texts = [t or "" for t in batch.column(at).to_pylist()]
             for some in grouped(texts):
-                ids = encoder[0].encode(some)
+                ids = encoder.encode(some)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
                 column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
                 part = batch.slice(done, len(some))

@@ -9,6 +9,7 @@ a Parquet table: Spark commits them whole, to any store it can write.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -128,8 +129,14 @@ class WordEncoder:
         return [np.frombuffer(b"".join(map(self.seen.__getitem__, text.replace("\n", " ").split(" "))), "<u4") for text in texts]
 
 
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> WordEncoder:
+    """The encoder of this Python worker; the tasks it runs one after another share its words."""
+    return WordEncoder(path)
+
+
 def _segments(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, bits: int) -> Iterator[pa.RecordBatch]:
-    encoder, part = WordEncoder(tokenizer), TaskContext.get().partitionId()
+    encoder, part = shared_encoder(tokenizer), TaskContext.get().partitionId()
     schema = pa.schema([("part", pa.int32()), ("segment", pa.int32()), ("start_in_part", pa.int64()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("n_tokens", pa.list_(pa.int64())), ("payload", pa.binary())])
     docs: list[int | None] = []
