@@ -2,14 +2,16 @@
 
 Every string of ``length`` bytes is assigned to an anchor, the smallest hash among the
 short grams inside it.  Equal strings have equal anchors, so strings whose anchor occurs
-once in the corpus cannot repeat, and those that share an anchor meet in one task.  There,
-the stretches around the anchors are dealt into shards, each with its own suffix order and
-transform.  The transforms are merged by refining how their rows interleave, one symbol a
+once in the corpus cannot repeat.  The stretches around an anchor that occurs again are
+compared by digest first; only anchors with several different stretches send those to one
+task.  There, stretches that agree on enough bytes beside the anchor are dealt into shards,
+each with its own suffix order and transform.  The transforms are merged by refining how their rows interleave, one symbol a
 round; after ``length`` rounds the rows that still stand together are the repeated strings.
 """
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,12 +26,12 @@ GRAM = 24
 PIECE = 1 << 20  # bytes of a text whose anchors are found together
 PLACE_BITS = 20
 #: Bytes of stretches that a task holds in suffix order at once.
-BATCH_BYTES = 3_000_000
+BATCH_BYTES = 400_000
 SHARDS = 4
 
 
-def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(anchor hash, first start, last start) of each run of strings that share an anchor."""
+def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(anchor hash, its place, first start, last start) of each run of strings that share an anchor."""
     found = []
     window = length - GRAM + 1
     for offset in range(0, max(0, len(data) - length + 1), PIECE - length + 1):
@@ -51,9 +53,10 @@ def anchors(data: bytes, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray,
             low = np.minimum(low[: len(low) - (window - span)], low[window - span:])
         first = np.flatnonzero(np.append(True, low[1:] != low[:-1]))
         last = np.append(first[1:], len(low)) - 1
-        found.append(((low[first] >> np.uint64(PLACE_BITS)).astype(np.int64), first + offset, last + offset))
+        place = (low[first] & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
+        found.append(((low[first] >> np.uint64(PLACE_BITS)).astype(np.int64), place + offset, first + offset, last + offset))
     if not found:
-        return (np.zeros(0, np.int64),) * 3
+        return (np.zeros(0, np.int64),) * 4
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
@@ -114,23 +117,36 @@ def repeated_strings(stretches: list[bytes], length: int) -> tuple[np.ndarray, n
     return group[again], owner[again], place[again]
 
 
+def _alike(rows: list[tuple[int, int, int, bytes]], length: int) -> list[tuple[int, int, int, bytes]]:
+    """The stretches that may share a string with another one.
+
+    A string of ``length`` bytes reaches at least half of what the anchor leaves of it to one
+    side of the anchor, so two stretches that share one agree on those bytes.
+    """
+    reach = (length - GRAM + 1) // 2
+    sides = [(s[seat - reach: seat + GRAM] if seat >= reach else None, s[seat: seat + GRAM + reach]) for _, _, seat, s in rows]
+    left, right = Counter(a for a, _ in sides if a), Counter(b for _, b in sides if len(b) == GRAM + reach)
+    return [row for row, (a, b) in zip(rows, sides, strict=True) if left[a] > 1 or right[b] > 1]
+
+
 def _removals(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[pa.RecordBatch]:
-    """Rows of whole anchors, as (doc, first start, copies elsewhere, stretch): the starts of strings that stand earlier."""
-    distinct = sorted({r[3] for r in rows})
-    number = {s: i for i, s in enumerate(distinct)}
-    group, owner, place = repeated_strings(distinct, length)
-    # The earliest place of a stretch stands for it; its other places repeat every string of it.
-    first: dict[int, tuple[int, int]] = {}
-    for doc, start, _, s in rows:
-        i = number[s]
-        first[i] = min(first.get(i, (doc, start)), (doc, start))
-    out: list[tuple[int, int, int]] = [(doc, start, start + len(s)) for doc, start, _, s in rows if first[number[s]] != (doc, start)]
-    if len(group):
-        docs = np.array([first[i][0] for i in range(len(distinct))])[owner]
-        starts = np.array([first[i][1] for i in range(len(distinct))])[owner] + place
+    """Rows of whole anchors, as (doc, start, place of the anchor, stretch): the strings that stand earlier."""
+    # One stretch may stand at several anchors; its earliest place counts.
+    first: dict[bytes, tuple[int, int]] = {}
+    out: list[tuple[int, int, int]] = []
+    for doc, start, _, s in sorted(_alike(rows, length), key=lambda row: row[:2]):
+        if s in first:
+            out.append((doc, start, start + len(s)))
+        else:
+            first[s] = (doc, start)
+    if first:
+        distinct = sorted(first)
+        group, owner, place = repeated_strings(distinct, length)
+        at = np.array([first[s] for s in distinct])
+        docs, starts = at[owner, 0], at[owner, 1] + place
         order = np.lexsort((starts, docs, group))
-        later = np.append(False, np.diff(group[order]) == 0)
-        out += [(int(d), int(s), int(s) + length) for d, s in zip(docs[order][later], starts[order][later], strict=True)]
+        later = order[1:][np.diff(group[order]) == 0]
+        out += zip(docs[later].tolist(), starts[later].tolist(), (starts[later] + length).tolist(), strict=True)
     if out:
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], names=["id", "start", "stop"])
 
@@ -144,42 +160,47 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
     def anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for doc, data in zip(batch.column(0), batch.column(1), strict=True):
-                key, first, last = anchors(data.as_py(), length)
+                key, place, first, last = anchors(data.as_py(), length)
                 if len(key):
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), doc.as_py())), pa.array(key), pa.array(first.astype(np.int32)),
-                                                      pa.array(last.astype(np.int32))], names=["id", "anchor", "first", "last"])
+                    numbers = [pa.array(x.astype(np.int32)) for x in (first, place - first, last - first + length)]
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), doc.as_py())), pa.array(key), *numbers],
+                                                     names=["id", "anchor", "start", "seat", "size"])
+
+    def with_text(runs: DataFrame, made: str) -> DataFrame:
+        """``runs`` with a value ``made`` of each one's text, so that no row for a run carries the whole text."""
+        by_text = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "seat", "size")).alias("runs"))
+        parts = F.expr(f"transform(runs, r -> struct(r.anchor, r.start, r.seat, r.size, {made}))")
+        return texts.join(by_text, "id").select("id", parts.alias("parts")).select("id", F.explode("parts").alias("part")).select("id", "part.*")
 
-    places = keep(spark, texts.mapInArrow(anchor, "id bigint, anchor bigint, first int, last int"))
+    places = keep(spark, texts.mapInArrow(anchor, "id bigint, anchor bigint, start int, seat int, size int"))
     shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    ranges = places.join(shared, "anchor").groupBy("id").agg(F.collect_list(F.struct("anchor", "first", "last")).alias("runs"))
-    # The stretches are cut before they become rows, so that no such row carries the whole text.
-    cut = texts.join(ranges, "id").select("id", F.expr(
-        f"transform(runs, r -> struct(r.anchor, r.first as start, substring(data, r.first + 1, r.last - r.first + {length}) as stretch))"
-    ).alias("parts")).select("id", F.explode("parts").alias("part")).select("part.anchor", "id", "part.start", "part.stretch")
-    # Equal stretches of one anchor: all but the earliest repeat as a whole, so one row goes on.
-    stretches = keep(spark, cut)
-    earliest = stretches.groupBy("anchor", "stretch").agg(F.min(F.struct("id", "start")).alias("at"), F.count("*").alias("n"))
-    earliest = keep(spark, earliest)
-    copies = stretches.join(earliest.where("n > 1"), ["anchor", "stretch"]).where(
+    stretches = keep(spark, with_text(places.join(shared, "anchor"), "unhex(md5(substring(data, r.start + 1, r.size))) as digest"))
+    # Equal stretches of one anchor: all but the earliest repeat as a whole, so one of them goes on.
+    earliest = keep(spark, stretches.groupBy("anchor", "digest").agg(
+        F.min(F.struct("id", "start", "seat", "size")).alias("at"), F.count("*").alias("n")))
+    copies = stretches.join(earliest.where("n > 1"), ["anchor", "digest"]).where(
         (F.col("at.id") != F.col("id")) | (F.col("at.start") != F.col("start"))).select(
-        "id", "start", (F.col("start") + F.octet_length("stretch")).alias("stop"))
+        "id", F.col("start").cast("bigint"), (F.col("start") + F.col("size")).cast("bigint").alias("stop"))
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, int, bytes]] = []
         size, last = 0, None
         for batch in batches:
-            for key, doc, start, stretch in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+            for key, *row in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if size >= BATCH_BYTES and key != last:
                     yield from _removals(rows, length)
                     rows, size = [], 0
-                rows.append((doc, start, key, stretch))
-                size, last = size + len(stretch), key
+                rows.append(tuple(row))
+                size, last = size + len(row[-1]), key
         if rows:
             yield from _removals(rows, length)
 
-    merged = earliest.select("anchor", F.col("at.id").alias("id"), F.col("at.start").alias("start"), "stretch").repartition(
-        "anchor").sortWithinPartitions("anchor").mapInArrow(merge, "id bigint, start bigint, stop bigint")
-    return merged.union(copies.select("id", F.col("start").cast("bigint"), F.col("stop").cast("bigint")))
+    # Strings within one stretch differ, so an anchor with a single stretch has no more to find.
+    several = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    different = with_text(earliest.join(several, "anchor").select("anchor", "at.*"), "substring(data, r.start + 1, r.size) as stretch")
+    merged = different.select("anchor", "id", "start", "seat", "stretch").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+        merge, "id bigint, start bigint, stop bigint")
+    return merged.union(copies)
 
 
 def remove_repeats(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:
