@@ -13,9 +13,8 @@ job runs unchanged on text input:
   parsing, quote stripping and quarantine are done by :mod:`marquee.sources.pages`.
 * hourly rentals: headerless comma-separated file with the 17 documented columns.
 
-Line numbers come from ``monotonically_increasing_id`` plus per-partition row
-counts: a text file's partitions are its byte ranges in order, so partition order
-followed by row order within a partition is file order.
+Spark reads large pieces of files first, so line numbers follow the path and the place of
+each piece in its file, then the rows within the piece.
 """
 
 from __future__ import annotations
@@ -28,20 +27,18 @@ HOURLY_TEXT_SCHEMA = ("instant bigint, dteday date, season int, yr int, mnth int
                       "weekday int, workingday int, weathersit int, temp double, atemp double, hum double, "
                       "windspeed double, casual int, registered int, cnt int")
 N_GENRE_FLAGS = 19
-_ROW_BITS = 33
 
 
 def with_line_numbers(df: DataFrame, out: str = "line_id") -> DataFrame:
-    """Add the 0-based position of each row in file order."""
-    tagged = df.withColumn("_tag", F.monotonically_increasing_id())
-    part = F.shiftright(F.col("_tag"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per input partition.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    low = F.col("_tag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
-            .withColumn(out, F.col("_off") + low).drop("_tag", "_part", "_off"))
+    """Add the 0-based position of each row of freshly read files, in order of file path and line."""
+    tagged = df.select("*", F.monotonically_increasing_id().alias("_tag"), F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.file_block_start").alias("_block"))
+    blocks = tagged.groupBy("_file", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_tag").alias("_first"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per block of a file.
+    offsets = blocks.select("_file", "_block", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return (tagged.join(F.broadcast(offsets), ["_file", "_block"])
+            .withColumn(out, F.col("_shift") + F.col("_tag")).drop("_tag", "_file", "_block", "_shift"))
 
 
 def read_ratings_text(spark: SparkSession, path: str) -> DataFrame:

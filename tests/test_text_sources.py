@@ -70,3 +70,17 @@ def test_hourly_text_round_trip(spark, odd_dir, tmp_path):
     one.write.option("header", "false").option("dateFormat", "yyyy-MM-dd").csv(path)
     back = X.read_hourly_text(spark, path, station_id=station)
     assert canon(back.collect()) == canon(hourly.where(F.col("station_id") == station).collect())
+
+
+def test_line_numbers_follow_file_order_when_files_differ_in_size(spark, tmp_path):
+    lines = [f"line {i}" for i in range(400)]
+    (tmp_path / "part-00000").write_text(lines[0] + "\n")
+    (tmp_path / "part-00001").write_text("\n".join(lines[1:390]) + "\n")
+    (tmp_path / "part-00002").write_text("\n".join(lines[390:]) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "700")  # several blocks a file
+    try:
+        rows = X.read_page_lines_text(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert [r["line"] for r in sorted(rows, key=lambda r: r["line_id"])] == lines
+    assert sorted(r["line_id"] for r in rows) == list(range(400))
