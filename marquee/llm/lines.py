@@ -9,10 +9,10 @@ for those of the text where the template first stands.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import SPACES, keep, read_documents
+from marquee.llm.corpus import keep, read_documents
 
 LEADING_TOKENS = 3
 #: Different texts that must share a template.
@@ -22,6 +22,14 @@ MIN_FIXED = 0.5
 DIGITS = "0"
 
 
+def _digest(text: Column) -> Column:
+    return F.unhex(F.md5(text.cast("binary")))
+
+
+def _tokens(line: str) -> Column:
+    return F.array_remove(F.split(line, " "), "")
+
+
 def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_texts: int = MIN_TEXTS) -> DataFrame:
     """Lines to drop: ``text_key, line`` (counted from 0).
@@ -30,14 +38,15 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
     masked = F.regexp_replace(text, "[0-9]+", DIGITS)  # any number reads the same
+    masked = F.regexp_replace(masked, r"[\x09\x0B-\x0D]", " ")
     # The key and the lines come first, so that no row for a line carries the whole text.
-    lines = df.select(F.col(f"`{id_col}`").alias("id"), F.md5(text.cast("binary")).alias("text_key"), F.split(masked, "\n").alias("lines"))
+    lines = df.select(F.col(f"`{id_col}`").alias("id"), _digest(text).alias("text_key"), F.split(masked, "\n").alias("lines"))
     lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "content"))
-    lines = lines.select("*", F.array_remove(F.split("content", f"[{SPACES}]+"), "").alias("tokens"))
+    lines = lines.select("*", _tokens("content").alias("tokens"))
     lines = keep(spark, lines.select(
         "id", "text_key", "line", "content", F.size("tokens").alias("n_tokens"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        F.md5(F.array_join("tokens", " ").cast("binary")).alias("shape"))).where("n_tokens > 0")
+        _digest(F.array_join("tokens", " ")).alias("shape"))).where("n_tokens > 0")
 
     # Equal lines are one shape from here on; a shape weighs as many texts as hold it.
     shapes = lines.groupBy("leaf", "shape", "text_key").agg(F.min("id").alias("id")).groupBy("leaf", "shape").agg(
@@ -46,12 +55,12 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     shapes = keep(spark, shapes.join(leaves, "leaf"))
     worded = lines.join(shapes.select("shape"), "shape", "left_semi").groupBy("shape").agg(F.min("content").alias("content"))
     placed = shapes.join(worded, "shape").select(
-        "leaf", "shape", "n", F.posexplode(F.array_remove(F.split("content", f"[{SPACES}]+"), "")).alias("at", "token"))
+        "leaf", "shape", "n", F.posexplode(_tokens("content")).alias("at", "token"))
     fixed = placed.where(~F.col("token").contains(DIGITS)).groupBy("leaf", "at", "token").agg(F.sum("n").alias("texts")).where(
         F.col("texts") >= min_texts).select("leaf", "at", "token", F.lit(True).alias("fixed"))
     templates = placed.join(fixed, ["leaf", "at", "token"], "left").groupBy("leaf", "shape").agg(
         F.count("fixed").alias("n_fixed"), F.count("*").alias("n_tokens"),
-        F.md5(F.to_json(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("at", "token"))))).cast("binary")).alias("template"))
+        _digest(F.to_json(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("at", "token")))))).alias("template"))
     named = keep(spark, templates.where(F.col("n_fixed") >= MIN_FIXED * F.col("n_tokens")).join(shapes, ["leaf", "shape"]))
     recurring = named.groupBy("leaf", "template").agg(
         F.sum("n").alias("texts"), F.min("first").alias("first")).where(F.col("texts") >= min_texts)
@@ -68,7 +77,7 @@ def drop_recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_
     """
     gone = recurring_lines(spark, df, id_col, text_col, min_texts).groupBy("text_key").agg(F.collect_list("line").alias("gone"))
     text = F.col(f"row.`{text_col}`")
-    rows = df.select(F.struct("*").alias("row"), F.md5(F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")).alias("text_key"))
+    rows = df.select(F.struct("*").alias("row"), _digest(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text_key"))
     joined = rows.join(gone, "text_key", "left")
     left = F.array_join(F.filter(F.split(text, "\n"), lambda _, i: ~F.array_contains("gone", i)), "\n")
     columns = [F.when(F.col("gone").isNull(), text).otherwise(left).alias(c) if c == text_col else F.col(f"row.`{c}`") for c in df.columns
