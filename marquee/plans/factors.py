@@ -8,6 +8,7 @@ every vector against every other use the blocked top-k of
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,8 +24,7 @@ from marquee.sources.requests import distinct_requests, read_requests
 
 QUERY_ITEM = 7
 TOP_K = 10
-APPROX_BUCKET = 4096
-APPROX_TABLES = 8
+SAMPLED_QUERIES = 256
 
 
 def cosine_similarities(spark: SparkSession, data_dir: str, item_id: int = QUERY_ITEM) -> DataFrame:
@@ -132,59 +132,60 @@ def _complete_short_lists(top: DataFrame, queries: DataFrame, candidates: DataFr
     return kept.unionByName(exact)
 
 
-def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K, bucket_size: int = APPROX_BUCKET,
-                         n_tables: int = APPROX_TABLES, seed: int = 7) -> DataFrame:
+def _bucketed_top_k(queries: DataFrame, candidates: DataFrame, k: int, measure: str, exclude_self: bool, vec: str,
+                    vector_cost: int, seed: int) -> DataFrame:
+    """Top k among vectors that share a hyperplane bucket; short lists are completed exactly.
+
+    A bounded sample of queries, scored against all candidates, sets the buckets.
+    """
+    n, dim = _most_common_dim(candidates.select(F.col(vec).alias("features")))
+    sample = queries.where(F.size(vec) == dim).orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(SAMPLED_QUERIES)
+    sample = sample.select("id", vec).persist(StorageLevel.MEMORY_AND_DISK)
+    best = T.block_top_k(sample, candidates, k, measure, vec=vec, exclude_self=exclude_self)
+    pairs = (best.join(sample.select(F.col("id").alias("qid"), F.col(vec).alias("q")), "qid")
+             .join(candidates.select(F.col("id").alias("cid"), F.col(vec).alias("c")), "cid").select("q", "c").collect())
+    sample.unpersist()
+    if not pairs:
+        return T.block_top_k(queries, candidates, k, measure, exclude_self=exclude_self)
+    planes = T.choose_planes(np.array([p["q"] for p in pairs]), np.array([p["c"] for p in pairs]), n,
+                             vector_cost=vector_cost, seed=seed)
+    q = T.simhash_buckets(queries, vec, planes).persist(StorageLevel.MEMORY_AND_DISK)
+    c = q if candidates is queries else T.simhash_buckets(candidates, vec, planes).persist(StorageLevel.MEMORY_AND_DISK)
+    top = T.block_top_k(q, c, k, measure, group_col="bucket", exclude_self=exclude_self)
+    return _complete_short_lists(top, queries, candidates, k, measure, exclude_self)
+
+
+def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K, vector_cost: int = T.VECTOR_COST,
+                         seed: int = 7) -> DataFrame:
     """Approximately the k most cosine-similar other items for every item.
 
-    Items are bucketed by random-hyperplane signatures in several tables and only
-    items sharing a bucket are compared, so the cost grows with the bucket size
-    instead of the item count.  Items whose buckets yield fewer than k partners are
-    recomputed exactly.  When all items fit in one bucket the answer is exact.
+    Only items that share a random-hyperplane bucket in one of several tables are compared.
+    Signature length and table count follow from a sample of items searched exactly, so
+    recall holds at any size; items left with fewer than k partners are recomputed exactly.
     """
     items = item_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n, dim = _most_common_dim(items)
-    bits = T.bits_for(n, bucket_size)
-    if bits == 0:
-        top = T.block_top_k(items, items, k, T.COSINE, exclude_self=True)
-    else:
-        planes = T.simhash_planes(dim, n_tables, bits, seed)
-        bucketed = T.simhash_buckets(items, "features", planes).persist(StorageLevel.MEMORY_AND_DISK)
-        top = T.block_top_k(bucketed, bucketed, k, T.COSINE, group_col="bucket", exclude_self=True)
-        top = _complete_short_lists(top, items, items, k, T.COSINE, exclude_self=True)
+    top = _bucketed_top_k(items, items, k, T.COSINE, True, "features", vector_cost, seed)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("other_id"),
                       F.col("score").alias("sim"))
 
 
-def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = TOP_K,
-                               bucket_size: int = APPROX_BUCKET, n_tables: int = APPROX_TABLES,
+def approx_recommend_all_users(spark: SparkSession, data_dir: str, k: int = TOP_K, vector_cost: int = T.VECTOR_COST,
                                seed: int = 7) -> DataFrame:
     """Approximately the k highest dot-product items for every user vector.
 
     Maximum inner product is turned into a cosine problem by appending
-    ``sqrt(M^2 - |x|^2)`` to each item (M the largest item norm) and 0 to each
-    normalized user; users and items sharing a hyperplane bucket of those extended
-    vectors are then scored exactly; users left with fewer than k items are
-    recomputed exactly, so every user gets a full list.  One bucket (small inputs)
-    is exact.
+    ``sqrt(M^2 - |x|^2)`` to each item (M the largest item norm) and 0 to each user;
+    users and items sharing a hyperplane bucket of those extended vectors are then
+    scored exactly.  Buckets are set as for similar items, and users left with fewer
+    than k items are recomputed exactly, so every user gets a full list.
     """
-    users = user_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    items = item_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
-    n, dim = _most_common_dim(items)
-    bits = T.bits_for(n, bucket_size)
-    if bits == 0:
-        top = T.block_top_k(users, items, k, T.DOT)
-    else:
-        max_norm = items.agg(F.max(norm("features")).alias("m")).first()["m"]
-        item_ext = items.withColumn("ext", F.concat(
-            "features", F.array(F.sqrt(F.greatest(F.lit(max_norm * max_norm) - dot("features", "features"),
-                                                  F.lit(0.0))))))
-        user_ext = users.withColumn("ext", F.concat(
-            F.transform("features", lambda x: x / F.nullif(norm("features"), F.lit(0.0))), F.array(F.lit(0.0))))
-        planes = T.simhash_planes(dim + 1, n_tables, bits, seed)
-        ib = T.simhash_buckets(item_ext, "ext", planes).persist(StorageLevel.MEMORY_AND_DISK)
-        ub = T.simhash_buckets(user_ext, "ext", planes).persist(StorageLevel.MEMORY_AND_DISK)
-        top = T.block_top_k(ub, ib, k, T.DOT, group_col="bucket")
-        top = _complete_short_lists(top, users, items, k, T.DOT, exclude_self=False)
+    users = user_vectors(spark, data_dir)
+    items = item_vectors(spark, data_dir)
+    max_norm = items.agg(F.max(norm("features")).alias("m")).first()["m"] or 0.0
+    rest = F.sqrt(F.greatest(F.lit(max_norm * max_norm) - dot("features", "features"), F.lit(0.0)))
+    items = items.withColumn("ext", F.concat("features", F.array(rest))).persist(StorageLevel.MEMORY_AND_DISK)
+    users = users.withColumn("ext", F.concat("features", F.array(F.lit(0.0)))).persist(StorageLevel.MEMORY_AND_DISK)
+    top = _bucketed_top_k(users, items, k, T.DOT, False, "ext", vector_cost, seed)
     return top.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "score")
 
 

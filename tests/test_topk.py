@@ -93,9 +93,7 @@ def test_lsh_buckets_keep_recall_on_clustered_vectors(spark):
     mat = np.concatenate([c + rng.normal(size=(40, 16)) * 0.5 for c in centres])
     ids = list(range(len(mat)))
     df = _vectors(spark, ids, mat)
-    bits = T.bits_for(len(ids), 60)
-    assert bits >= 3
-    planes = T.simhash_planes(16, 6, bits, seed=11)
+    planes = T.simhash_planes(16, 6, 3, seed=11)
     bucketed = T.simhash_buckets(df, "features", planes)
     got = _as_dict(T.block_top_k(bucketed, bucketed, 10, T.COSINE, group_col="bucket", exclude_self=True))
     want = _brute(ids, mat, ids, mat, 10, T.COSINE, exclude_self=True)
@@ -107,14 +105,53 @@ def test_lsh_buckets_keep_recall_on_clustered_vectors(spark):
         assert q not in {c for c, _ in rows}
 
 
+@pytest.mark.parametrize("vector_cost", [0, T.VECTOR_COST])
+def test_chosen_planes_keep_recall_on_many_unclustered_vectors(vector_cost):
+    rng = np.random.default_rng(8)
+    mat = rng.normal(size=(120_000, 24))
+    mat /= np.linalg.norm(mat, axis=1)[:, None]
+
+    def pairs(queries):
+        sims = mat[queries] @ mat.T
+        sims[np.arange(len(queries)), queries] = -1
+        near = np.argpartition(-sims, 10, axis=1)[:, :10]
+        return np.repeat(mat[queries], 10, axis=0), mat[near.ravel()]
+
+    planes = T.choose_planes(*pairs(np.arange(256)), len(mat), vector_cost=vector_cost)
+    assert planes.shape[1] > 0
+    flat = planes.reshape(-1, 24).T
+    left, right = pairs(np.arange(1000, 1400))  # not those that the planes were chosen by
+    same = ((left @ flat >= 0) == (right @ flat >= 0)).reshape(-1, *planes.shape[:2]).all(axis=2).any(axis=1)
+    assert same.mean() >= 0.9
+
+
+@pytest.mark.parametrize("measure", [T.DOT, T.COSINE])
+def test_equal_vectors_rank_by_id_across_tiles_and_blocks(spark, measure):
+    rng = np.random.default_rng(5)
+    base = rng.normal(size=(9, 37))
+    ids = list(range(90))
+    df = _vectors(spark, ids, base[rng.integers(0, 9, 90)])
+    queries = _vectors(spark, range(50), rng.normal(size=(50, 37)))
+    got = _as_dict(T.block_top_k(queries, df, 15, measure, block_size=31, tile_size=7))
+    vectors = {r["id"]: tuple(r["features"]) for r in df.collect()}
+    assert len(got) == 50
+    for rows in got.values():
+        kinds = [vectors[c] for c, _ in rows]
+        for kind in dict.fromkeys(kinds):
+            of_kind = [c for c in ids if vectors[c] == kind]
+            found = [c for c, _ in rows if vectors[c] == kind]
+            assert found == of_kind[:len(found)]
+            assert len(found) == len(of_kind) or kind == kinds[-1]
+
+
 def test_approximate_jobs_complete_short_lists_exactly(spark, sf01):
     from marquee.plans import factors
 
-    # Tiny buckets force the bucketed path; short lists must be completed exactly.
-    approx = _as_dict(factors.approx_similar_items(spark, sf01, bucket_size=16, n_tables=2).withColumnRenamed(
+    # With vectors cheap to move, buckets are small; short lists must be completed exactly.
+    approx = _as_dict(factors.approx_similar_items(spark, sf01, vector_cost=16).withColumnRenamed(
         "item_id", "qid").withColumnRenamed("other_id", "cid").withColumnRenamed("sim", "score"))
     assert all(len(rows) == 10 for rows in approx.values())
-    users = factors.approx_recommend_all_users(spark, sf01, bucket_size=16, n_tables=2)
+    users = factors.approx_recommend_all_users(spark, sf01, vector_cost=16)
     n_users = factors.user_vectors(spark, sf01).count()
     counts = [r["count"] for r in users.groupBy("user_id").count().collect()]
     assert len(counts) == n_users and set(counts) == {10}
