@@ -23,13 +23,17 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 OUTPUT_CONF = "marquee.output.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "marquee",
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None, app_name: str = "marquee",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session tuned for these jobs: AQE on, UTC, no web UI, Arrow transfer on."""
+    """A session tuned for these jobs: AQE on, UTC, no web UI, Arrow transfer on.
+
+    Without ``shuffle_partitions``, a local session gets 8 and a cluster keeps its own setting.
+    """
+    if shuffle_partitions is None and master.startswith("local"):
+        shuffle_partitions = 8
     builder = (
         SparkSession.builder.master(master)
         .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -38,6 +42,8 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
