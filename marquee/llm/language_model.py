@@ -27,11 +27,9 @@ END = b"\n"  # no word holds white space
 NETWORK_WORDS = 2047
 CLASS_WORDS = 64
 HEAD_WORDS = 100_000
-EMBEDDED, HIDDEN = 16, 16
+EMBEDDED, HIDDEN = 16, 24
 LANES, WINDOW = 256, 16
 ROUNDS = 3
-#: Of the windows of a task's training documents, every so many teaches the network.
-WINDOWS_APART = 4
 #: Steps scored at once.
 SCORED_STEPS = 64
 _LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -205,9 +203,8 @@ def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, index: dict[byt
             docs = [np.array(list(map(index.get, [*split_words(t), END], repeat(0))), np.int32) for t in some]
             target, fresh, owner = _lanes(docs, LANES)
             given, h = _shifted(target, fresh, index[END]), np.zeros((target.shape[1], HIDDEN), np.float32)
-            for k, cut in enumerate(_windows(owner, WINDOW)):
-                h = h[cut[1]]
-                h = network.learn(given[cut], fresh[cut], target[cut], h) if k % WINDOWS_APART == 0 else np.zeros_like(h)
+            for cut in _windows(owner, WINDOW):
+                h = network.learn(given[cut], fresh[cut], target[cut], h[cut[1]])
             weight += sum(map(len, docs))
     if weight:
         yield _model_row(network.flat() * np.float64(weight), weight)
@@ -230,7 +227,7 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def train_network(spark: SparkSession, texts: DataFrame, index: dict[bytes, int], rounds: int = ROUNDS) -> np.ndarray:
     """Parameters of a network trained on the column ``text``; ``index`` numbers its words from 1.
 
-    Every text takes part in one of the rounds.
+    Every text takes part in one of the rounds, from its first word to its end.
     """
     model = Network(len(index) + 1).flat()
     words = spark.sparkContext.broadcast(index)  # at most NETWORK_WORDS words

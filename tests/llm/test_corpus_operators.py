@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -229,6 +230,25 @@ def test_network_learns_what_follows_what():
     assert score[0] < -4 and score[-1] > -2.5
 
 
+def test_network_learns_every_word_with_the_state_carried_on(monkeypatch):
+    seen, states = Counter(), []
+    learn = language_model.Network.learn
+
+    def watched(self, tokens, fresh, target, h):
+        if states:
+            assert np.array_equal(h, states[-1][: len(h)])
+        seen.update(target.ravel().tolist())
+        states.append(learn(self, tokens, fresh, target, h))
+        return states[-1]
+
+    monkeypatch.setattr(language_model.Network, "learn", watched)
+    index = {language_model.END: 1} | {f"w{i}".encode(): i + 2 for i in range(200)}
+    texts = [" ".join(f"w{i}" for i in range(200)), " ".join(f"w{i}" for i in range(90))]
+    batch = pa.RecordBatch.from_arrays([pa.array(texts)], names=["text"])
+    assert list(language_model._train([batch], language_model.Network(len(index) + 1).flat(), index))
+    assert len(states) > 1 and all(seen[i + 2] == (2 if i < 90 else 1) for i in range(200))
+
+
 def test_network_probabilities_add_up():
     network = language_model.Network(100)
     states = np.random.default_rng(1).normal(size=(1, language_model.HIDDEN)).astype(np.float32)
