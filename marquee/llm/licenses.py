@@ -1,7 +1,7 @@
 """License scan: an exact set-similarity join of text blocks with license templates.
 
-A block is one line, as a set of words.  It meets a template when it contains at least
-a given share of the template's words.  Words are ordered by how many blocks hold them,
+A block is one line, or a short run of words that may cross line breaks, as a set of words.
+It meets a template when it contains at least a given share of the template's words.  Words are ordered by how many blocks hold them,
 rarest first; two sets that share enough words must share one near the front of both, so
 only blocks with a rare template word are compared at all.  Length and position bounds
 remove most of those before the exact count.
@@ -38,8 +38,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
 CONTAINED = 0.8
 
 
-def _word_set(text: str) -> list[str]:
-    return sorted({w for w in re.split(NO_WORD, text.lower()) if w})
+def _words(text: str) -> list[str]:
+    return [w for w in re.split(NO_WORD, text.lower()) if w]
 
 
 def _places(words: Column, phrase: str) -> Column:
@@ -61,20 +61,25 @@ def scan_licenses(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", te
     """One row for each row of ``df``: ``id, n_words, n_base, first_word, last_word, base_labels, labels, score``.
 
     ``n_base`` counts the places of the plain phrases, ``first_word`` and ``last_word`` their
-    outermost word positions.  ``labels`` adds those of all templates that a line contains to
-    at least ``contained``; ``score`` is the largest share contained, 1 where a phrase stands,
+    outermost word positions.  ``labels`` adds those of all templates that a line, or a wrapped
+    notice's run of words, contains to at least ``contained``; ``score`` is the largest share contained, 1 where a phrase stands,
     0 for none.  A null or empty text has no words and no label.  Ids should be distinct;
     rows that share one also share their labels, and a null id gets phrase labels only.
     """
-    sets = [(label, words) for label, text in templates if (words := _word_set(text))]
+    sets = [(label, words) for label, text in templates if (words := sorted(set(_words(text))))]
     need = {i: math.ceil(contained * len(words) - 1e-9) for i, (_, words) in enumerate(sets)}
     least = min(need.values())
+    longest = max(len(_words(text)) for _, text in templates)
     vocabulary = sorted({w for _, words in sets for w in words})
 
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    blocks = F.filter(
-        F.transform(F.split(F.lower(text), "\n"), lambda line: F.array_intersect(F.lit(vocabulary), F.split(line, NO_WORD))),
-        lambda block: F.size(block) >= least)
+    lines = F.transform(F.split(F.lower(text), "\n"), lambda line: F.array_intersect(F.lit(vocabulary), F.split(line, NO_WORD)))
+    # Runs twice as long as the longest template, each half a run after the last, hold any notice whole, however it is wrapped.
+    # The array around the words has them split once for all runs.
+    runs = F.flatten(F.transform(F.array(F.array_remove(F.split(F.lower(text), NO_WORD), "")), lambda words: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(longest)),
+        lambda at: F.array_intersect(F.lit(vocabulary), F.slice(words, at, F.lit(2 * longest))))))
+    blocks = F.filter(F.array_union(lines, runs), lambda block: F.size(block) >= least)
     # Only texts with this word can hold a phrase; the exact words are taken from those alone.
     exact = F.when(F.lower(text).contains("license"), F.array_remove(F.split(lower_ascii(text), NO_WORD), ""))
     rows = df.select(F.col(f"`{id_col}`").alias("id"), F.array_remove(F.split(text, NO_WORD), "").alias("words"),

@@ -189,6 +189,14 @@ def test_license_phrases_and_templates(spark):
     assert found[5]["base_labels"] == "" and found[5]["labels"] == "gpl" and 0.8 <= found[5]["score"] < 1
 
 
+def test_wrapped_license_notices_are_found(spark):
+    bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
+    narrow = "\n".join("some words before it Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
+    far = "all of it " + "word " * 60 + "\nrights " + "word " * 60 + "\nreserved"
+    df = spark.createDataFrame([(1, bsd), (2, "word\n" * 25 + bsd), (3, narrow), (4, far)], "doc_id bigint, text string")
+    assert {r["id"]: r["labels"] for r in licenses.scan_licenses(spark, df).collect()} == {1: "bsd", 2: "bsd", 3: "mit", 4: ""}
+
+
 def test_recurring_line_templates_go_but_for_their_first_text(spark):
     rows = [(i, f"text number {'abcdefghijklmnop'[i]} alone\nPage {i} of 30 was made by user{i}\nlast {'qrstuvwxyzabcdef'[i]}") for i in range(16)]
     rows += [(100 + i, "copied text\nof two lines") for i in range(30)] + [(200, None), (201, "")]
