@@ -7,6 +7,8 @@ compared by digest first; only anchors with several different stretches send tho
 task.  There, stretches that agree on enough bytes beside the anchor are dealt into shards,
 each with its own suffix order and transform.  The transforms are merged by refining how their rows interleave, one symbol a
 round; after ``length`` rounds the rows that still stand together are the repeated strings.
+An anchor with more different stretches than a task should hold has each of their strings
+compared by digest instead, spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ PIECE = 1 << 20  # bytes of a text whose anchors are found together
 PLACE_BITS = 20
 #: Bytes of stretches that a task holds in suffix order at once.
 BATCH_BYTES = 400_000
+#: Bytes of different stretches of one anchor that may go to one task.
+ANCHOR_BYTES = 400_000
 SHARDS = 4
 
 
@@ -173,7 +177,8 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
         return texts.join(by_text, "id").select("id", parts.alias("parts")).select("id", F.explode("parts").alias("part")).select("id", "part.*")
 
     places = keep(spark, texts.mapInArrow(anchor, "id bigint, anchor bigint, start int, seat int, size int"))
-    shared = places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Counts that are kept meet their rows in a join of their own, where Spark can part a frequent key.
+    shared = keep(spark, places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     stretches = keep(spark, with_text(places.join(shared, "anchor"), "unhex(md5(substring(data, r.start + 1, r.size))) as digest"))
     # Equal stretches of one anchor: all but the earliest repeat as a whole, so one of them goes on.
     earliest = keep(spark, stretches.groupBy("anchor", "digest").agg(
@@ -196,11 +201,21 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
             yield from _removals(rows, length)
 
     # Strings within one stretch differ, so an anchor with a single stretch has no more to find.
-    several = earliest.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    different = with_text(earliest.join(several, "anchor").select("anchor", "at.*"), "substring(data, r.start + 1, r.size) as stretch")
+    several = keep(spark, earliest.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("at.size").alias("bytes")).where("n > 1").select(
+        "anchor", (F.col("bytes") > ANCHOR_BYTES).alias("crowded")))
+    different = with_text(earliest.join(several.where("not crowded"), "anchor").select("anchor", "at.*"), "substring(data, r.start + 1, r.size) as stretch")
     merged = different.select("anchor", "id", "start", "seat", "stretch").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         merge, "id bigint, start bigint, stop bigint")
-    return merged.union(copies)
+    found = merged.union(copies)
+    if several.where("crowded").isEmpty():
+        return found
+    crowded = with_text(earliest.join(several.where("crowded"), "anchor").select("anchor", "at.*"), (
+        f"transform(sequence(0, r.size - {length}), i -> unhex(md5(substring(data, r.start + i + 1, {length})))) as digests"))
+    strings = keep(spark, crowded.select("id", F.col("start").cast("bigint").alias("from"), F.posexplode("digests").alias("at", "digest")).select(
+        "id", (F.col("from") + F.col("at")).alias("start"), "digest"))
+    firsts = keep(spark, strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"))
+    later = strings.join(firsts, "digest").where(F.struct("id", "start") != F.col("first"))
+    return found.union(later.select("id", "start", (F.col("start") + length).alias("stop")))
 
 
 def remove_repeats(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH) -> DataFrame:

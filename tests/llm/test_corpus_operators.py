@@ -66,6 +66,22 @@ def test_repeated_bytes_match_brute_force(spark, docs, rows):
     assert {r[0]: (r[1], r[2], r[3], bytes(r[4])) for r in found} == expected
 
 
+def test_crowded_anchors_are_compared_string_by_string(spark, docs, monkeypatch):
+    expected = sorted(repeats.remove_repeats(spark, docs).collect())
+    merged = repeats._removals
+    monkeypatch.setattr(repeats, "ANCHOR_BYTES", 500)
+
+    def bounded(rows, length):
+        by_anchor = Counter()
+        for *_, seat, stretch in rows:
+            by_anchor[stretch[seat: seat + repeats.GRAM]] += len(stretch)
+        assert max(by_anchor.values()) <= 500
+        return merged(rows, length)
+
+    monkeypatch.setattr(repeats, "_removals", bounded)
+    assert sorted(repeats.remove_repeats(spark, docs).collect()) == expected
+
+
 def test_near_duplicate_components_match_brute_force(spark, docs, rows):
     def expected_print(text):
         words = "".join(c.lower() if "A" <= c <= "Z" else c for c in text or "").encode().split()
