@@ -5,6 +5,8 @@ reaches, a token that few documents have at its place is a variable field; so is
 with a digit.  The line with its variable fields blanked is its template.  Templates that
 recur across documents are navigation, notices and the like: their lines are dropped, but
 for those of the text where the template first stands.
+
+Long lines do not recur by chance, so a few texts suffice for them.
 """
 
 from __future__ import annotations
@@ -17,6 +19,10 @@ from marquee.llm.corpus import keep, read_documents
 LEADING_TOKENS = 3
 #: Different texts that must share a template.
 MIN_TEXTS = 10
+#: Tokens from which an unchanged line is long, and different texts that must share it then.  Two
+#: texts may be near copies, which are better dropped whole than line by line.
+LONG_TOKENS = 10
+MIN_TEXTS_LONG = 3
 #: Share of a template's tokens that must be fixed.
 MIN_FIXED = 0.5
 DIGITS = "0"
@@ -37,17 +43,25 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     Equal texts count once, so copies of a document do not make its lines recur.
     """
     text = F.coalesce(F.col(f"`{text_col}`"), F.lit(""))
-    masked = F.regexp_replace(text, "[0-9]+", DIGITS)  # any number reads the same
-    masked = F.regexp_replace(masked, r"[\x09\x0B-\x0D]", " ")
+    spaced = F.regexp_replace(text, r"[\x09\x0B-\x0D]", " ")
     # The key and the lines come first, so that no row for a line carries the whole text.
-    lines = df.select(F.col(f"`{id_col}`").alias("id"), _digest(text).alias("text_key"), F.split(masked, "\n").alias("lines"))
-    lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "content"))
+    lines = df.select(F.col(f"`{id_col}`").alias("id"), _digest(text).alias("text_key"), F.split(spaced, "\n").alias("lines"))
+    lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "written"))
+    lines = lines.withColumn("content", F.regexp_replace("written", "[0-9]+", DIGITS))  # any number reads the same
     lines = lines.select("*", _tokens("content").alias("tokens"))
     lines = keep(spark, lines.select(
         "id", "text_key", "line", "content", F.size("tokens").alias("n_tokens"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
         _digest(F.array_join("tokens", " ")).alias("shape"))).where("n_tokens > 0")
 
+    unchanged = lines.where(F.col("n_tokens") >= LONG_TOKENS).select(
+        F.col("shape").alias("same"), "id", "text_key", "line", "n_tokens")
+    enough = min(min_texts, MIN_TEXTS_LONG)
+    again = keep(spark, unchanged.groupBy("same", "n_tokens", "text_key").agg(F.min("id").alias("id")).groupBy("same", "n_tokens").agg(
+        F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first")).where(F.col("texts") >= enough).select(
+        "same", F.col("first.text_key").alias("first_key")))
+    copies = unchanged.join(again, "same").where("text_key != first_key").select("text_key", "line")
+
     # Equal lines are one shape from here on; a shape weighs as many texts as hold it.
     shapes = lines.groupBy("leaf", "shape", "text_key").agg(F.min("id").alias("id")).groupBy("leaf", "shape").agg(
         F.count("*").alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
@@ -65,7 +79,8 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     recurring = named.groupBy("leaf", "template").agg(
         F.sum("n").alias("texts"), F.min("first").alias("first")).where(F.col("texts") >= min_texts)
     dropped = named.select("leaf", "shape", "template").join(recurring, ["leaf", "template"]).select("shape", "first.text_key").toDF("shape", "first_key")
-    return lines.select("shape", "text_key", "line").join(dropped, "shape").where("text_key != first_key").select("text_key", "line").distinct()
+    return lines.select("shape", "text_key", "line").join(dropped, "shape").where("text_key != first_key").select(
+        "text_key", "line").union(copies).distinct()
 
 
 def drop_recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text",

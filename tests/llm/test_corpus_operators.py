@@ -224,6 +224,15 @@ def test_recurring_line_templates_go_but_for_their_first_text(spark):
     assert found[200]["text"] is None and found[201]["text"] == ""
 
 
+def test_long_lines_go_when_a_few_texts_share_them(spark):
+    passage = "a passage of more than ten words that stands in only a few different texts"
+    rows = [(i, f"own {'abc'[i]}\n{passage}\nshort one") for i in range(3)]
+    rows += [(20 + i, f"pair {'ab'[i]}\nanother passage of more than ten words that two texts alone have in common") for i in range(2)]
+    found = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [i for i in found if passage in found[i]] == [0]
+    assert all("short one" in found[i] for i in range(3)) and all("another passage" in found[20 + i] for i in range(2))
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(1)
     say = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8))) for _ in range(n))
