@@ -6,7 +6,8 @@ with a digit.  The line with its variable fields blanked is its template.  Templ
 recur across documents are navigation, notices and the like: their lines are dropped, but
 for those of the text where the template first stands.
 
-Long lines do not recur by chance, so a few texts suffice for them.
+Lines that recur unchanged, numbers included, are dropped in the same way whatever their
+tokens.  Long ones do not recur by chance, so a few texts suffice for them.
 """
 
 from __future__ import annotations
@@ -52,11 +53,13 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     lines = keep(spark, lines.select(
         "id", "text_key", "line", "content", F.size("tokens").alias("n_tokens"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        _digest(F.array_join("tokens", " ")).alias("shape"))).where("n_tokens > 0")
+        _digest(F.array_join("tokens", " ")).alias("shape"),
+        F.when(F.col("content").contains(DIGITS), _digest(F.array_join(_tokens("written"), " "))).alias("numbered"))).where("n_tokens > 0")
 
-    unchanged = lines.where(F.col("n_tokens") >= LONG_TOKENS).select(
-        F.col("shape").alias("same"), "id", "text_key", "line", "n_tokens")
-    enough = min(min_texts, MIN_TEXTS_LONG)
+    # Short lines without numbers are left to the templates, where all their tokens are fixed.
+    unchanged = lines.where((F.col("n_tokens") >= LONG_TOKENS) | F.col("numbered").isNotNull()).select(
+        F.coalesce("numbered", "shape").alias("same"), "id", "text_key", "line", "n_tokens")
+    enough = F.when(F.col("n_tokens") >= LONG_TOKENS, min(min_texts, MIN_TEXTS_LONG)).otherwise(min_texts)
     again = keep(spark, unchanged.groupBy("same", "n_tokens", "text_key").agg(F.min("id").alias("id")).groupBy("same", "n_tokens").agg(
         F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first")).where(F.col("texts") >= enough).select(
         "same", F.col("first.text_key").alias("first_key")))

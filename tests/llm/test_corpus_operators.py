@@ -233,6 +233,14 @@ def test_long_lines_go_when_a_few_texts_share_them(spark):
     assert all("short one" in found[i] for i in range(3)) and all("another passage" in found[20 + i] for i in range(2))
 
 
+def test_unchanged_lines_go_with_their_numbers(spark):
+    phone = "555-0100 555-0101"  # made up for the test
+    rows = [(i, f"own {'abcdefghijkl'[i]}\n{phone}\n{i}7 {i}8") for i in range(12)]
+    found = {r["doc_id"]: r["text"] for r in lines.drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert [i for i in found if phone in found[i]] == [0]
+    assert all(f"{i}7 {i}8" in found[i] for i in range(12))
+
+
 def test_benchmark_items_are_found_with_edits(spark):
     rng = random.Random(1)
     say = lambda n: " ".join("".join(rng.choice("abcdefghijklmnop") for _ in range(rng.randint(2, 8))) for _ in range(n))
