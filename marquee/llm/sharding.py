@@ -81,6 +81,8 @@ def assign_shards(spark: SparkSession, df: DataFrame, n_shards: int, id_col: str
         F.shiftleft(crc, 31).bitwiseOR(F.pmod(F.xxhash64(F.col(f"`{id_col}`")), F.lit(1 << 31))).alias("key")))
     cuts: set[int] = set()
     filled = _fill(_by_range(rows, cuts))
+    # Small tables are cut as well, into about as many ranges as there are shards.
+    rows_per_range = min(rows_per_range, max(1, sum(r["n"] for r in filled) // n_shards))
     while overfull := {r["range"]: r for r in filled
                        if r["n"] > OVERFULL * rows_per_range and float(r["low"]) < float(r["high"])}:
         cuts |= _splitters(_by_range(rows, cuts), overfull, rows_per_range, len(cuts))

@@ -172,6 +172,14 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(spark, docs, rows, rows_
         assert slots == list(range(len(slots)))
 
 
+def test_small_tables_are_cut_into_ranges_too(spark, monkeypatch):
+    cuts, by_range = [], sharding._by_range
+    monkeypatch.setattr(sharding, "_by_range", lambda rows, c: cuts.append(len(c)) or by_range(rows, c))
+    df = spark.range(1000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    assert sharding.assign_shards(spark, df, 8).count() == 1000
+    assert cuts[-1] >= 7
+
+
 def test_quality_counts_match_plain_python(docs, rows):
     for r in quality.measure_texts(docs).collect():
         q, text = r["quality"], r["text"] or ""
