@@ -270,17 +270,23 @@ def classifier_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 N_FOLDS = 5
 
 
+def in_folds(examples: DataFrame, k: int = N_FOLDS) -> DataFrame:
+    """Persisted examples with their ``fold`` 1..k: contiguous blocks in line order."""
+    n = examples.count()
+    folded = global_position(examples, "line_id")
+    folded = folded.withColumn("fold", contiguous_block(F.col("position"), n, k)) \
+        .drop("position").persist(StorageLevel.MEMORY_AND_DISK)
+    folded.count()
+    return folded
+
+
 def kfold_classifier_evaluation(spark: SparkSession, data_dir: str, k: int = N_FOLDS) -> DataFrame:
     """Five-fold held-out logistic regression, scaling fitted on the training folds only.
 
     Folds are contiguous blocks of the examples in line order.
     """
     ex = _examples(spark, data_dir)
-    n = ex.count()
-    folded = global_position(ex, "line_id")
-    folded = folded.withColumn("fold", contiguous_block(F.col("position"), n, k)) \
-        .drop("position").persist(StorageLevel.MEMORY_AND_DISK)
-    folded.count()
+    folded = in_folds(ex, k)
 
     def fold(f):
         def run():

@@ -16,6 +16,7 @@ from marquee.sources.tables import read_table
 
 N_FIELDS = 27
 PAGE_ID_FIELD = 1
+TEXT_FIELD = 2
 CATEGORY_FIELD = 3
 FIRST_FEATURE = 4
 N_FEATURES = 22
@@ -35,6 +36,19 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.split(trimmed, "\t", -1), lambda f: F.translate(f, '"', ""))
 
 
+def page_words(line: Column) -> Column:
+    """The words of a page's title and body, lower-cased: runs of letters or digits of any script.
+
+    The text field is a JSON object, in double quotes with the inner ones doubled.  A field
+    that cannot be read as such has no words.
+    """
+    field = F.coalesce(F.get(F.split(line, "\t", -1), F.lit(TEXT_FIELD)), F.lit(""))
+    text = F.replace(F.regexp_replace(field, '^"|"$', ""), F.lit('""'), F.lit('"'))
+    parts = F.from_json(text, "title string, body string")
+    words = F.regexp_extract_all(F.concat_ws(" ", parts["title"], parts["body"]), F.lit(r"[\p{L}\p{Nd}]+"), F.lit(0))
+    return F.transform(words, F.lower)
+
+
 def _feature_fields(fields: Column) -> Column:
     return F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
 
@@ -71,8 +85,8 @@ def _ensure_split(lines: DataFrame) -> DataFrame:
     return lines if "fields" in lines.columns else split_lines(lines)
 
 
-def parse_examples(lines: DataFrame) -> DataFrame:
-    """(line_id, page_id, category, label, features) for every line that parses.
+def parse_examples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """(line_id, page_id, category, label, features) for every line that parses, with the columns ``keep``.
 
     Accepts raw lines or the output of :func:`split_lines`.  The parsed values and
     the parse check are built in one generator expression over the split fields, so
@@ -88,9 +102,9 @@ def parse_examples(lines: DataFrame) -> DataFrame:
         F.try_element_at(fields, F.lit(N_FIELDS)).try_cast("double").alias("label"),
         fill_missing(_feature_fields(fields)).alias("features"),
     )
-    return (split.select("line_id", F.inline(F.array(parsed)))
+    return (split.select("line_id", *keep, F.inline(F.array(parsed)))
             .where(F.col("problem").isNull())
-            .select("line_id", "page_id", "category", "label", "features"))
+            .select("line_id", "page_id", "category", "label", "features", *keep))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
