@@ -23,17 +23,17 @@ from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions.vectors import dot
+from marquee.operators.ordering import number_tagged
 from marquee.session import checkpoint_dir
 
 RANK = 50
 ITERATIONS = 10
 REG = 0.01
 INT_MAX = 2**31 - 1
-_ROW_BITS = 33
 # Ratings per ALS block at most: a block's rating links and factors live in one task.
 RATINGS_PER_BLOCK = 20_000_000
 
@@ -44,18 +44,11 @@ def dense_index(ids: DataFrame, col: str, out: str = "idx") -> DataFrame:
     tagged = (ids.select(col).where(F.col(col).isNotNull()).distinct()
               .withColumn("_tag", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    part = F.shiftright(F.col("_tag"), _ROW_BITS)
-    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # One row per partition of the id table.
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    total = counts.agg(F.sum("_n").alias("t")).first()["t"] or 0
+    indexed = number_tagged(tagged, "_tag", out)
+    total = (indexed.agg(F.max(out)).first()[0] or 0) + 1
     if total > INT_MAX:
         raise ValueError(f"{total} distinct values of {col} do not fit a 32-bit index")
-    low = F.col("_tag").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
-    return (tagged.withColumn("_part", part)
-            .join(F.broadcast(offsets), "_part")
-            .select(col, (F.col("_off") + low).cast("int").alias(out)))
+    return indexed.withColumn(out, F.col(out).cast("int"))
 
 
 @dataclass

@@ -16,6 +16,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import checkpoint_dir
+
+# monotonically_increasing_id() holds the row number within the partition in this many lower bits.
+_ROW_BITS = 33
 # Rows per range, about; each range is ordered inside one task.
 ROWS_PER_RANGE = 250_000
 
@@ -69,6 +73,29 @@ def global_position(df: DataFrame, key: str, tiebreak: list[str] | None = None,
     return ranked.withColumn(out, F.col("_cum_one") - 1).drop("_one", "_cum_one")
 
 
+def number_tagged(tagged: DataFrame, tag: str, out: str) -> DataFrame:
+    """Replace a stored ``monotonically_increasing_id()`` by the numbers 0..n-1 in the same order."""
+    part = F.shiftright(F.col(tag), _ROW_BITS)
+    counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per partition of the table.
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    low = F.col(tag).bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    return (tagged.withColumn("_part", part).join(F.broadcast(offsets), "_part")
+            .withColumn(out, F.col("_off") + low).drop("_part", "_off", tag))
+
+
+def value_index(df: DataFrame, col: str, out: str = "idx") -> DataFrame:
+    """(col, out): the distinct non-null values of ``col`` numbered from 0 in their own order.
+
+    Values are range-partitioned and sorted in parallel; strings sort by code point.
+    """
+    checkpoint_dir(df.sparkSession)
+    ordered = df.select(col).where(F.col(col).isNotNull()).distinct().repartitionByRange(col).sortWithinPartitions(col)
+    tagged = ordered.withColumn("_tag", F.monotonically_increasing_id()).checkpoint(eager=True)
+    return number_tagged(tagged, "_tag", out)
+
+
 def contiguous_block(position: Column, n_rows: int, k: int) -> Column:
     """1-based block of a 0-based position when n rows are cut into k contiguous blocks.
 

@@ -19,6 +19,8 @@ from marquee.operators import similarity as S
 from marquee.operators import splits as SP
 from marquee.operators import topk as T
 from marquee.operators.features import vector_stats
+from marquee.operators.model_store import load_model
+from marquee.operators.ranking import popularity_hits, ranking_measures
 from marquee.operators.relational import attach_titles, busiest_key
 from marquee.plans.clustering import KMEANS_ITERATIONS, KMEANS_RUNS, N_CENTRES, exemplar_report
 from marquee.plans.splits import HOLDOUT_PRESETS, N_FOLDS
@@ -30,6 +32,9 @@ from marquee.sources.tables import read_table
 TOP_K = 10
 QUERY_ITEM = 7
 CLUSTER_REG = 0.1
+# Held out per user when ranked lists are judged, and the stars that show liking.
+HELD_OUT_RANKS = (1, 10)
+LIKED_STARS = 4
 
 
 def _current(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,14 +111,14 @@ def similar_items_for_item(spark: SparkSession, data_dir: str, item_id: int = QU
         F.col("rank").cast("int"), "item_id", "title", "sim")
 
 
-def serve_rec_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the whole request log from one fitted model.
+def serve_rec_requests(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Answer the whole request log from one model: the one published in ``model_dir``, or else a new fit.
 
     'predict': rank 0 with u.v (NULL when unknown).  'recommend': ranks 1..k of the
     user's best-scored films.  'similar': ranks 1..k of films by cosine, the film
     itself excluded.  A missing k means 10; repeated requests are answered once.
     """
-    model = _model(_current(spark, data_dir))
+    model = load_model(spark, model_dir) if model_dir else _model(_current(spark, data_dir))
     reqs = distinct_requests(read_requests(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     out_cols = ["request_id", "kind", "rank", "item_id", "score"]
 
@@ -196,6 +201,29 @@ def holdout_als_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "split string, n_test bigint, n_scored bigint, rmse double, mae double")
 
 
+def recommendation_ranking_evaluation(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
+    """How many held-out films that users like stand in the model's top lists and in a plain popularity list.
+
+    Each user's first ten ratings in source order are held out; both lists leave out the
+    films that the user rated among the rest.  Measured over users with a held-out film they
+    gave 4 or 5 stars and at least one rating left.
+    """
+    split = SP.holdout_assign(_current(spark, data_dir), *HELD_OUT_RANKS).persist(StorageLevel.MEMORY_AND_DISK)
+    base = split.where(F.col("side") == "base")
+    seen = base.select("user_id", "item_id")
+    liked = (split.where((F.col("side") == "test") & (F.col("rating") >= LIKED_STARS)).select("user_id", "item_id")
+             .join(seen.select("user_id").distinct(), "user_id", "left_semi").persist(StorageLevel.MEMORY_AND_DISK))
+    model = _model(base)
+    judged = model.user_factors.join(liked.select(F.col("user_id").alias("id")).distinct(), "id", "left_semi")
+    top = T.block_top_k(judged, model.item_factors, k, T.DOT, exclude_pairs=seen.toDF("qid", "cid"))
+    model_hits = liked.join(top.select(F.col("qid").alias("user_id"), F.col("cid").alias("item_id"), "rank"), ["user_id", "item_id"])
+    first, last = HELD_OUT_RANKS
+    popular_hits = popularity_hits(seen, liked, k, most_liked=last - first + 1)
+    rows = [ranking_measures(liked, hits, k).select(F.lit(method).alias("method"), "*")
+            for method, hits in (("model", model_hits), ("popular", popular_hits))]
+    return rows[0].unionByName(rows[1])
+
+
 # --- clustering in factor space ------------------------------------------------------
 
 def als_factor_summary(spark: SparkSession, data_dir: str) -> DataFrame:

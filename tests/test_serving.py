@@ -63,3 +63,41 @@ def test_refreshed_lists_match_brute_force(spark, odd_dir):
         mine = sorted(lists[user])
         assert [r[0] for r in mine] == list(range(1, len(best) + 1))
         assert np.allclose([r[2] for r in mine], [-s for s, _ in best])
+
+
+def test_serving_reads_the_published_model(spark, sf001, tmp_path, monkeypatch):
+    from marquee.operators import als
+    from marquee.operators.model_store import load_model
+    from marquee.plans import recommend
+    from marquee.plans.ratings import current_ratings
+
+    with pytest.raises(Exception):
+        load_model(spark, str(tmp_path))
+    rows = {r["reg"]: r for r in serving.tune_and_publish_rating_model(spark, sf001, str(tmp_path)).collect()}
+    assert set(rows) == {0.01, 0.1} and sum(r["published"] for r in rows.values()) == 1
+    best = next(r for r in rows.values() if r["published"])
+    assert best["rmse"] == min(r["rmse"] for r in rows.values())
+    current = current_ratings(spark, sf001)
+    assert {(r["n_train"] + r["n_test"]) for r in rows.values()} == {current.count()}
+    stored = load_model(spark, str(tmp_path))
+    assert stored.user_factors.count() == current.select("user_id").distinct().count()
+    assert stored.item_factors.count() == current.select("item_id").distinct().count()
+
+    def no_fit(*args, **kwargs):
+        raise AssertionError("serving must not fit a model")
+
+    monkeypatch.setattr(als, "fit_als", no_fit)
+    assert recommend.serve_rec_requests(spark, sf001, str(tmp_path)).count() > 0
+
+
+def test_an_unfinished_model_is_not_served(spark, tmp_path):
+    from marquee.operators.als import FactorModel
+    from marquee.operators.model_store import load_model, publish_model
+
+    factors = lambda x: spark.createDataFrame([(1, [x])], "id bigint, features array<double>")
+    publish_model(FactorModel(factors(1.0), factors(2.0)), 0.1, str(tmp_path))
+    # A later run that stopped before its release entry was written.
+    factors(3.0).write.parquet(f"{tmp_path}/factors/model=unfinished/side=user")
+    assert load_model(spark, str(tmp_path)).user_factors.first()["features"] == [1.0]
+    publish_model(FactorModel(factors(4.0), factors(5.0)), 0.1, str(tmp_path))
+    assert load_model(spark, str(tmp_path)).user_factors.first()["features"] == [4.0]
