@@ -30,6 +30,18 @@ def ratings_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.read_current_ratings(spark, loc["table"])
 
 
+def ratings_upsert_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the rating lines into the upsert log, compact it, go on streaming, and read the table.
+
+    After the compaction readers take one snapshot row per user and film, and the batches since.
+    """
+    loc = RS.stream_locations(spark, "ratings_compacted")
+    for _ in range(2):
+        RS.ingest_ratings_stream(spark, table_glob(data_dir, "rating_log"), loc["table"], loc["checkpoint"], loc["quarantine"])
+        RS.compact_current_ratings(spark, loc["table"])
+    return RS.read_current_ratings(spark, loc["table"])
+
+
 def rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the rating lines and maintain per-film line counts, raters and mean rating."""
     loc = RS.stream_locations(spark, "film_counts")

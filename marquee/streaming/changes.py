@@ -29,43 +29,47 @@ def append_batch(batch: DataFrame, epoch_id: int, table_path: str) -> None:
     batch.write.mode("errorifexists").parquet(path)
 
 
-def _committed_attempts(spark: SparkSession, table_path: str) -> list[tuple[int, str]]:
-    """(epoch, attempt) of every attempt folder holding a ``_SUCCESS`` marker."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    done = []
-    for epoch in fs.listStatus(root):
-        name = epoch.getPath().getName()
-        if not epoch.isDirectory() or not name.startswith("epoch="):
-            continue
-        for attempt in fs.listStatus(epoch.getPath()):
-            if attempt.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(attempt.getPath(), "_SUCCESS")):
-                done.append((int(name.split("=", 1)[1]), attempt.getPath().getName().split("=", 1)[1]))
-    return done
-
-
-def _read_attempts(spark: SparkSession, path: str, schema: str, attempts: list[tuple[int, str]]) -> DataFrame:
-    if not attempts:
-        return spark.createDataFrame([], schema + ", epoch bigint")
-    df = spark.read.schema(schema + ", epoch bigint, attempt string").parquet(path)
-    return df.where(F.col("attempt").isin([a for _, a in attempts])).drop("attempt")
+class _Folders:
+    """Committed attempts below a table's folder, on whatever file system holds it."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        self._root = root.rstrip("/")
+        self._fs = self._path(root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _names(self, folder: str) -> list[str]:
+        path = self._path(folder)
+        return [s.getPath().getName() for s in self._fs.listStatus(path)] if self._fs.exists(path) else []
+
+    def committed(self, epoch: int) -> str | None:
+        """The attempt of a batch that holds Spark's ``_SUCCESS`` marker; attempts of one batch hold the same rows."""
+        folder = f"{self._root}/epoch={epoch}"
+        attempts = (f"{folder}/{name}" for name in sorted(self._names(folder)))
+        return next((a for a in attempts if self._fs.exists(self._path(a, "_SUCCESS"))), None)
+
+    def newest(self) -> tuple[int, str | None]:
+        """The last committed epoch and its attempt; -1 and None when there is none."""
+        epochs = sorted((int(n.split("=")[1]) for n in self._names(self._root) if n.startswith("epoch=")), reverse=True)
+        return next(((e, path) for e in epochs if (path := self.committed(e))), (-1, None))
+
+    def following(self, epoch: int) -> list[tuple[int, str]]:
+        """Committed batches after ``epoch``.  Batches are numbered without gaps, so earlier ones are never listed."""
+        found = []
+        while path := self.committed(epoch + 1):
+            epoch += 1
+            found.append((epoch, path))
+        return found
 
 
 def read_changes(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
     """Committed rows with their ``epoch``: the newest snapshot, then every later batch."""
-    snaps = _committed_attempts(spark, snapshot_root(table_path))
-    batches = _committed_attempts(spark, table_path)
-    if not snaps:
-        return _read_attempts(spark, table_path, schema, batches)
-    last = max(e for e, _ in snaps)
-    newest = [(e, a) for e, a in snaps if e == last][:1]
-    later = [(e, a) for e, a in batches if e > last]
-    return (_read_attempts(spark, snapshot_root(table_path), schema, newest)
-            .unionByName(_read_attempts(spark, table_path, schema, later)))
+    last, snapshot = _Folders(spark, snapshot_root(table_path)).newest()
+    paths = [snapshot] if snapshot else []
+    paths += [path for _, path in _Folders(spark, table_path).following(last)]
+    if not paths:
+        return spark.createDataFrame([], schema + ", epoch bigint")
+    df = spark.read.schema(schema).parquet(*paths)
+    return df.withColumn("epoch", F.regexp_extract(F.col("_metadata.file_path"), "/epoch=([0-9]+)/", 1).cast("bigint"))
 
 
 def resolve_latest(changes: DataFrame, keys: list[str], order: Column, values: list[str]) -> DataFrame:
@@ -78,15 +82,17 @@ def compact(spark: SparkSession, table_path: str, schema: str, keys: list[str],
             values: list[str]) -> int | None:
     """Write the resolved table as a snapshot covering every committed batch so far.
 
-    Returns the last batch the snapshot covers, or None when nothing is committed.
+    Returns the last batch the snapshot covers, or None when nothing is committed.  With no
+    batch since the last snapshot, nothing is written.  A compaction that stops midway leaves
+    a folder without a marker, which readers pass over.
     Snapshot rows are read back with the snapshot's batch number as their ``epoch``,
     so a resolution by batch order still lets any later batch override them.
     """
-    covered = [e for e, _ in _committed_attempts(spark, table_path)]
-    covered += [e for e, _ in _committed_attempts(spark, snapshot_root(table_path))]
-    if not covered:
-        return None
-    last = max(covered)
+    last, _ = _Folders(spark, snapshot_root(table_path)).newest()
+    later = _Folders(spark, table_path).following(last)
+    if not later:
+        return last if last >= 0 else None
+    last = later[-1][0]
     changes = read_changes(spark, table_path, schema).where(F.col("epoch") <= last)
     resolved = resolve_latest(changes, keys, order, values)
     path = f"{snapshot_root(table_path)}/epoch={last}/attempt={uuid.uuid4().hex}"

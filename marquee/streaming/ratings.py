@@ -5,20 +5,18 @@ checkpoint their progress, and can be stopped and restarted at any point: a
 restart resumes from the last committed offsets, and a replayed batch changes
 nothing.
 
-* :func:`ingest_ratings_stream` quarantines invalid lines and upserts the current
-  rating per (user, film).  Which line is current depends only on (ts, seq), never
-  on arrival order, so late lines are applied, an older line never replaces a newer
-  one, and no lateness threshold drops anything.  Each batch drops repeated
-  ``seq`` within itself and appends its per-pair best line to a change log;
-  reading resolves the best line per pair.  A line re-delivered in a later batch
-  is absorbed by that resolution (the same line wins again), so the stream keeps
-  no ever-growing de-duplication state.
+* :func:`ingest_ratings_stream` drops re-delivered lines by ``seq``, quarantines invalid
+  ones and upserts the current rating per (user, film).  Which line is current depends
+  only on (ts, seq), never on arrival order, so late lines are applied, an older line
+  never replaces a newer one, and no lateness threshold drops anything.  Each batch
+  appends its per-pair best line to a change log; reading resolves the best line per pair.
 * :func:`film_counts_stream` drops re-delivered lines by ``seq`` with streaming
   de-duplication state, then keeps per (film, user) line counts and rating sums in
   a streaming aggregation whose updates are appended to a change log; reading
-  takes each (film, user) cell's latest update and sums per film.  Both kinds of
-  state grow with the keys seen, so they live in the RocksDB store
-  (:mod:`marquee.streaming.state`).
+  takes each (film, user) cell's latest update and sums per film.
+
+De-duplication and counting state grow with the keys seen, so they live in the RocksDB
+store (:mod:`marquee.streaming.state`).
 """
 
 from __future__ import annotations
@@ -55,7 +53,7 @@ def read_rating_stream(spark: SparkSession, source: str, max_files_per_trigger:
 def ingest_ratings_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                           quarantine_path: str, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream over everything available now, then stop."""
-    lines = read_rating_stream(spark, source, max_files_per_trigger)
+    lines = read_rating_stream(spark, source, max_files_per_trigger).dropDuplicates(["seq"])
 
     def upsert(batch: DataFrame, epoch_id: int) -> None:
         batch = batch.persist()
@@ -64,10 +62,11 @@ def ingest_ratings_stream(spark: SparkSession, source: str, table_path: str, che
         append_batch(R.latest_ratings(batch), epoch_id, table_path)
         batch.unpersist()
 
-    query = (lines.writeStream.foreachBatch(upsert)
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
+    with large_state_store(spark):
+        query = (lines.writeStream.foreachBatch(upsert)
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
 
 
 def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:

@@ -86,3 +86,40 @@ def test_request_scoring_stream_answers_each_request_once(spark, odd_dir):
     n_predict = reqs.where("kind = 'predict'").select("request_id").distinct().count()
     assert answers.count() == n_predict
     assert answers.select("request_id").distinct().count() == n_predict
+
+
+def test_compaction_at_any_point_changes_no_answer(spark, odd_dir, monkeypatch):
+    from marquee.streaming import changes
+
+    log = read_table(spark, odd_dir, "rating_log").limit(20_000).cache()
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    src, table = os.path.join(base, "src"), os.path.join(base, "table")
+    ingest = lambda: RS.ingest_ratings_stream(spark, _flat_source(src), table, os.path.join(base, "checkpoint"),
+                                              os.path.join(base, "quarantine"), max_files_per_trigger=1)
+    current = lambda: canon(RS.read_current_ratings(spark, table).collect())
+    early, late = log.randomSplit([0.5, 0.5], seed=3)
+    assert RS.compact_current_ratings(spark, table) is None
+    _write_chunks(early, src, 3)
+    ingest()
+    before = current()
+    # A compaction that stopped midway leaves rows without a marker.
+    early.select("user_id", "item_id", "rating", "ts", "seq").limit(9).write.parquet(f"{table}_snapshots/epoch=2/attempt=0")
+    os.remove(f"{table}_snapshots/epoch=2/attempt=0/_SUCCESS")
+    assert current() == before
+    assert RS.compact_current_ratings(spark, table) == 2 and current() == before
+    snapshots = os.listdir(f"{table}_snapshots/epoch=2")
+    assert RS.compact_current_ratings(spark, table) == 2 and os.listdir(f"{table}_snapshots/epoch=2") == snapshots
+    # Readers look at no batch that the snapshot covers.
+    asked = []
+    committed = changes._Folders.committed
+    monkeypatch.setattr(changes._Folders, "committed", lambda self, e: asked.append((self._root, e)) or committed(self, e))
+    current()
+    assert {e for root, e in asked if root == table} == {3}
+    # Later arrivals count; lines delivered again are dropped before they are written.
+    _write_chunks(late.unionByName(early.limit(300)), src, 2, 3)
+    ingest()
+    assert current() == canon(R.latest_ratings(log).collect())
+    written = spark.read.parquet(table)
+    assert written.count() == written.select("seq").distinct().count()
+    RS.compact_current_ratings(spark, table)
+    assert current() == canon(R.latest_ratings(log).collect())
