@@ -2,9 +2,9 @@
 
 Statistics are computed by exploding positions and aggregating per position, which
 Spark combines map-side: the shuffle carries one partial row per position and
-partition, whatever the number of examples.  Only model-sized results (one mean
-and deviation per position, one index per category) reach the driver, where they
-become literal arrays in the expressions that apply them.
+partition, whatever the number of examples.  Only one mean and deviation per position
+reach the driver, where they become literal arrays in the expressions that apply them.
+Categories are numbered in parallel and joined to the rows.
 """
 
 from __future__ import annotations
@@ -14,10 +14,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.functions.vectors import clamp_negatives, literal_vector, scale_elements
+from marquee.functions.vectors import clamp_negatives, scale_elements
+from marquee.operators.ordering import value_index
 
-# Categories become one-hot positions; the dictionary is checked before it is collected.
-MAX_CATEGORIES = 10_000
+# Largest category index that is sent to every task; beyond it, rows are shuffled to their category.
+MAX_BROADCAST_CATEGORIES = 100_000
 
 
 def vector_stats(df: DataFrame, col: str = "features", by: list[str] | None = None) -> DataFrame:
@@ -69,49 +70,35 @@ def clamp_negative_features(df: DataFrame, col: str = "features") -> DataFrame:
 
 @dataclass(frozen=True)
 class CategoryIndex:
-    """Distinct categories in code-point order, numbered from 0."""
+    """Distinct categories in code-point order, numbered from 0: a table ``category, category_idx``."""
 
-    categories: tuple[str, ...]
+    table: DataFrame
+    width: int
 
-    @property
-    def width(self) -> int:
-        return len(self.categories)
-
-    def index_column(self, col: str = "category"):
-        if not self.categories:
-            return F.lit(None).cast("int")
-        args = []
-        for i, c in enumerate(self.categories):
-            args += [F.lit(c), F.lit(i)]
-        return F.element_at(F.create_map(*args), F.col(col))
+    def attach(self, df: DataFrame, col: str = "category", out: str = "category_idx") -> DataFrame:
+        """Add the category's number; null where the index does not hold it."""
+        index = self.table.select(F.col("category").alias("_category"), F.col("category_idx").alias(out))
+        if self.width <= MAX_BROADCAST_CATEGORIES:
+            index = F.broadcast(index)
+        return df.join(index, F.col(col) == F.col("_category"), "left").drop("_category")
 
     def one_hot(self, df: DataFrame, category_col: str = "category", features_col: str = "features",
                 out: str = "features") -> DataFrame:
         """Prefix the features with a full one-of-C encoding; no level is dropped."""
-        idx = self.index_column(category_col)
-        if self.width == 0:
-            return df.withColumn(out, F.col(features_col))
+        idx = F.col("_idx")
         zeros = lambda n: F.array_repeat(F.lit(0.0), n)
         onehot = F.when(idx.isNull(), zeros(self.width)).otherwise(
             F.concat(zeros(idx), F.array(F.lit(1.0)), zeros(self.width - 1 - idx)))
-        return df.withColumn(out, F.concat(onehot, F.col(features_col)))
-
-
-def category_counts(df: DataFrame, col: str = "category") -> DataFrame:
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("n_examples"))
+        return self.attach(df, category_col, "_idx").withColumn(out, F.concat(onehot, F.col(features_col))).drop("_idx")
 
 
 def fit_category_index(df: DataFrame, col: str = "category") -> CategoryIndex:
-    """Number the distinct values by code point; '?' is a value like any other."""
-    rows = df.select(col).distinct().limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} categories")
-    values = sorted(r[col] for r in rows if r[col] is not None)
-    return CategoryIndex(tuple(values))
+    """Number the distinct values by code point; '?' is a value like any other, null is none."""
+    table = value_index(df, col, "category_idx").select(F.col(col).alias("category"), F.col("category_idx").cast("int"))
+    return CategoryIndex(table, table.count())
 
 
 def category_index_table(df: DataFrame, index: CategoryIndex, col: str = "category") -> DataFrame:
     """(category, category_idx, n_examples) for every category."""
-    return (category_counts(df, col)
-            .select(col, index.index_column(col).alias("category_idx"), "n_examples"))
-
+    counts = df.groupBy(col).agg(F.count(F.lit(1)).alias("n_examples"))
+    return index.attach(counts, col).select(col, "category_idx", "n_examples")

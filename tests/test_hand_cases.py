@@ -59,11 +59,40 @@ def test_decode_genres_in_flag_order(spark):
 def test_category_index_and_one_hot(spark):
     df = spark.createDataFrame([("news", [7.0]), ("?", [1.0]), ("art", [2.0])], "category string, features array<double>")
     idx = feat.fit_category_index(df)
-    assert idx.categories == ("?", "art", "news")
+    assert sorted(map(tuple, idx.table.collect())) == [("?", 0), ("art", 1), ("news", 2)]
     encoded = {r["category"]: r["features"] for r in idx.one_hot(df).collect()}
     assert encoded["news"] == [0.0, 0.0, 1.0, 7.0]
 
 
+def test_more_categories_and_genres_than_one_batch_of_literals(spark):
+    n = 10_001
+    names = sorted(f"c{i}" for i in range(n))
+    df = spark.createDataFrame([(c, [7.0]) for c in names[::-1]], "category string, features array<double>")
+    idx = feat.fit_category_index(df)
+    assert idx.width == n
+    encoded = idx.one_hot(df).where(F.col("category").isin(names[0], names[5000], names[-1]))
+    places = {r["category"]: (r["at"], r["last"], r["size"]) for r in encoded.select(
+        "category", F.array_position("features", 1.0).alias("at"), F.get("features", F.lit(n)).alias("last"),
+        F.size("features").alias("size")).collect()}
+    assert places == {names[0]: (1, 7.0, n + 1), names[5000]: (5001, 7.0, n + 1), names[-1]: (n, 7.0, n + 1)}
+
+    genres = spark.createDataFrame([(f"g{i}", i) for i in range(n)], "genre string, genre_idx int")
+    films = spark.createDataFrame([(1, "1|" + "0|" * (n - 2) + "1")], "item_id bigint, genre_flags string")
+    assert films.select(C.decode_genres(F.col("genre_flags"), C.genre_map(genres))).first()[0] == ["g0", f"g{n - 1}"]
+
+
+def test_kmeans_does_not_depend_on_partitioning(spark):
+    import numpy as np
+
+    from marquee.operators.kmeans import fit_kmeans
+
+    rng = np.random.default_rng(9)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(900)]
+    df = spark.createDataFrame(rows, "id bigint, features array<double>")
+    one, many = (fit_kmeans(x, k=5, max_iter=15) for x in (df.coalesce(1), df.repartition(50)))
+    assert np.allclose(one.vectors, many.vectors)
+
+
 def test_summary_and_standardize(spark):
     df = spark.createDataFrame([([1.0, 5.0],), ([2.0, 5.0],), ([3.0, 5.0],)], "features array<double>")
     stats = {r["dim"]: r for r in feat.vector_stats(df).collect()}
