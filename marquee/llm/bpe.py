@@ -200,29 +200,39 @@ def shared_encoder(path: str) -> Encoder:
     return Encoder(load_vocabulary(path))
 
 
-def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def text_of(ids: np.ndarray, tokens: dict[int, bytes]) -> str:
+    """What ids stand for; bytes that are no valid UTF-8 become replacement characters."""
+    return b"".join(map(tokens.__getitem__, ids.tolist())).decode("utf-8", "replace")
+
+
+def encode_texts(df: DataFrame, vocabulary_path: str, text_col: str = "text", ids_col: str = "token_ids",
+                 decoded_col: str | None = None) -> DataFrame:
     """Add ``ids_col``, the token ids of each whole text, as the tokenizers library gives them.
 
     A null text counts as empty and has no ids.  Special tokens written in a text become
     their own ids.  Other columns pass through; one already called ``ids_col`` is replaced.
+    With ``decoded_col``, the text that the ids stand for is added in the same step, as by
+    ``decode_ids``.
     """
-    df = df.drop(ids_col)
+    df = df.drop(ids_col, *[decoded_col] if decoded_col else [])
     at = df.columns.index(text_col)
+    added = [T.StructField(ids_col, T.ArrayType(T.IntegerType()))] + ([T.StructField(decoded_col, T.StringType())] if decoded_col else [])
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(vocabulary_path)
         for batch in batches:
             done = 0
-            texts = [t or "" for t in batch.column(at).to_pylist()]
-            for some in grouped(texts):
+            for some in grouped(t.as_py() or "" for t in batch.column(at)):
                 ids = encoder.encode(some)
                 ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+                columns = [pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))]
+                if decoded_col:
+                    columns.append(pa.array([text_of(x, encoder.vocabulary.tokens) for x in ids], pa.string()))
                 part = batch.slice(done, len(some))
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*batch.schema.names, ids_col])
+                yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*batch.schema.names, *[f.name for f in added]])
                 done += len(some)
 
-    return df.mapInArrow(encode, T.StructType([*df.schema.fields, T.StructField(ids_col, T.ArrayType(T.IntegerType()))]))
+    return df.mapInArrow(encode, T.StructType([*df.schema.fields, *added]))
 
 
 def decode_ids(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -237,8 +247,7 @@ def decode_ids(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids",
         tokens = load_vocabulary(vocabulary_path).tokens
         for batch in batches:
             ids = batch.column(at)
-            texts = [b"".join(map(tokens.__getitem__, x.values.to_numpy(zero_copy_only=False).tolist())).decode("utf-8", "replace")
-                     if x.is_valid else "" for x in ids]
+            texts = [text_of(x.values.to_numpy(zero_copy_only=False), tokens) if x.is_valid else "" for x in ids]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], names=[*batch.schema.names, text_col])
 
     return df.mapInArrow(decode, T.StructType([*df.schema.fields, T.StructField(text_col, T.StringType())]))
@@ -247,8 +256,7 @@ def decode_ids(df: DataFrame, vocabulary_path: str, ids_col: str = "token_ids",
 def encoded_documents(spark: SparkSession, data_dir: str, vocabulary_path: str | None = None) -> DataFrame:
     """Encode and decode all documents; digests of the ids and of the decoded text."""
     path = vocabulary_path or tokenizer_file("byte_bpe_50k.json")
-    ids = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), path).select("doc_id", "token_ids")
-    return decode_ids(ids, path).select(
+    return encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), path, decoded_col="decoded").select(
         "doc_id", F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
