@@ -15,9 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm.corpus import keep, read_documents
+from marquee.llm.corpus import keep, read_documents, temporary_tables
 
-LEADING_TOKENS = 3
+LEADING_TOKENS = 2
 #: Different texts that must share a template.
 MIN_TEXTS = 10
 #: Tokens from which an unchanged line is long, and different texts that must share it then.  Two
@@ -27,6 +27,8 @@ MIN_TEXTS_LONG = 3
 #: Share of a template's tokens that must be fixed.
 MIN_FIXED = 0.5
 DIGITS = "0"
+#: Values into which keys are folded before they are sent to every task.
+FOLDED_KEYS = 1 << 20
 
 
 def _digest(text: Column) -> Column:
@@ -37,9 +39,26 @@ def _tokens(line: str) -> Column:
     return F.array_remove(F.split(line, " "), "")
 
 
+def _likely_in(rows: DataFrame, keys: DataFrame, col: str) -> DataFrame:
+    """The rows whose ``col`` is in ``keys``, and some others.
+
+    Folded keys are few enough to send to every task however large the corpus is, which
+    spares a shuffle of most rows; what slips through is left to the exact steps that follow.
+    """
+    fold = F.pmod(F.col(col), F.lit(FOLDED_KEYS))
+    folded = keys.select(fold.alias("folded")).distinct()
+    return rows.join(F.broadcast(folded), fold == F.col("folded"), "left_semi")
+
+
+def _texts_holding(lines: DataFrame, *keys: str) -> DataFrame:
+    """For each combination of ``keys``: how many different texts hold it, and the first, as ``texts, first``."""
+    once = lines.groupBy(*keys, "text_key").agg(F.min("id").alias("id"))
+    return once.groupBy(*keys).agg(F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first"))
+
+
 def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     min_texts: int = MIN_TEXTS) -> DataFrame:
-    """Lines to drop: ``text_key, line`` (counted from 0).
+    """Lines to drop: one row ``text_key, gone`` for each text that loses some, with their numbers from 0.
 
     Equal texts count once, so copies of a document do not make its lines recur.
     """
@@ -50,40 +69,44 @@ def recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id",
     lines = lines.select("id", "text_key", F.posexplode("lines").alias("line", "written"))
     lines = lines.withColumn("content", F.regexp_replace("written", "[0-9]+", DIGITS))  # any number reads the same
     lines = lines.select("*", _tokens("content").alias("tokens"))
-    lines = keep(spark, lines.select(
-        "id", "text_key", "line", "content", F.size("tokens").alias("n_tokens"),
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
-        _digest(F.array_join("tokens", " ")).alias("shape"),
-        F.when(F.col("content").contains(DIGITS), _digest(F.array_join(_tokens("written"), " "))).alias("numbered"))).where("n_tokens > 0")
-
-    # Short lines without numbers are left to the templates, where all their tokens are fixed.
-    unchanged = lines.where((F.col("n_tokens") >= LONG_TOKENS) | F.col("numbered").isNotNull()).select(
-        F.coalesce("numbered", "shape").alias("same"), "id", "text_key", "line", "n_tokens")
-    enough = F.when(F.col("n_tokens") >= LONG_TOKENS, min(min_texts, MIN_TEXTS_LONG)).otherwise(min_texts)
-    again = keep(spark, unchanged.groupBy("same", "n_tokens", "text_key").agg(F.min("id").alias("id")).groupBy("same", "n_tokens").agg(
-        F.count("*").alias("texts"), F.min(F.struct("id", "text_key")).alias("first")).where(F.col("texts") >= enough).select(
-        "same", F.col("first.text_key").alias("first_key")))
-    copies = unchanged.join(again, "same").where("text_key != first_key").select("text_key", "line")
-
-    # Equal lines are one shape from here on; a shape weighs as many texts as hold it.
-    shapes = lines.groupBy("leaf", "shape", "text_key").agg(F.min("id").alias("id")).groupBy("leaf", "shape").agg(
-        F.count("*").alias("n"), F.min(F.struct("id", "text_key")).alias("first"))
-    leaves = shapes.groupBy("leaf").agg(F.sum("n").alias("in_leaf")).where(F.col("in_leaf") >= min_texts).select("leaf")
-    shapes = keep(spark, shapes.join(leaves, "leaf"))
-    worded = lines.join(shapes.select("shape"), "shape", "left_semi").groupBy("shape").agg(F.min("content").alias("content"))
-    placed = shapes.join(worded, "shape").select(
-        "leaf", "shape", "n", F.posexplode(_tokens("content")).alias("at", "token"))
-    fixed = placed.where(~F.col("token").contains(DIGITS)).groupBy("leaf", "at", "token").agg(F.sum("n").alias("texts")).where(
-        F.col("texts") >= min_texts).select("leaf", "at", "token", F.lit(True).alias("fixed"))
-    templates = placed.join(fixed, ["leaf", "at", "token"], "left").groupBy("leaf", "shape").agg(
-        F.count("fixed").alias("n_fixed"), F.count("*").alias("n_tokens"),
-        _digest(F.to_json(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("at", "token")))))).alias("template"))
-    named = keep(spark, templates.where(F.col("n_fixed") >= MIN_FIXED * F.col("n_tokens")).join(shapes, ["leaf", "shape"]))
-    recurring = named.groupBy("leaf", "template").agg(
-        F.sum("n").alias("texts"), F.min("first").alias("first")).where(F.col("texts") >= min_texts)
-    dropped = named.select("leaf", "shape", "template").join(recurring, ["leaf", "template"]).select("shape", "first.text_key").toDF("shape", "first_key")
-    return lines.select("shape", "text_key", "line").join(dropped, "shape").where("text_key != first_key").select(
-        "text_key", "line").union(copies).distinct()
+    n_tokens = F.size("tokens")
+    with temporary_tables(spark) as keep_for_now:
+        written = keep_for_now(lines.where(n_tokens > 0).select(
+            "id", "text_key", "line", "content", n_tokens.alias("n_tokens"),
+            F.xxhash64(n_tokens, F.slice("tokens", 1, LEADING_TOKENS)).alias("leaf"),
+            F.xxhash64(n_tokens, "tokens").alias("shape"),
+            F.when(F.col("content").contains(DIGITS), F.xxhash64(n_tokens, _tokens("written"))).alias("numbered")))
+        # From here on only hashes move.  Nothing recurs in a leaf with fewer lines than the lowest threshold.
+        long_texts = min(min_texts, MIN_TEXTS_LONG)
+        leaves = written.groupBy("leaf").count().where(F.col("count") >= long_texts)
+        hashed = keep_for_now(_likely_in(written.drop("content"), leaves, "leaf"))
+
+        # Short lines without numbers are left to the templates, where all their tokens are fixed.
+        unchanged = hashed.where((F.col("n_tokens") >= LONG_TOKENS) | F.col("numbered").isNotNull()).select(
+            F.coalesce("numbered", "shape").alias("same"), "id", "text_key", "line", "n_tokens")
+        enough = F.when(F.col("n_tokens") >= LONG_TOKENS, long_texts).otherwise(min_texts)
+        again = keep_for_now(_texts_holding(unchanged, "same", "n_tokens").where(F.col("texts") >= enough).select(
+            "same", F.col("first.text_key").alias("first_key")))
+
+        # Equal lines are one shape from here on; a shape weighs as many texts as hold it.
+        shapes = _texts_holding(hashed, "leaf", "shape")
+        crowded = shapes.groupBy("leaf").agg(F.sum("texts").alias("in_leaf")).where(F.col("in_leaf") >= min_texts).select("leaf")
+        shapes = keep_for_now(shapes.join(crowded, "leaf"))
+        worded = _likely_in(written, shapes, "shape").groupBy("shape").agg(F.min("content").alias("content"))
+        placed = keep_for_now(shapes.join(worded, "shape").select("leaf", "shape", "texts", F.posexplode(_tokens("content")).alias("at", "token")))
+        fixed = placed.where(~F.col("token").contains(DIGITS)).groupBy("leaf", "at", "token").agg(F.sum("texts").alias("in_place")).where(
+            F.col("in_place") >= min_texts).select("leaf", "at", "token", F.lit(True).alias("fixed"))
+        templates = placed.join(fixed, ["leaf", "at", "token"], "left").groupBy("leaf", "shape").agg(
+            F.count("fixed").alias("n_fixed"), F.count("*").alias("n_tokens"),
+            _digest(F.to_json(F.array_sort(F.collect_list(F.when(F.col("fixed"), F.struct("at", "token")))))).alias("template"))
+        named = keep_for_now(templates.where(F.col("n_fixed") >= MIN_FIXED * F.col("n_tokens")).join(shapes, ["leaf", "shape"]))
+        recurring = named.groupBy("leaf", "template").agg(F.sum("texts").alias("in_all"), F.min("first").alias("first_of_all")).where(
+            F.col("in_all") >= min_texts)
+        dropped = keep_for_now(named.join(recurring, ["leaf", "template"]).select("shape", F.col("first_of_all.text_key").alias("first_key")))
+
+        gone = hashed.select("shape", "text_key", "line").join(dropped, "shape").union(
+            unchanged.select("same", "text_key", "line").join(again, "same")).where("text_key != first_key")
+        return keep(spark, gone.groupBy("text_key").agg(F.collect_set("line").alias("gone")))
 
 
 def drop_recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -93,7 +116,7 @@ def drop_recurring_lines(spark: SparkSession, df: DataFrame, id_col: str = "doc_
     Null and blank texts stay as they are, and so does everything in an empty table.  Equal
     texts lose the same lines.  Other columns pass through.
     """
-    gone = recurring_lines(spark, df, id_col, text_col, min_texts).groupBy("text_key").agg(F.collect_list("line").alias("gone"))
+    gone = recurring_lines(spark, df, id_col, text_col, min_texts)
     text = F.col(f"row.`{text_col}`")
     rows = df.select(F.struct("*").alias("row"), _digest(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("text_key"))
     joined = rows.join(gone, "text_key", "left")

@@ -232,6 +232,13 @@ def test_recurring_line_templates_go_but_for_their_first_text(spark):
     assert found[200]["text"] is None and found[201]["text"] == ""
 
 
+def test_lines_with_a_name_among_their_first_words_go(spark):
+    names = ["".join(random.Random(i).choices("abcdefghijkl", k=7)) for i in range(25)]  # made up for the test
+    rows = [(i, f"own {n[::-1]} text\nPosted by {n}\nWritten by {n} for the weekly city news letter") for i, n in enumerate(names)]
+    found = lines.drop_recurring_lines(spark, spark.createDataFrame(rows, "doc_id bigint, text string"), count_col="gone").collect()
+    assert {r["doc_id"]: r["gone"] for r in found} == {i: 2 * (i > 0) for i in range(25)}
+
+
 def test_long_lines_go_when_a_few_texts_share_them(spark):
     passage = "a passage of more than ten words that stands in only a few different texts"
     rows = [(i, f"own {'abc'[i]}\n{passage}\nshort one") for i in range(3)]
