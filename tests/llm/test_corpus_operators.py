@@ -3,6 +3,7 @@
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -265,11 +266,58 @@ def test_benchmark_items_are_found_with_edits(spark):
     leaks = decontamination.find_leaks(
         spark, spark.createDataFrame(docs, "doc_id bigint, text string"),
         spark.createDataFrame([*items, (50, None), (51, "short")], "item_id bigint, text string")).collect()
-    assert {(r["id"], r["item_id"]) for r in leaks} == {(1, 0), (3, 3)}
+    assert {(r["id"], r["item_id"]) for r in leaks} == {(1, 0), (3, 3)}  # "short" stands in no text
     whole = next(r for r in leaks if r["id"] == 1)
     assert docs[0][1][whole["start"]: whole["end"]].lower() == items[0][1] and whole["edits"] == 0
 
 
+def fewest_edits(item, text):
+    """Edits that turn the item into the best matching stretch of the text."""
+    row = [0] * (len(text) + 1)
+    for i, c in enumerate(item, 1):
+        before, row = row, [i]
+        for j, t in enumerate(text, 1):
+            row.append(min(before[j - 1] + (c != t), before[j] + 1, row[j - 1] + 1))
+    return min(row)
+
+
+def test_leaks_match_brute_force_edit_distance():
+    rng = random.Random(3)
+    say = lambda n: "".join(rng.choice("abcd ") for _ in range(n)).strip()
+    items = [(i, say(rng.randint(45, 160))) for i in range(25)] + [(25, "-" * 60), (26, "ab" * 30)]
+    index = decontamination.Items(items)
+    n_near = 0
+    for _ in range(60):
+        i, item = rng.choice(items)
+        letters = list(item)
+        for _ in range(rng.randint(0, 9)):
+            at = rng.randrange(len(letters))
+            letters[at: at + rng.randint(0, 1)] = rng.choice(["", "x", "yz"[: rng.randint(0, 1)]])
+        text = say(rng.randint(0, 90)) + "".join(letters) + say(rng.randint(0, 90))
+        found = {r[0] for r in index.leaks(text)}
+        plain = [(k, t.strip()) for k, t in items]
+        expected = {k for (k, t), e in zip(plain, index.edits.tolist()) if fewest_edits(t, text) <= e}
+        assert found == expected
+        n_near += bool(expected)
+    assert 10 < n_near < 60
+
+
+def test_short_items_must_stand_word_for_word():
+    index = decontamination.Items([(1, "What is 2 + 2?"), (2, "Paris"), (3, "is"), (4, "what is 2 + 2?")])
+    leaks = lambda text: sorted((r[0], text[r[1]: r[2]]) for r in index.leaks(text))
+    assert leaks("So:\twhat\nIS 2 + 2?") == [(1, "what\nIS 2 + 2?"), (3, "IS"), (4, "what\nIS 2 + 2?")]
+    assert leaks("In paris, comparison and parish") == [(2, "paris")]
+    assert leaks("") == []
+
+
+def test_a_long_run_of_one_character_is_searched_in_seconds():
+    index = decontamination.Items([(1, "see below " + "-" * 80), (2, "-" * 90), (3, "other words of a benchmark item that is not in the text")])
+    began = time.monotonic()
+    found = index.leaks("text see below " + "-" * 1_000_000)
+    assert time.monotonic() - began < 60
+    assert {r[0] for r in found} == {1, 2} and sum(r[0] == 2 for r in found) > 10_000
+
+
 def test_network_learns_what_follows_what():
     # Made-up words in a ring, so that each one determines the next.
     rng = np.random.default_rng(0)
