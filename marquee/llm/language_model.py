@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from marquee.llm.corpus import grouped, keep, read_documents
 
 SMOOTHING = 0.1
+#: Frequencies told apart when the most frequent words are cut off.
+STEPS_PER_DOUBLING = 64
 END = b"\n"  # no word holds white space
 #: Words the network itself knows, words per output class, and words whose counts every task holds.
 NETWORK_WORDS = 2047
@@ -243,6 +245,24 @@ def train_network(spark: SparkSession, texts: DataFrame, index: dict[bytes, int]
     return model.astype(np.float32)
 
 
+def frequent_words(counts: DataFrame, most: int) -> list[tuple[bytes, int]]:
+    """Up to ``most`` of the most frequent words with their counts, the most frequent first.
+
+    The words are cut off at a frequency, which a small table of how many words there are of
+    each order of magnitude tells, so that no other words reach the driver.
+    """
+    steps = F.floor(F.log2("n") * STEPS_PER_DOUBLING)
+    lowest, total = None, 0
+    for step, n in counts.groupBy(steps.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += n
+        if total > most:
+            break
+        lowest = step
+    if lowest is None:
+        return []
+    return sorted(((bytes(r["word"]), r["n"]) for r in counts.where(steps >= lowest).collect()), key=lambda w: (-w[1], w[0]))
+
+
 def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 likelihood of every whole text under the corpus's unigrams and under the network.
 
@@ -257,7 +277,7 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     counts = keep(spark, count_words(training))
     n_all, n_distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     n_distinct += not n_all
-    head = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).collect()]
+    head = frequent_words(counts, HEAD_WORDS)
     known = dict(head)
     chosen = [END, *[w for w, _ in head[:NETWORK_WORDS] if w != END]][:NETWORK_WORDS]
     index = {w: i for i, w in enumerate(chosen, 1)}
@@ -311,12 +331,15 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     scored = keep(spark, rows.mapInArrow(score, (
         f"id {kind}, held_out boolean, n_tokens bigint, n_known bigint, base double, score double, words array<binary>")))
     # Words outside the head meet their counts in a join.
+    weight = F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)
     outside = scored.select("id", F.explode("words").alias("word")).join(counts, "word", "left").groupBy("id").agg(
-        F.count("n").alias("more_known"), F.sum(F.log10(F.coalesce("n", F.lit(0)) + SMOOTHING)).alias("more"))
-    more = F.coalesce("more", F.size("words") * float(np.log10(SMOOTHING)))
+        F.count("n").alias("more_known"), F.sum(weight).alias("more"),
+        # The network itself scores the end of a text, however rare it is.
+        F.sum(F.when(F.col("word") != F.lit(END), weight)).alias("more_scored"))
     return scored.join(outside, "id", "left").select(
         "id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        F.lit(n_all).cast("bigint").alias("train_tokens"), (F.col("base") + more).alias("base_score"), (F.col("score") + more).alias("score"))
+        F.lit(n_all).cast("bigint").alias("train_tokens"), (F.col("base") + F.coalesce("more", F.lit(0.0))).alias("base_score"),
+        (F.col("score") + F.coalesce("more_scored", F.lit(0.0))).alias("score"))
 
 
 def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -373,6 +373,28 @@ def test_unigram_scores_match_plain_python(spark, docs, rows, monkeypatch):
         assert math.isclose(r["base_score"], base, rel_tol=1e-9) and math.isfinite(r["score"]) and r["score"] < 0
 
 
+@pytest.mark.parametrize("head_words", [0, 5])
+def test_scores_are_log_probabilities_when_the_end_is_a_rare_token(spark, monkeypatch, head_words):
+    monkeypatch.setattr(language_model, "HEAD_WORDS", head_words)
+    rows = [(i, "a b c d e " * 9 if i % 3 else "") for i in range(40)]  # each word occurs more often than texts end
+    found = {r["id"]: r for r in language_model.score_texts(spark, spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all(r["score"] < 0 for r in found.values())
+    assert all(found[i]["score"] < found[0]["score"] for i, text in rows if text)
+
+
+def test_held_out_texts_are_likelier_than_by_word_counts(spark):
+    rng = random.Random(7)  # made-up texts in which each word depends on the one before
+    rows = []
+    for i in range(600):
+        at, words = rng.randrange(40), []
+        for _ in range(80):
+            words.append(f"w{at}")
+            at = (at * 3 + rng.choice([1, 1, 1, 2])) % 40
+        rows.append((i, " ".join(words)))
+    found = language_model.score_texts(spark, spark.createDataFrame(rows, "doc_id bigint, text string").coalesce(2)).where("held_out").collect()
+    assert len(found) > 30 and sum(r["score"] for r in found) > sum(r["base_score"] for r in found)
+
+
 def test_empty_tables_give_empty_results(spark, none):
     assert simhash.near_duplicates(spark, none).count() == 0
     assert sharding.assign_shards(spark, none, 4).count() == 0
