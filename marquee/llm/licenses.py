@@ -5,6 +5,9 @@ It meets a template when it contains at least a given share of the template's wo
 rarest first; two sets that share enough words must share one near the front of both, so
 only blocks with a rare template word are compared at all.  Length and position bounds
 remove most of those before the exact count.
+
+The few words of a short notice also turn up by chance in ordinary sentences, so a short
+template counts only where its words stand one after the other.
 """
 
 from __future__ import annotations
@@ -36,6 +39,8 @@ TEMPLATES: tuple[tuple[str, str], ...] = (
     ("rights-reserved", "All rights reserved"),
 )
 CONTAINED = 0.8
+#: Templates with fewer words must stand word for word.
+SHORT_WORDS = 10
 
 
 def _words(text: str) -> list[str]:
@@ -62,11 +67,13 @@ def scan_licenses(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", te
 
     ``n_base`` counts the places of the plain phrases, ``first_word`` and ``last_word`` their
     outermost word positions.  ``labels`` adds those of all templates that a line, or a wrapped
-    notice's run of words, contains to at least ``contained``; ``score`` is the largest share contained, 1 where a phrase stands,
-    0 for none.  A null or empty text has no words and no label.  Ids should be distinct;
+    notice's run of words, contains to at least ``contained``, and of short ones that stand word
+    for word; ``score`` is the largest share contained, 1 where a phrase stands, 0 for none.  A null or empty text has no words and no label.  Ids should be distinct;
     rows that share one also share their labels, and a null id gets phrase labels only.
     """
-    sets = [(label, words) for label, text in templates if (words := sorted(set(_words(text))))]
+    worded = [(label, words) for label, text in templates if (words := _words(text))]
+    sets = [(label, sorted(set(words))) for label, words in worded]
+    phrases = [f" {' '.join(words)} " if len(words) < SHORT_WORDS else None for _, words in worded]
     need = {i: math.ceil(contained * len(words) - 1e-9) for i, (_, words) in enumerate(sets)}
     least = min(need.values())
     longest = max(len(_words(text)) for _, text in templates)
@@ -82,9 +89,12 @@ def scan_licenses(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", te
     blocks = F.filter(F.array_union(lines, runs), lambda block: F.size(block) >= least)
     # Only texts with this word can hold a phrase; the exact words are taken from those alone.
     exact = F.when(F.lower(text).contains("license"), F.array_remove(F.split(lower_ascii(text), NO_WORD), ""))
+    spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(text), NO_WORD, " "), F.lit(" "))
+    short = F.lit([p for p in phrases if p]) if any(phrases) else F.array().cast("array<string>")
+    said = F.flatten(F.transform(F.array(spaced), lambda t: F.filter(short, lambda p: F.contains(t, p))))
     rows = df.select(F.col(f"`{id_col}`").alias("id"), F.array_remove(F.split(text, NO_WORD), "").alias("words"),
-                     blocks.alias("blocks"), exact.alias("exact"))
-    rows = rows.select("id", F.size("words").cast("bigint").alias("n_words"), "blocks",
+                     blocks.alias("blocks"), exact.alias("exact"), said.alias("said"))
+    rows = rows.select("id", F.size("words").cast("bigint").alias("n_words"), "blocks", "said",
                        *[F.coalesce(_places(F.col("exact"), phrase), F.array().cast("array<bigint>")).alias(label) for phrase, label in PHRASES])
     rows = keep(spark, rows)
 
@@ -95,14 +105,14 @@ def scan_licenses(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", te
     prefixes = []
     for i, (label, words) in enumerate(sets):
         ordered = sorted(words, key=place.__getitem__)
-        prefixes += [(w, label, ordered, at, need[i]) for at, w in enumerate(ordered[: len(ordered) - need[i] + 1])]
-    index = spark.createDataFrame(prefixes, "word string, label string, template array<string>, at int, need int")
+        prefixes += [(w, label, ordered, at, need[i], phrases[i]) for at, w in enumerate(ordered[: len(ordered) - need[i] + 1])]
+    index = spark.createDataFrame(prefixes, "word string, label string, template array<string>, at int, need int, phrase string")
 
-    sets_of_words = rows.select("id", F.explode("blocks").alias("block")).select(
-        "id", F.array_intersect(F.lit(order), F.col("block")).alias("block"))
-    probes = sets_of_words.select("id", "block", F.posexplode(F.slice("block", F.lit(1), F.size("block") - least + 1)).alias("seat", "word"))
+    sets_of_words = rows.select("id", "said", F.explode("blocks").alias("block")).select(
+        "id", "said", F.array_intersect(F.lit(order), F.col("block")).alias("block"))
+    probes = sets_of_words.select("id", "said", "block", F.posexplode(F.slice("block", F.lit(1), F.size("block") - least + 1)).alias("seat", "word"))
     near = probes.join(F.broadcast(index), "word").where(  # the templates' own words
-        (F.size("block") >= F.col("need"))
+        (F.col("phrase").isNull() | F.array_contains("said", F.col("phrase"))) & (F.size("block") >= F.col("need"))
         & (1 + F.least(F.size("template") - F.col("at"), F.size("block") - F.col("seat")) - 1 >= F.col("need")))
     shares = near.select("id", "label", "need", F.size("template").alias("n"), F.size(F.array_intersect("template", "block")).alias("common"))
     found = shares.where("common >= need").groupBy("id").agg(

@@ -207,13 +207,43 @@ def test_license_phrases_and_templates(spark):
         (1, "Some words.\nReleased under the MIT License."), (2, "The Apache-License, MIT license"), (3, None), (4, "plain text of the day"),
         (5, "you can redistribute it and or modify it under the terms of the gnu general license")], "doc_id bigint, text string")
     found = {r["id"]: r for r in licenses.scan_licenses(spark, df).collect()}
-    assert found[1][1:] == (7, 1, 5, 6, "mit", "mit", 1.0) or found[1]["first_word"] == found[1]["last_word"] == 5
+    assert found[1][1:] == (7, 1, 5, 5, "mit", "mit", 1.0)
     assert (found[2]["n_base"], found[2]["first_word"], found[2]["last_word"], found[2]["base_labels"]) == (2, 1, 3, "apache,mit")
     assert (found[3]["n_words"], found[3]["labels"], found[3]["score"], found[3]["first_word"]) == (0, "", 0.0, None)
     assert found[4]["labels"] == ""
     assert found[5]["base_labels"] == "" and found[5]["labels"] == "gpl" and 0.8 <= found[5]["score"] < 1
 
 
+def test_license_labels_match_brute_force(spark):
+    rng = random.Random(4)
+    words_of = licenses._words
+    notices = [text for _, text in licenses.TEMPLATES]
+    texts = ["All guests have the same rights and some tables are reserved for them.", "ALL RIGHTS\nRESERVED", None]
+    for _ in range(60):  # notices with words lost or moved, among others
+        words = words_of(rng.choice(notices))
+        for _ in range(rng.randint(0, 4)):
+            words.pop(rng.randrange(len(words))) if len(words) > 2 else None
+        if rng.random() < 0.3:
+            rng.shuffle(words)
+        texts.append(" ".join(rng.choices(["of", "day", "tree", "under"], k=rng.randint(0, 6)) + words))
+    expected = []
+    for text in texts:
+        words, labels = words_of(text or ""), set()
+        for label, notice in licenses.TEMPLATES:
+            wanted = words_of(notice)
+            if len(wanted) < licenses.SHORT_WORDS:
+                found = f" {' '.join(wanted)} " in f" {' '.join(words)} "
+            else:
+                found = len(set(wanted) & set(words)) >= 0.8 * len(set(wanted))
+            labels |= {label} if found else set()
+        labels |= {label for phrase, label in licenses.PHRASES if f" {phrase} " in f" {' '.join(words)} "}
+        expected.append(",".join(sorted(labels)))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["id"]: r["labels"] for r in licenses.scan_licenses(spark, df).collect()}
+    assert [found[i] for i in range(len(texts))] == expected
+    assert expected[:3] == ["", "rights-reserved", ""] and len(set(expected)) > 5
+
+
 def test_wrapped_license_notices_are_found(spark):
     bsd = "Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that"
     narrow = "\n".join("some words before it Permission is hereby granted, free of charge, to any person obtaining a copy of this software".split())
