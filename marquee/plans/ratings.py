@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marquee.operators.effects import film_effects
+from marquee.operators.ordering import global_position
 from marquee.operators.relational import attach_titles, busiest_key, top_n_per_group
 from marquee.session import new_run_path
 from marquee.sources import ratings as R
@@ -44,6 +46,15 @@ def rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.rating_counts(R.read_rating_log(spark, data_dir))
 
 
+def film_quality_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All films by quality: their ratings corrected for how generous the raters are, few ratings trusted less."""
+    mean, films = film_effects(current_ratings(spark, data_dir))
+    films = films.withColumn("quality", F.col("effect") + F.lit(mean)).withColumn("order", -F.col("quality"))
+    ranked = global_position(films, "order", ["item_id"])
+    return attach_titles(ranked, titles(read_catalog(spark, data_dir))).select(
+        (F.col("position") + 1).cast("int").alias("rank"), "item_id", "title", "n_ratings", "mean_rating", "quality")
+
+
 def ratings_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows counted by validation outcome."""
     return R.quality_report(R.read_rating_log(spark, data_dir))

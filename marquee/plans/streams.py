@@ -9,9 +9,12 @@ folders for a long-lived deployment that is stopped and resumed.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from marquee.operators.relational import attach_titles
 from marquee.plans.factors import PREDICT_PAIRS_SQL
 from marquee.plans.ratings import LATEST_RATINGS_SQL, VALID_LINE_PREDICATE
+from marquee.sources.catalog import read_catalog, titles
 from marquee.sources.factors import item_vectors, user_vectors
 from marquee.streaming import ratings as RS
 from marquee.streaming import requests as QS
@@ -49,6 +52,15 @@ def rating_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return RS.read_film_counts(spark, loc["table"])
 
 
+def weekly_film_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the rating lines and keep every week's ten most-rated films, with titles and last week's rank."""
+    loc = RS.stream_locations(spark, "weekly_charts")
+    RS.weekly_raters_stream(spark, table_glob(data_dir, "rating_log"), loc["table"], loc["checkpoint"])
+    charts = RS.read_weekly_charts(spark, loc["table"])
+    return attach_titles(charts, titles(read_catalog(spark, data_dir))).select(
+        "week", F.col("rank").cast("int"), "item_id", "title", "n_users", F.col("previous_rank").cast("int"))
+
+
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the request log and answer each 'predict' request once against fixed vectors."""
     loc = RS.stream_locations(spark, "score_requests")
@@ -66,3 +78,17 @@ FROM valid GROUP BY item_id
 """
 
 STREAM_PREDICT_SQL = PREDICT_PAIRS_SQL
+
+WEEKLY_CHARTS_SQL = f"""
+WITH raters AS (
+  SELECT DISTINCT CAST(date_trunc('week', make_timestamp(ts * 1000000)) AS DATE) AS week, item_id, user_id
+  FROM rating_log WHERE {VALID_LINE_PREDICATE} AND ts IS NOT NULL),
+counts AS (SELECT week, item_id, COUNT(*) AS n_users FROM raters GROUP BY week, item_id),
+charts AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY week ORDER BY n_users DESC, item_id) AS rank FROM counts
+  QUALIFY rank <= 10)
+SELECT c.week, CAST(c.rank AS INTEGER) AS rank, c.item_id,
+       (SELECT MIN(title) FROM catalog t WHERE t.item_id = c.item_id) AS title,
+       c.n_users, CAST(p.rank AS INTEGER) AS previous_rank
+FROM charts c LEFT JOIN charts p ON p.item_id = c.item_id AND p.week = c.week - 7
+"""

@@ -1,6 +1,6 @@
 """Restartable streaming jobs over rating lines.
 
-Both jobs read rating lines with the declared schema from a folder (or a glob),
+All jobs read rating lines with the declared schema from a folder (or a glob),
 checkpoint their progress, and can be stopped and restarted at any point: a
 restart resumes from the last committed offsets, and a replayed batch changes
 nothing.
@@ -15,6 +15,9 @@ nothing.
   a streaming aggregation whose updates are appended to a change log; reading
   takes each (film, user) cell's latest update and sums per film.
 
+* :func:`weekly_raters_stream` keeps the distinct raters of each film and week, from which
+  :func:`read_weekly_charts` ranks every week's films; late lines correct past charts.
+
 De-duplication and counting state grow with the keys seen, so they live in the RocksDB
 store (:mod:`marquee.streaming.state`).
 """
@@ -24,9 +27,10 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.relational import top_n_per_group
 from marquee.session import checkpoint_dir
 from marquee.sources import ratings as R
 from marquee.sources.tables import SCHEMAS
@@ -106,6 +110,39 @@ def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkp
         query.awaitTermination()
 
 
+def week_of(ts: Column) -> Column:
+    """The Monday, in UTC, of the week that holds a Unix time."""
+    monday = 4 * 86_400  # 5 January 1970
+    return F.date_add(F.lit("1970-01-05").cast("date"), (F.floor((ts - monday) / (7 * 86_400)) * 7).cast("int"))
+
+
+def weekly_raters_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Append each (week, film, rater) once, as its first line arrives, over everything available now.
+
+    A late line joins the week of its own time.  A line delivered again, like any other rating
+    of the film by that user in that week, names a rater who is already there and is dropped.
+    """
+    lines = read_rating_stream(spark, source, max_files_per_trigger)
+    raters = (lines.where(R.is_valid_line() & F.col("ts").isNotNull())
+              .select(week_of(F.col("ts")).alias("week"), "item_id", "user_id")
+              .dropDuplicates(["week", "item_id", "user_id"]))
+    with large_state_store(spark):
+        query = (raters.writeStream.foreachBatch(lambda batch, epoch_id: append_batch(batch, epoch_id, table_path))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+
+
+def read_weekly_charts(spark: SparkSession, table_path: str, n: int = 10) -> DataFrame:
+    """``week, rank, item_id, n_users, previous_rank``: the ``n`` films with the most raters of every week."""
+    raters = read_changes(spark, table_path, "week date, item_id bigint, user_id bigint")
+    counts = raters.groupBy("week", "item_id").agg(F.count(F.lit(1)).alias("n_users"))
+    charts = top_n_per_group(counts, ["week"], [F.col("n_users").desc(), F.col("item_id").asc()], n)
+    before = charts.select(F.date_add("week", 7).alias("week"), "item_id", F.col("rank").alias("previous_rank"))
+    return charts.join(before, ["week", "item_id"], "left").select("week", "rank", "item_id", "n_users", "previous_rank")
+
+
 def compact_film_counts(spark: SparkSession, table_path: str) -> int | None:
     """Snapshot the per-(film, user) cells so readers skip the batches it covers."""
     return compact(spark, table_path, CELL_SCHEMA, ["item_id", "user_id"], F.col("epoch"),

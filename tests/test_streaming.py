@@ -123,3 +123,23 @@ def test_compaction_at_any_point_changes_no_answer(spark, odd_dir, monkeypatch):
     assert written.count() == written.select("seq").distinct().count()
     RS.compact_current_ratings(spark, table)
     assert current() == canon(R.latest_ratings(log).collect())
+
+
+def test_late_lines_correct_past_charts(spark):
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    src, table = os.path.join(base, "src"), os.path.join(base, "table")
+    monday = 1_704_067_200  # 1 January 2024
+    schema = "seq bigint, user_id bigint, item_id bigint, rating double, ts bigint"
+
+    def arrive(i, rows):
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(f"{src}/chunk_{i}")
+        RS.weekly_raters_stream(spark, _flat_source(src), table, os.path.join(base, "checkpoint"))
+        return {(str(r["week"]), r["rank"]): (r["item_id"], r["n_users"], r["previous_rank"]) for r in RS.read_weekly_charts(spark, table).collect()}
+
+    week = 7 * 86_400
+    lines = [(1, 1, 10, 4.0, monday), (2, 1, 11, 4.0, monday + week - 1), (3, 2, 11, 5.0, monday), (4, 1, 10, 4.0, monday + week),
+             (5, 3, 10, 0.0, monday), (6, 3, 10, 4.0, None), (7, 1, 10, 3.0, monday + 5)]
+    assert arrive(0, lines) == {("2024-01-01", 1): (11, 2, None), ("2024-01-01", 2): (10, 1, None), ("2024-01-08", 1): (10, 1, 2)}
+    late = [(8, 4, 10, 5.0, monday), (9, 5, 10, 5.0, monday + 9), lines[0], (10, 9, 12, 1.0, monday - 1)]
+    assert arrive(1, late) == {("2023-12-25", 1): (12, 1, None), ("2024-01-01", 1): (10, 3, None), ("2024-01-01", 2): (11, 2, None),
+                               ("2024-01-08", 1): (10, 1, 1)}
