@@ -11,13 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.operators.ordering import global_position
 from marquee.operators.relational import attach_titles
 from marquee.plans.factors import PREDICT_PAIRS_SQL
 from marquee.plans.ratings import LATEST_RATINGS_SQL, VALID_LINE_PREDICATE
 from marquee.sources.catalog import read_catalog, titles
 from marquee.sources.factors import item_vectors, user_vectors
+from marquee.sources.pages import parse_examples, read_page_lines
+from marquee.streaming import pages as PS
 from marquee.streaming import ratings as RS
 from marquee.streaming import requests as QS
+from marquee.streaming.pages import train_page_classifier
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -69,6 +73,19 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return QS.read_answers(spark, loc["table"])
 
 
+def classify_arriving_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the page classifier on the first four fifths of the lines, save it, and classify the rest as a stream."""
+    lines = read_page_lines(spark, data_dir)
+    n_archive = 4 * lines.count() // 5
+    last = global_position(lines.select("line_id"), "line_id").where(F.col("position") == n_archive - 1).first()
+    after_line = last["line_id"] if last else -2**63
+    loc = RS.stream_locations(spark, "page_classes")
+    model = f"{loc['table']}_model"
+    train_page_classifier(parse_examples(lines.where(F.col("line_id") <= after_line))).save(model)
+    PS.classify_pages_stream(spark, table_glob(data_dir, "page_lines"), after_line, model, loc["table"], loc["quarantine"], loc["checkpoint"])
+    return PS.read_classified_pages(spark, loc["table"])
+
+
 STREAM_LATEST_SQL = LATEST_RATINGS_SQL
 
 STREAM_FILM_COUNTS_SQL = f"""

@@ -53,15 +53,20 @@ def _feature_fields(fields: Column) -> Column:
     return F.slice(fields, FIRST_FEATURE + 1, N_FEATURES)
 
 
-def parse_problem(fields: Column) -> Column:
-    """Why a split line cannot be parsed, or NULL when it parses."""
+def parse_problem(fields: Column, labelled: bool = True) -> Column:
+    """Why a split line cannot be parsed, or NULL when it parses.
+
+    Without ``labelled`` the label may hold anything or be absent.
+    """
     page_id = F.try_element_at(fields, F.lit(PAGE_ID_FIELD + 1))
     label = F.try_element_at(fields, F.lit(N_FIELDS))
+    whole = F.size(fields) == N_FIELDS if labelled else F.size(fields).isin(N_FIELDS - 1, N_FIELDS)
+    bad_label = ~F.coalesce(label.isin("0", "1"), F.lit(False)) if labelled else F.lit(False)
     return (
-        F.when(F.size(fields) != N_FIELDS, F.lit("field_count"))
+        F.when(~whole, F.lit("field_count"))
         .when(~F.coalesce(page_id.rlike(INTEGER_PATTERN), F.lit(False))
               | page_id.try_cast("bigint").isNull(), F.lit("bad_page_id"))
-        .when(~F.coalesce(label.isin("0", "1"), F.lit(False)), F.lit("bad_label"))
+        .when(bad_label, F.lit("bad_label"))
         .when(~F.forall(_feature_fields(fields),
                         lambda x: (x == MISSING) | x.rlike(NUMBER_PATTERN)), F.lit("bad_feature"))
     )
@@ -85,7 +90,7 @@ def _ensure_split(lines: DataFrame) -> DataFrame:
     return lines if "fields" in lines.columns else split_lines(lines)
 
 
-def parse_examples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def parse_examples(lines: DataFrame, keep: tuple[str, ...] = (), labelled: bool = True) -> DataFrame:
     """(line_id, page_id, category, label, features) for every line that parses, with the columns ``keep``.
 
     Accepts raw lines or the output of :func:`split_lines`.  The parsed values and
@@ -96,7 +101,7 @@ def parse_examples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     split = _ensure_split(lines)
     fields = F.col("fields")
     parsed = F.struct(
-        parse_problem(fields).alias("problem"),
+        parse_problem(fields, labelled).alias("problem"),
         F.try_element_at(fields, F.lit(PAGE_ID_FIELD + 1)).try_cast("bigint").alias("page_id"),
         F.try_element_at(fields, F.lit(CATEGORY_FIELD + 1)).alias("category"),
         F.try_element_at(fields, F.lit(N_FIELDS)).try_cast("double").alias("label"),
@@ -107,10 +112,10 @@ def parse_examples(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select("line_id", "page_id", "category", "label", "features", *keep))
 
 
-def quarantined_lines(lines: DataFrame) -> DataFrame:
+def quarantined_lines(lines: DataFrame, labelled: bool = True) -> DataFrame:
     """(line_id, reason, line) for every line that does not parse."""
     split = _ensure_split(lines)
-    return (split.select("line_id", "line", F.inline(F.array(F.struct(parse_problem(F.col("fields")).alias("reason")))))
+    return (split.select("line_id", "line", F.inline(F.array(F.struct(parse_problem(F.col("fields"), labelled).alias("reason")))))
             .where(F.col("reason").isNotNull())
             .select("line_id", "reason", "line"))
 
