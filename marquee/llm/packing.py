@@ -121,12 +121,13 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.seen) > self.CACHED:
             self.seen.clear()
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         new: set[str] = set()
-        for text in texts:
-            new.update(w for w in set(text.replace("\n", " ").split(" ")) - new if w not in self.seen)
+        for words in split:
+            new |= set(words).difference(self.seen)
         if new:
             self._learn(list(new))
-        return [np.frombuffer(b"".join(map(self.seen.__getitem__, text.replace("\n", " ").split(" "))), "<u4") for text in texts]
+        return [np.frombuffer(b"".join(map(self.seen.__getitem__, words)), "<u4") for words in split]
 
 
 @lru_cache(maxsize=1)
@@ -151,7 +152,7 @@ def _segments(batches: Iterable[pa.RecordBatch], tokenizer: str, end_id: int, bi
         ids = batch.column(0).to_pylist()
         done = 0
         texts = (t.as_py() or "" for t in batch.column(1))
-        for some in grouped(texts):
+        for some in grouped(texts, 4_000_000):
             for tokens in encoder.encode(some):
                 docs.append(ids[done])
                 done += 1
