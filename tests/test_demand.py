@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from marquee.operators.demand import REG, fit_demand
 from marquee.plans.hourly import rental_demand_forecast
 from marquee.sources.hourly import read_hourly
-from tests.helpers import duck
+from helpers import duck
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])

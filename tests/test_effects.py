@@ -6,7 +6,7 @@ import numpy as np
 
 from marquee.operators.effects import REG, film_effects
 from marquee.plans.ratings import LATEST_RATINGS_SQL, film_quality_ranking
-from tests.helpers import duck
+from helpers import duck
 
 
 def test_ranking_solves_the_joint_problem(spark, odd_dir):

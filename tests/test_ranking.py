@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marquee.operators.ordering import value_index
 from marquee.plans.recommend import recommendation_ranking_evaluation
-from tests.helpers import duck
+from helpers import duck
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.001"])

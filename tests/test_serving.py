@@ -45,7 +45,7 @@ def test_one_users_change_moves_no_other_vector(made_up):
 
 
 def test_refreshed_lists_match_brute_force(spark, odd_dir):
-    from tests.helpers import duck
+    from helpers import duck
     from marquee.plans.ratings import LATEST_RATINGS_SQL
 
     con = duck(odd_dir)
