@@ -79,13 +79,9 @@ def _sum_solver(reg: float):
     return solve
 
 
-def fit_user_vectors(ratings: DataFrame, item_factors: DataFrame, reg: float, ratings_per_part: int = RATINGS_PER_PART,
-                     ratings_per_block: int = RATINGS_PER_BLOCK) -> DataFrame:
-    """``id, n, features`` of every user with a rating of a film that has a vector.
-
-    ``ratings`` holds one row ``user_id, item_id, rating`` for each pair, ``item_factors``
-    rows ``id, features`` of one length.  ``n`` counts the ratings used.
-    """
+def rating_blocks(ratings: DataFrame, ratings_per_part: int = RATINGS_PER_PART,
+                  ratings_per_block: int = RATINGS_PER_BLOCK) -> tuple[DataFrame, bool]:
+    """Ratings with the ``block`` that works on them, and whether any user is ``divided`` over several blocks."""
     counts = ratings.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     busy = (counts.where(F.col("n") > ratings_per_part)
             .select("user_id", F.ceil(F.col("n") / ratings_per_part).alias("n_parts")).persist(StorageLevel.MEMORY_AND_DISK))
@@ -99,8 +95,24 @@ def fit_user_vectors(ratings: DataFrame, item_factors: DataFrame, reg: float, ra
     part = F.coalesce(F.pmod(F.xxhash64("item_id"), F.col("n_parts")), F.lit(0))
     rated = rated.select(F.pmod(F.xxhash64("user_id", part), F.lit(n_blocks)).cast("int").alias("block"), "user_id", "item_id",
                          "rating", F.col("n_parts").isNotNull().alias("divided"))
-    wanted = rated.select(F.col("block").alias("in_block"), F.col("item_id").alias("wanted_id")).distinct()
-    needed = wanted.join(item_factors, F.col("wanted_id") == F.col("id")).select("in_block", "wanted_id", "features")
+    return rated, any_busy
+
+
+def vectors_for_blocks(rows: DataFrame, item_factors: DataFrame) -> DataFrame:
+    """``in_block, wanted_id, features``: the vector of every film in a block's rows, once for each block."""
+    wanted = rows.select(F.col("block").alias("in_block"), F.col("item_id").alias("wanted_id")).distinct()
+    return wanted.join(item_factors, F.col("wanted_id") == F.col("id")).select("in_block", "wanted_id", "features")
+
+
+def fit_user_vectors(ratings: DataFrame, item_factors: DataFrame, reg: float, ratings_per_part: int = RATINGS_PER_PART,
+                     ratings_per_block: int = RATINGS_PER_BLOCK) -> DataFrame:
+    """``id, n, features`` of every user with a rating of a film that has a vector.
+
+    ``ratings`` holds one row ``user_id, item_id, rating`` for each pair, ``item_factors``
+    rows ``id, features`` of one length.  ``n`` counts the ratings used.
+    """
+    rated, any_busy = rating_blocks(ratings, ratings_per_part, ratings_per_block)
+    needed = vectors_for_blocks(rated, item_factors)
     solved = rated.groupBy("block").cogroup(needed.groupBy("in_block")).applyInPandas(
         _block_solver(reg), "user_id bigint, n bigint, features array<double>, sums array<double>")
     if not any_busy:

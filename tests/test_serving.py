@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.foldin import fit_user_vectors
+from marquee.operators.reasons import top_reasons
 from marquee.plans import serving
 
 REG = 0.01
@@ -65,6 +66,39 @@ def test_refreshed_lists_match_brute_force(spark, odd_dir):
         assert np.allclose([r[2] for r in mine], [-s for s, _ in best])
 
 
+@pytest.mark.parametrize("per_part", [1000, 7])
+def test_reasons_are_what_a_score_loses_without_the_rating(spark, made_up, per_part):
+    rows, films, ratings, factors = made_up
+    lists = [(u, rank, i) for u in range(30) for rank, i in enumerate([2 * 10**10, 7, 39 * 10**10], 1)]
+    found = top_reasons(ratings, factors, spark.createDataFrame(lists, "user_id bigint, rank int, item_id bigint"), REG, 3,
+                        ratings_per_part=per_part).collect()
+    mine = {}
+    for r in sorted(found, key=lambda r: r["reason_rank"]):
+        mine.setdefault((r["user_id"], r["rank"], r["item_id"]), []).append((r["reason_id"], r["rating"], r["contribution"]))
+    for user, rank, item in lists:
+        rated = [(i, r) for u, i, r in rows if u == user and i in films]
+        if not rated:
+            assert (user, rank, item) not in mine
+            continue
+        score = solved(rows, films, user) @ films[item]
+        lost = []
+        for i, r in rated:
+            without = [(u, j, 0.0 if (u, j) == (user, i) else s) for u, j, s in rows]
+            lost.append((round(score - solved(without, films, user) @ films[item], 9), i, r))
+        assert np.isclose(sum(x for x, _, _ in lost), score)
+        best = [(i, r, x) for x, i, r in sorted(lost, key=lambda t: (-t[0], t[1]))[:3] if x > 1e-9]
+        reasons = mine.get((user, rank, item), [])
+        assert [x[:2] for x in reasons] == [x[:2] for x in best]
+        assert np.allclose([x[2] for x in reasons], [x[2] for x in best], atol=1e-8)
+
+
+def test_explained_films_are_the_refreshed_ones(spark, odd_dir):
+    lists = {(r["user_id"], r["rank"], r["item_id"]) for r in serving.refresh_recommendations(spark, odd_dir).collect()}
+    rows = serving.explain_recommendations(spark, odd_dir).collect()
+    assert rows and {(r["user_id"], r["rank"], r["item_id"]) for r in rows} <= lists
+    assert len({(r["user_id"], r["rank"], r["reason_rank"]) for r in rows}) == len(rows)
+
+
 def test_serving_reads_the_published_model(spark, sf001, tmp_path, monkeypatch):
     from marquee.operators import als
     from marquee.operators.model_store import load_model
