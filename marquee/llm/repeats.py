@@ -2,10 +2,9 @@
 
 Every string of ``length`` bytes is assigned to an anchor, the smallest hash among the
 short grams inside it.  Equal strings have equal anchors, so strings whose anchor occurs
-once in the corpus cannot repeat.  The stretches around an anchor that occurs again are
-compared by digest first; only anchors with several different stretches send those to one
-task.  There, stretches that agree on enough bytes beside the anchor are dealt into shards,
-each with its own suffix order and transform.  The transforms are merged by refining how their rows interleave, one symbol a
+once in the corpus cannot repeat.  Anchors travel packed, with digests of the stretch around
+them; only stretches that agree with a different one on enough bytes beside the anchor
+have their text sent to one task.  There they are dealt into shards, each with its own suffix order and transform.  The transforms are merged by refining how their rows interleave, one symbol a
 round; after ``length`` rounds the rows that still stand together are the repeated strings.
 An anchor with more different stretches than a task should hold has each of their strings
 compared by digest instead, spread over all tasks.
@@ -15,6 +14,8 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from hashlib import md5
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ LENGTH = 100
 GRAM = 24
 PIECE = 1 << 20  # bytes of a text whose anchors are found together
 PLACE_BITS = 20
+#: Bytes of texts whose stretches are packed together.
+DEALT_BYTES = 1 << 25
 #: Bytes of stretches that a task holds in suffix order at once.
 BATCH_BYTES = 400_000
 #: Bytes of different stretches of one anchor that may go to one task.
@@ -155,20 +158,141 @@ def _removals(rows: list[tuple[int, int, int, bytes]], length: int) -> Iterator[
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*out, strict=True)], names=["id", "start", "stop"])
 
 
+def _pack(columns: list[np.ndarray]) -> bytes:
+    """Columns of whole numbers, byte by byte, so that leading zeros cost nothing once compressed."""
+    return np.stack(columns).astype(np.int64).view(np.uint8).reshape(len(columns), -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def _unpack(blobs: list[bytes], n_columns: int) -> np.ndarray:
+    parts = [np.frombuffer(blob, np.uint8).reshape(n_columns, 8, -1).transpose(0, 2, 1) for blob in blobs]
+    return np.ascontiguousarray(np.concatenate(parts, axis=1)).view(np.int64)[..., 0]
+
+
+def _ranges(docs: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The maximal runs that overlapping ranges cover; ``docs`` counts from 0."""
+    if not len(docs):
+        return docs, starts, stops
+    span = int(stops.max()) + 1
+    order = np.argsort(docs * span + starts)
+    docs, starts, reach = docs[order], starts[order], np.maximum.accumulate((docs * span + stops)[order])
+    new = np.flatnonzero(np.append(True, docs[1:] * span + starts[1:] > reach[:-1]))
+    last = np.append(new[1:], len(docs)) - 1
+    return docs[new], starts[new], reach[last] - docs[new] * span
+
+
+def _later_copies(anchor: np.ndarray, digest: np.ndarray, doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(earliest, later) rows of equal stretches."""
+    order = np.lexsort((start, doc, digest, anchor))
+    again = np.append(False, (anchor[order][1:] == anchor[order][:-1]) & (digest[order][1:] == digest[order][:-1]))
+    return order[~again], order[again]
+
+
+def _stretches(ids: list[int], texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(anchor, digest, position of the text in id order, start, seat, size, left, right) of all stretches.
+
+    ``left`` and ``right`` are short digests of the bytes beside the anchor, 0 where a stretch has too few.
+    """
+    reach = (length - GRAM + 1) // 2
+    found = []
+    for nth, at in enumerate(np.argsort(ids).tolist()):
+        data = texts[at]
+        key, place, first, last = anchors(data, length)
+        stops = last + length
+        digests = b"".join([md5(data[a:b]).digest()[:8] for a, b in zip(first.tolist(), stops.tolist())])
+        sides = [((crc32(data[p - reach: p + GRAM]) & 0x7FFF) + 1 if p - a >= reach else 0,
+                  (crc32(data[p: p + GRAM + reach]) & 0x7FFF) + 1 if b - p >= GRAM + reach else 0)
+                 for p, a, b in zip(place.tolist(), first.tolist(), stops.tolist())]
+        left, right = np.array(sides, np.int64).reshape(-1, 2).T
+        found.append((key, np.frombuffer(digests, np.int64), np.full(len(key), nth), first, place - first, stops - first, left, right))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
+def _dealt(ids: list[int], texts: list[bytes], length: int, n_buckets: int) -> Iterator[pa.RecordBatch]:
+    """Some texts' stretches, packed for the bucket of their anchor; of equal ones only the earliest.
+
+    The others repeat whatever the rest of the corpus holds, so their ranges are final and
+    travel merged.  An anchor thus reaches its bucket once for each of its different
+    stretches here, however often it occurs.
+    """
+    anchor, digest, nth, start, *rest = _stretches(ids, texts, length)
+    known = np.sort(np.array(ids, np.int64))
+    first, later = _later_copies(anchor, digest, nth, start)
+    docs, starts, stops = _ranges(nth[later], start[later], start[later] + rest[1][later])
+    first = np.sort(first)
+    bucket = anchor[first] % n_buckets
+    order = np.argsort(bucket, kind="stable")
+    first, bucket = first[order], bucket[order]
+    cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
+    rows = [(int(bucket[a]), False, _pack([x[part] for x in (anchor, digest)] + [np.diff(known[nth[part]], prepend=0)]
+                                          + [x[part] for x in (start, *rest)]))
+            for a, part in zip(cuts, np.split(first, cuts[1:]))]
+    if len(docs):
+        rows.append((int(known[0] % n_buckets), True, _pack([known[docs], starts, stops])))
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["bucket", "final", "data"])
+
+
+def _compared(blobs: list[bytes], final: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """A bucket's repeated ranges, and the stretches that may share a string with a different one.
+
+    A string reaches at least half of what the anchor leaves of it to one side of the anchor, so
+    two stretches that share one agree on the bytes on that side.
+    """
+    out = []
+    if final:
+        doc, start, stop = _unpack(final, 3)
+        out.append((np.full(len(doc), -1), doc, start, np.zeros(len(doc), np.int64), stop - start))
+    if blobs:
+        parts = [_unpack([blob], 8) for blob in blobs]
+        for part in parts:
+            part[2] = np.cumsum(part[2])
+        anchor, digest, doc, start, seat, size, left, right = np.concatenate(parts, axis=1)
+        first, later = _later_copies(anchor, digest, doc, start)
+        out.append((np.full(len(later), -1), doc[later], start[later], seat[later], size[later]))
+        several = np.append(False, anchor[first][1:] == anchor[first][:-1])
+        first = first[several | np.append(several[1:], False)]
+        alike = np.zeros(len(first), bool)
+        for side in (left[first], right[first]):
+            _, group, n = np.unique(anchor[first] << 16 | side, return_inverse=True, return_counts=True)
+            alike |= (side > 0) & (n[group] > 1)
+        out.append(tuple(x[first[alike]] for x in (anchor, doc, start, seat, size)))
+    columns = [np.concatenate(x) for x in zip(*out)]
+    yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
+                                     names=["anchor", "id", "start", "seat", "size"])
+
+
 def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """Byte ranges ``id, start, stop`` of strings of ``length`` bytes that also start earlier.
 
     ``texts`` holds ``id`` and ``data`` (binary); earlier means a smaller id, or the same id and
     a smaller start.  Ranges may overlap and repeat.
     """
-    def anchor(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    n_buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, held, size = [], [], 0
         for batch in batches:
             for doc, data in zip(batch.column(0), batch.column(1), strict=True):
-                key, place, first, last = anchors(data.as_py(), length)
-                if len(key):
-                    numbers = [pa.array(x.astype(np.int32)) for x in (first, place - first, last - first + length)]
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(key), doc.as_py())), pa.array(key), *numbers],
-                                                     names=["id", "anchor", "start", "seat", "size"])
+                ids.append(doc.as_py())
+                held.append(data.as_py())
+                size += len(held[-1])
+                if size >= DEALT_BYTES:
+                    yield from _dealt(ids, held, length, n_buckets)
+                    ids, held, size = [], [], 0
+        if ids:
+            yield from _dealt(ids, held, length, n_buckets)
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        blobs, last = ([], []), None
+        for batch in batches:
+            for bucket, final, data in zip(*[c.to_pylist() for c in batch.columns], strict=True):
+                if bucket != last and (blobs[0] or blobs[1]):
+                    yield from _compared(*blobs)
+                    blobs = ([], [])
+                blobs[final].append(data)
+                last = bucket
+        if blobs[0] or blobs[1]:
+            yield from _compared(*blobs)
 
     def with_text(runs: DataFrame, made: str) -> DataFrame:
         """``runs`` with a value ``made`` of each one's text, so that no row for a run carries the whole text."""
@@ -176,17 +300,6 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
         parts = F.expr(f"transform(runs, r -> struct(r.anchor, r.start, r.seat, r.size, {made}))")
         return texts.join(by_text, "id").select("id", parts.alias("parts")).select("id", F.explode("parts").alias("part")).select("id", "part.*")
 
-    places = keep(spark, texts.mapInArrow(anchor, "id bigint, anchor bigint, start int, seat int, size int"))
-    # Counts that are kept meet their rows in a join of their own, where Spark can part a frequent key.
-    shared = keep(spark, places.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
-    stretches = keep(spark, with_text(places.join(shared, "anchor"), "unhex(md5(substring(data, r.start + 1, r.size))) as digest"))
-    # Equal stretches of one anchor: all but the earliest repeat as a whole, so one of them goes on.
-    earliest = keep(spark, stretches.groupBy("anchor", "digest").agg(
-        F.min(F.struct("id", "start", "seat", "size")).alias("at"), F.count("*").alias("n")))
-    copies = stretches.join(earliest.where("n > 1"), ["anchor", "digest"]).where(
-        (F.col("at.id") != F.col("id")) | (F.col("at.start") != F.col("start"))).select(
-        "id", F.col("start").cast("bigint"), (F.col("start") + F.col("size")).cast("bigint").alias("stop"))
-
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, int, bytes]] = []
         size, last = 0, None
@@ -200,16 +313,20 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
         if rows:
             yield from _removals(rows, length)
 
-    # Strings within one stretch differ, so an anchor with a single stretch has no more to find.
-    several = keep(spark, earliest.groupBy("anchor").agg(F.count("*").alias("n"), F.sum("at.size").alias("bytes")).where("n > 1").select(
-        "anchor", (F.col("bytes") > ANCHOR_BYTES).alias("crowded")))
-    different = with_text(earliest.join(several.where("not crowded"), "anchor").select("anchor", "at.*"), "substring(data, r.start + 1, r.size) as stretch")
-    merged = different.select("anchor", "id", "start", "seat", "stretch").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    packed = texts.mapInArrow(deal, "bucket bigint, final boolean, data binary")
+    compared = keep(spark, packed.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        compare, "anchor bigint, id bigint, start int, seat int, size int"))
+    copies = compared.where("anchor < 0").select(
+        "id", F.col("start").cast("bigint"), (F.col("start") + F.col("size")).cast("bigint").alias("stop"))
+    different = compared.where("anchor >= 0")
+    crowds = keep(spark, different.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > ANCHOR_BYTES).select("anchor"))
+    stretches = with_text(different.join(crowds, "anchor", "left_anti"), "substring(data, r.start + 1, r.size) as stretch")
+    merged = stretches.select("anchor", "id", "start", "seat", "stretch").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         merge, "id bigint, start bigint, stop bigint")
     found = merged.union(copies)
-    if several.where("crowded").isEmpty():
+    if crowds.isEmpty():
         return found
-    crowded = with_text(earliest.join(several.where("crowded"), "anchor").select("anchor", "at.*"), (
+    crowded = with_text(different.join(crowds, "anchor"), (
         f"transform(sequence(0, r.size - {length}), i -> unhex(md5(substring(data, r.start + i + 1, {length})))) as digests"))
     strings = keep(spark, crowded.select("id", F.col("start").cast("bigint").alias("from"), F.posexplode("digests").alias("at", "digest")).select(
         "id", (F.col("from") + F.col("at")).alias("start"), "digest"))
@@ -222,14 +339,12 @@ def remove_repeats(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", t
     """``id, n_bytes, kept, n_removed, n_spans`` of every row: its bytes without those of repeated strings.
 
     Matches never cross rows and are judged on the input.  A null or empty text has no bytes
-    and loses none; texts shorter than ``length`` stay whole.  Ids must be distinct whole numbers.
+    and loses none; texts shorter than ``length`` stay whole, as do rows with a null id, which take no part in
+    the search.  Ids must be distinct whole numbers.
     """
     data = F.coalesce(F.col(f"`{text_col}`"), F.lit("")).cast("binary")
-    rows = df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), data.alias("data")).withColumn("digest", F.md5("data"))
-    # A text equal to an earlier one repeats as a whole and adds no string of its own.
-    firsts = keep(spark, rows.groupBy("digest").agg(F.min("id").alias("first")))
-    rows = keep(spark, rows.join(firsts, "digest").select("id", "data", (F.col("id") > F.col("first")).alias("copy")))
-    found = find_repeats(spark, rows.where("not copy").select("id", "data"), length)
+    rows = df.select(F.col(f"`{id_col}`").cast("bigint").alias("id"), data.alias("data"))
+    found = find_repeats(spark, rows.where("id is not null"), length)
     spans = found.groupBy("id").agg(F.collect_set(F.struct("start", "stop")).alias("ranges"))
     joined = rows.join(spans, "id", "left")
 
@@ -239,8 +354,7 @@ def remove_repeats(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", t
             for row in batch.to_pylist():
                 data = row["data"]
                 kept, at, n = [], 0, 0
-                ranges = [(0, len(data))] if row["copy"] and len(data) >= length else sorted((r["start"], r["stop"]) for r in row["ranges"] or ())
-                for start, stop in ranges:
+                for start, stop in sorted((r["start"], r["stop"]) for r in row["ranges"] or ()):
                     if start > at or not n:
                         kept.append(data[at:start])
                         n += 1
