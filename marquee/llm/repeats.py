@@ -95,14 +95,19 @@ def merge_transforms(transforms: list[np.ndarray], length: int) -> tuple[np.ndar
     """
     shard = np.repeat(np.arange(len(transforms), dtype=np.uint8), [len(t) for t in transforms])
     group = np.zeros(len(shard), np.int32)
-    joined = np.concatenate(transforms).astype(np.uint16)
+    # Symbols are numbered by rank: few enough for one byte, they are sorted in one pass.
+    ranks = np.cumsum(np.bincount(np.concatenate(transforms)) > 0) - 1
+    narrow = [ranks[t].astype(np.uint8 if ranks[-1] < 256 else np.uint16) for t in transforms]
+    symbol = np.concatenate(narrow)
+    edge = np.diff(np.sort(symbol)) != 0  # the same in every round
     for _ in range(length):
         # The rows of a shard keep their order, so its transform is dealt out row by row.
-        symbol = np.empty_like(joined)
-        symbol[np.argsort(shard, kind="stable")] = joined
+        for k, transform in enumerate(narrow):
+            symbol[np.flatnonzero(shard == k)] = transform
         order = np.argsort(symbol, kind="stable")
-        shard, group, symbol = shard[order], group[order], symbol[order]
-        group = np.cumsum(np.append(False, (symbol[1:] != symbol[:-1]) | (group[1:] != group[:-1])), dtype=np.int32)
+        shard, group = shard[order], group[order]
+        group[1:] = np.cumsum(edge | (group[1:] != group[:-1]), dtype=np.int32)
+        group[:1] = 0
     return shard, group
 
 
@@ -232,12 +237,14 @@ def _dealt(ids: list[int], texts: list[bytes], length: int, n_buckets: int) -> I
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows, strict=True)], names=["bucket", "final", "data"])
 
 
-def _compared(blobs: list[bytes], final: list[bytes]) -> Iterator[pa.RecordBatch]:
+def _compared(blobs: list[bytes], final: list[bytes], length: int) -> Iterator[pa.RecordBatch]:
     """A bucket's repeated ranges, and the stretches that may share a string with a different one.
 
     A string reaches at least half of what the anchor leaves of it to one side of the anchor, so
-    two stretches that share one agree on the bytes on that side.
+    two stretches that share one agree on the bytes on that side.  On a side where a stretch
+    agrees with no other, only the bytes short of that half can matter, and the rest is cut off.
     """
+    reach = (length - GRAM + 1) // 2
     out = []
     if final:
         doc, start, stop = _unpack(final, 3)
@@ -251,11 +258,15 @@ def _compared(blobs: list[bytes], final: list[bytes]) -> Iterator[pa.RecordBatch
         out.append((np.full(len(later), -1), doc[later], start[later], seat[later], size[later]))
         several = np.append(False, anchor[first][1:] == anchor[first][:-1])
         first = first[several | np.append(several[1:], False)]
-        alike = np.zeros(len(first), bool)
+        agrees = []
         for side in (left[first], right[first]):
             _, group, n = np.unique(anchor[first] << 16 | side, return_inverse=True, return_counts=True)
-            alike |= (side > 0) & (n[group] > 1)
-        out.append(tuple(x[first[alike]] for x in (anchor, doc, start, seat, size)))
+            agrees.append((side > 0) & (n[group] > 1))
+        at, size = seat[first], size[first]
+        begin = np.where(agrees[0], 0, np.maximum(at - reach + 1, 0))
+        end = np.where(agrees[1], size, np.minimum(at + GRAM + reach - 1, size))
+        whole = end - begin >= length
+        out.append(tuple(x[whole] for x in (anchor[first], doc[first], start[first] + begin, at - begin, end - begin)))
     columns = [np.concatenate(x) for x in zip(*out)]
     yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))],
                                      names=["anchor", "id", "start", "seat", "size"])
@@ -287,18 +298,12 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
         for batch in batches:
             for bucket, final, data in zip(*[c.to_pylist() for c in batch.columns], strict=True):
                 if bucket != last and (blobs[0] or blobs[1]):
-                    yield from _compared(*blobs)
+                    yield from _compared(*blobs, length)
                     blobs = ([], [])
                 blobs[final].append(data)
                 last = bucket
         if blobs[0] or blobs[1]:
-            yield from _compared(*blobs)
-
-    def with_text(runs: DataFrame, made: str) -> DataFrame:
-        """``runs`` with a value ``made`` of each one's text, so that no row for a run carries the whole text."""
-        by_text = runs.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "seat", "size")).alias("runs"))
-        parts = F.expr(f"transform(runs, r -> struct(r.anchor, r.start, r.seat, r.size, {made}))")
-        return texts.join(by_text, "id").select("id", parts.alias("parts")).select("id", F.explode("parts").alias("part")).select("id", "part.*")
+            yield from _compared(*blobs, length)
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple[int, int, int, bytes]] = []
@@ -320,14 +325,17 @@ def find_repeats(spark: SparkSession, texts: DataFrame, length: int = LENGTH) ->
         "id", F.col("start").cast("bigint"), (F.col("start") + F.col("size")).cast("bigint").alias("stop"))
     different = compared.where("anchor >= 0")
     crowds = keep(spark, different.groupBy("anchor").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > ANCHOR_BYTES).select("anchor"))
-    stretches = with_text(different.join(crowds, "anchor", "left_anti"), "substring(data, r.start + 1, r.size) as stretch")
-    merged = stretches.select("anchor", "id", "start", "seat", "stretch").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    # Each one's part is cut out where its text is, so that no row for a stretch carries the whole text.
+    by_text = different.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "seat", "size")).alias("runs"))
+    parts = F.expr("transform(runs, r -> struct(r.anchor, r.start, r.seat, substring(data, r.start + 1, r.size) as stretch))")
+    stretches = keep(spark, texts.join(by_text, "id").select("id", F.explode(parts).alias("part")).select("part.anchor", "id", "part.start", "part.seat", "part.stretch"))
+    merged = stretches.join(crowds, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         merge, "id bigint, start bigint, stop bigint")
     found = merged.union(copies)
     if crowds.isEmpty():
         return found
-    crowded = with_text(different.join(crowds, "anchor"), (
-        f"transform(sequence(0, r.size - {length}), i -> unhex(md5(substring(data, r.start + i + 1, {length})))) as digests"))
+    digests = F.expr(f"transform(sequence(0, octet_length(stretch) - {length}), i -> unhex(md5(substring(stretch, i + 1, {length}))))")
+    crowded = stretches.join(crowds, "anchor").select("id", "start", digests.alias("digests"))
     strings = keep(spark, crowded.select("id", F.col("start").cast("bigint").alias("from"), F.posexplode("digests").alias("at", "digest")).select(
         "id", (F.col("from") + F.col("at")).alias("start"), "digest"))
     firsts = keep(spark, strings.groupBy("digest").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n")).where("n > 1"))
