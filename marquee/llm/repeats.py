@@ -31,7 +31,7 @@ PLACE_BITS = 20
 #: Bytes of texts whose stretches are packed together.
 DEALT_BYTES = 1 << 25
 #: Bytes of stretches that a task holds in suffix order at once.
-BATCH_BYTES = 400_000
+BATCH_BYTES = 100_000
 #: Bytes of different stretches of one anchor that may go to one task.
 ANCHOR_BYTES = 400_000
 SHARDS = 4
