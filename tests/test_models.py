@@ -78,3 +78,13 @@ def test_tree_fits_a_threshold_rule(spark):
     assert model.depth <= 5
     acc = predict_tree(model, df).select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.97
+
+
+def test_als_frees_shuffle_files_while_it_fits(spark):
+    tracker = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    ratings = spark.range(400).selectExpr("id % 20 AS user_id", "id div 20 AS item_id", "1D + id % 5 AS rating").cache()
+    ratings.count()
+    before = tracker.shuffleStatuses().size()
+    A.fit_als(ratings, rank=2, iterations=10)
+    # Two shuffles an iteration would be 20.
+    assert tracker.shuffleStatuses().size() - before <= 10
