@@ -255,3 +255,10 @@ def test_group_table_over_the_broadcast_bound_is_joined_by_shuffle(spark, monkey
         members = [i for i in ids if buckets[i] == b]
         want.update(_brute(members, mat[members], members, mat[members], 3, T.DOT, exclude_self=True))
     _same(got, want)
+
+
+def test_many_vectors_are_copied_to_few_blocks(spark):
+    users, films = 1_200_000, 600_000
+    sizes = spark.createDataFrame([(users, films)], "nq bigint, nc bigint")
+    user_blocks, film_blocks = sizes.select(*T._block_counts(24, T.BLOCK_SIZE)).first()
+    assert users * film_blocks + films * user_blocks <= 10 * (users + films)
