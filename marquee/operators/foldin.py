@@ -17,6 +17,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,23 +36,27 @@ def _solve(grams: np.ndarray, sides: np.ndarray, counts: np.ndarray, reg: float)
 
 
 def _block_solver(reg: float):
-    def solve(rated: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
+    numbers = pa.list_(pa.float64())
+    schema = pa.schema([("user_id", pa.int64()), ("n", pa.int64()), ("features", numbers), ("sums", numbers)])
+
+    def solve(rated: pa.Table, films: pa.Table) -> pa.Table:
         """Vectors of whole users and sums of divided ones, from a block's ratings and film vectors."""
-        out = pd.DataFrame({"user_id": [], "n": [], "features": [], "sums": []})
-        if rated.empty or films.empty:
-            return out
-        films = films.sort_values("wanted_id")
+        if not rated.num_rows or not films.num_rows:
+            return schema.empty_table()
+        # A block can need very many vectors, so they are used where they lie, not sorted or copied.
         known = films["wanted_id"].to_numpy()
-        vectors = np.stack(films["features"].to_numpy()).astype(np.float64, copy=False)
+        vectors = films["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(known), -1)
+        order = np.argsort(known)
+        rated = rated.select(["user_id", "item_id", "rating", "divided"]).to_pandas()
         # A fixed order, so that rounding doesn't depend on how rows arrive.
         rated = rated[rated["item_id"].isin(known)].sort_values(["user_id", "item_id"])
         users = rated["user_id"].to_numpy()
-        at = np.searchsorted(known, rated["item_id"].to_numpy())
+        at = order[np.searchsorted(known, rated["item_id"].to_numpy(), sorter=order)]
         stars = rated["rating"].to_numpy(dtype=np.float64)
         divided = rated["divided"].to_numpy(dtype=bool)
         starts = np.flatnonzero(np.append(True, users[1:] != users[:-1])) if len(users) else np.zeros(0, np.int64)
         ends = np.append(starts[1:], len(users))
-        found = [out]
+        found = [schema.empty_table()]
         for first in range(0, len(starts), SYSTEMS_AT_ONCE):
             spans = list(zip(starts[first: first + SYSTEMS_AT_ONCE], ends[first: first + SYSTEMS_AT_ONCE]))
             rows = [vectors[at[a:b]] for a, b in spans]
@@ -60,11 +65,11 @@ def _block_solver(reg: float):
             counts = np.array([b - a for a, b in spans])
             parts = divided[[a for a, _ in spans]]
             solved = _solve(grams, sides, counts, reg)
-            found.append(pd.DataFrame({
+            found.append(pa.Table.from_pandas(pd.DataFrame({
                 "user_id": users[[a for a, _ in spans]], "n": counts,
                 "features": [None if p else x for p, x in zip(parts, solved)],
-                "sums": [np.append(g.ravel(), s) if p else None for p, g, s in zip(parts, grams, sides)]}))
-        return pd.concat(found[1:] or found)
+                "sums": [np.append(g.ravel(), s) if p else None for p, g, s in zip(parts, grams, sides)]}), schema, preserve_index=False))
+        return pa.concat_tables(found).replace_schema_metadata()
     return solve
 
 
@@ -113,7 +118,7 @@ def fit_user_vectors(ratings: DataFrame, item_factors: DataFrame, reg: float, ra
     """
     rated, any_busy = rating_blocks(ratings, ratings_per_part, ratings_per_block)
     needed = vectors_for_blocks(rated, item_factors)
-    solved = rated.groupBy("block").cogroup(needed.groupBy("in_block")).applyInPandas(
+    solved = rated.groupBy("block").cogroup(needed.groupBy("in_block")).applyInArrow(
         _block_solver(reg), "user_id bigint, n bigint, features array<double>, sums array<double>")
     if not any_busy:
         return solved.select(F.col("user_id").alias("id"), "n", "features")

@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,41 +32,52 @@ def _directions(gram: np.ndarray, n: int, reg: float, targets: np.ndarray) -> np
     return np.linalg.solve(gram + reg * n * np.eye(len(gram)), targets.T)
 
 
-def _block_reasons(reg: float, k: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    def explain(rows: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
+def _block_reasons(reg: float, k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.float64(), pa.float64(), pa.int64(), pa.list_(pa.float64()))
+    schema = pa.schema(list(zip((*COLUMNS, "n", "sums"), kinds)))
+
+    def explain(rows: pa.Table, films: pa.Table) -> pa.Table:
         """Reasons of whole users and sums of divided ones, from a block's ratings, recommendations and film vectors."""
-        films = films.sort_values("wanted_id")
         known = films["wanted_id"].to_numpy()
+        rows = rows.select(["user_id", "item_id", "rank", "rating", "divided"]).to_pandas()
         rows = rows[rows["item_id"].isin(known)].sort_values(["user_id", "item_id"])
-        found = [pd.DataFrame({c: [] for c in (*COLUMNS, "n", "sums")})]
         if rows.empty:
-            return found[0]
-        vectors = np.stack(films["features"].to_numpy()).astype(np.float64, copy=False) + 0.0
-        # Films with equal vectors share a number and one product, so that they tie exactly.
-        alike = np.unique(vectors, axis=0, return_inverse=True)[1].ravel()
+            return schema.empty_table()
+        # A block can need very many vectors, so they are used where they lie, not sorted or copied.
+        vectors = films["features"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(known), -1)
+        order = np.argsort(known)
         users, ids, rank = (rows[c].to_numpy() for c in ("user_id", "item_id", "rank"))
         stars, divided = rows["rating"].to_numpy(dtype=np.float64), rows["divided"].to_numpy(dtype=bool)
-        at = np.searchsorted(known, ids)
+        at = order[np.searchsorted(known, ids, sorter=order)]
         starts = np.flatnonzero(np.append(True, users[1:] != users[:-1]))
+        found, parts = [], []
         for a, b in zip(starts, np.append(starts[1:], len(users))):
             rated, wanted = a + np.flatnonzero(rank[a:b] == 0), a + np.flatnonzero(rank[a:b] > 0)
             if not len(rated):
                 continue
-            mine = vectors[at[rated]]
+            mine = vectors[at[rated]] + 0.0
             if divided[a]:
-                found.append(pd.DataFrame({c: [0] for c in COLUMNS} | {"user_id": users[a], "n": len(rated), "sums": [(mine.T @ mine).ravel()]}))
+                parts.append((users[a], len(rated), (mine.T @ mine).ravel()))
                 continue
             if not len(wanted):
                 continue
-            first, back = np.unique(alike[at[rated]], return_index=True, return_inverse=True)[1:]
-            terms = stars[rated, None] * (mine[first] @ _directions(mine.T @ mine, len(rated), reg, vectors[at[wanted]]))[back]
+            # Films with equal vectors share one product, so that they tie exactly.
+            distinct, back = np.unique(mine, axis=0, return_inverse=True)
+            terms = stars[rated, None] * (distinct @ _directions(mine.T @ mine, len(rated), reg, vectors[at[wanted]] + 0.0))[back.ravel()]
             best = np.argsort(-terms, axis=0, kind="stable")[:k]  # ratings stand in order of film id
             nth, column = (x.ravel() for x in np.indices(best.shape))
             best = best.ravel()
-            found.append(pd.DataFrame({
-                "user_id": users[a], "rank": rank[wanted][column], "item_id": ids[wanted][column], "reason_rank": nth + 1,
-                "reason_id": ids[rated][best], "rating": stars[rated][best], "contribution": terms[best, column], "n": 0, "sums": None}))
-        return pd.concat(found[1:] or found)
+            found.append((np.full(len(best), users[a]), rank[wanted][column], ids[wanted][column], nth + 1,
+                          ids[rated][best], stars[rated][best], terms[best, column]))
+        out = [schema.empty_table()]
+        if found:
+            columns = [pa.array(np.concatenate(x)).cast(kind) for x, kind in zip(zip(*found), kinds)]
+            n = len(columns[0])
+            out.append(pa.table([*columns, pa.array(np.zeros(n, np.int64)), pa.nulls(n, kinds[-1])], schema=schema))
+        if parts:
+            out.append(pa.Table.from_pylist(
+                [dict.fromkeys(COLUMNS, 0) | {"user_id": user, "n": n, "sums": sums} for user, n, sums in parts], schema=schema))
+        return pa.concat_tables(out)
     return explain
 
 
@@ -96,7 +108,7 @@ def top_reasons(ratings: DataFrame, item_factors: DataFrame, recommended: DataFr
     wanted_rows = recommended.join(home, "user_id").select(
         "block", "user_id", "item_id", F.lit(None).cast("double").alias("rating"), F.lit(False).alias("divided"), "rank")
     rows = rated_rows.unionByName(wanted_rows)
-    found = rows.groupBy("block").cogroup(vectors_for_blocks(rows, item_factors).groupBy("in_block")).applyInPandas(
+    found = rows.groupBy("block").cogroup(vectors_for_blocks(rows, item_factors).groupBy("in_block")).applyInArrow(
         _block_reasons(reg, k), "user_id bigint, rank int, item_id bigint, reason_rank int, reason_id bigint, rating double, "
         "contribution double, n bigint, sums array<double>")
     if not any_busy:

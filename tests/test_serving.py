@@ -1,11 +1,14 @@
 """Serving between fits: user vectors for fixed film factors."""
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.foldin import fit_user_vectors
-from marquee.operators.reasons import top_reasons
+from marquee.operators.reasons import _block_reasons, top_reasons
 from marquee.plans import serving
 
 REG = 0.01
@@ -135,3 +138,16 @@ def test_an_unfinished_model_is_not_served(spark, tmp_path):
     assert load_model(spark, str(tmp_path)).user_factors.first()["features"] == [1.0]
     publish_model(FactorModel(factors(4.0), factors(5.0)), 0.1, str(tmp_path))
     assert load_model(spark, str(tmp_path)).user_factors.first()["features"] == [4.0]
+
+
+def test_reasons_use_film_vectors_where_they_lie():
+    n = 100_000
+    vectors = pa.FixedSizeListArray.from_arrays(pa.array(np.random.default_rng(0).normal(size=n * 50)), 50).cast(pa.list_(pa.float64()))
+    films = pa.table({"wanted_id": np.arange(n), "features": vectors})
+    rows = pa.table({"user_id": [1, 1, 1], "item_id": [5, 70_000, 9], "rank": [0, 0, 1], "rating": [5.0, 3.0, None], "divided": [False] * 3})
+    tracemalloc.start()
+    found = _block_reasons(REG, 3)(rows, films)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(found["reason_id"].to_pylist()) == [5, 70_000]
+    assert peak < vectors.nbytes / 4
