@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from marquee.operators.splits import holdout_assign, kfold_assign
+from marquee.operators.splits import holdout_assign, holdout_pairs, kfold_assign, sorted_copies, with_side
 from marquee.plans import catalog, factors, ratings, splits
 from marquee.sources import ratings as R
 
@@ -81,3 +81,15 @@ def test_single_user_report_pushes_the_user_to_the_scan(spark, sf01):
     spark.catalog.clearCache()
     plan = _plan(ratings.user_rating_report(spark, sf01, user_id=7))
     assert "EqualTo(user_id,7)" in plan
+
+
+def _ratings(spark, n):
+    return spark.range(n).selectExpr("id AS seq", "id % 7 AS user_id", "id AS item_id", "double(id % 5 + 1) AS rating", "id AS ts")
+
+
+def test_split_rows_are_copied_after_the_shuffle(spark):
+    outputs = [F.struct(F.lit(f).alias("fold")) for f in range(3)]
+    copies = sorted_copies(_ratings(spark, 50), outputs)
+    plan = _plan(copies)
+    assert 0 < plan.index("explode(") < plan.index("rangepartitioning(user_id")
+    assert copies.count() == 150
