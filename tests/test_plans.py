@@ -93,3 +93,15 @@ def test_split_rows_are_copied_after_the_shuffle(spark):
     plan = _plan(copies)
     assert 0 < plan.index("explode(") < plan.index("rangepartitioning(user_id")
     assert copies.count() == 150
+
+
+def test_capped_holdout_does_not_shuffle_all_ratings(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = _ratings(spark, 70)
+        capped = with_side(rows, holdout_pairs(rows, 1, 3, 10))
+        assert "BroadcastHashJoin [user_id" in _plan(capped)
+        assert "BroadcastHashJoin [user_id" not in _plan(with_side(rows, holdout_pairs(rows, 1, 3)))
+        assert sorted(r["seq"] for r in capped.where("side = 'test'").collect()) == list(range(10))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
