@@ -105,3 +105,11 @@ def test_capped_holdout_does_not_shuffle_all_ratings(spark):
         assert sorted(r["seq"] for r in capped.where("side = 'test'").collect()) == list(range(10))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(R, "LINES_PER_TASK", 10)
+    log = _ratings(spark, 195)
+    plan = _plan(R.pair_line_counts(log))
+    assert plan.count("Exchange") == 1 and ", 20), REPARTITION_BY_NUM" in plan
+    assert {r["outcome"]: r["n_rows"] for r in R.quality_report(log.union(log.limit(4))).collect()} == {"current": 195, "redelivered": 4}
