@@ -3,8 +3,9 @@
 Each micro-batch appends its rows under ``epoch=<batch id>/attempt=<uuid>``; a
 batch replayed after a restart writes a new attempt with the same rows.  Nothing
 is ever rewritten or deleted.  Readers see committed attempts only (those with
-Spark's ``_SUCCESS`` marker) and resolve each key to one row with an aggregation,
-so reading the table is a distributed merge, not a driver-side one.
+Spark's ``_SUCCESS`` marker) and merge each key's rows into one with an aggregation,
+so reading the table is a distributed merge, not a driver-side one.  A batch holds at
+most one row for a key, so a single batch or snapshot is read as it is.
 
 For long-running streams :func:`compact` writes the resolved table as a snapshot
 into a sibling ``<table>_snapshots`` folder, tagged with the last batch it
@@ -15,6 +16,7 @@ it, instead of every batch since the start.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,26 +63,42 @@ class _Folders:
         return found
 
 
-def read_changes(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
-    """Committed rows with their ``epoch``: the newest snapshot, then every later batch."""
+def _committed_paths(spark: SparkSession, table_path: str) -> list[str]:
+    """The newest snapshot, then every later batch."""
     last, snapshot = _Folders(spark, snapshot_root(table_path)).newest()
-    paths = [snapshot] if snapshot else []
-    paths += [path for _, path in _Folders(spark, table_path).following(last)]
+    return ([snapshot] if snapshot else []) + [path for _, path in _Folders(spark, table_path).following(last)]
+
+
+def _read(spark: SparkSession, paths: list[str], schema: str) -> DataFrame:
     if not paths:
         return spark.createDataFrame([], schema + ", epoch bigint")
     df = spark.read.schema(schema).parquet(*paths)
     return df.withColumn("epoch", F.regexp_extract(F.col("_metadata.file_path"), "/epoch=([0-9]+)/", 1).cast("bigint"))
 
 
+def read_changes(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """Committed rows with their ``epoch``: the newest snapshot, then every later batch."""
+    return _read(spark, _committed_paths(spark, table_path), schema)
+
+
+def _merged(spark: SparkSession, paths: list[str], schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    rows = _read(spark, paths, schema)
+    return merge(rows) if len(paths) > 1 else rows.drop("epoch")
+
+
+def read_merged(spark: SparkSession, table_path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The table with one row per key; ``merge`` combines the rows of several batches and returns the columns of ``schema``."""
+    return _merged(spark, _committed_paths(spark, table_path), schema, merge)
+
+
 def resolve_latest(changes: DataFrame, keys: list[str], order: Column, values: list[str]) -> DataFrame:
     """One row per key: the values of the row greatest by ``order``."""
     best = F.max(F.struct(order.alias("_o"), *[F.col(v) for v in values])).alias("_m")
     return changes.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_m.{v}").alias(v) for v in values])
 
 
-def compact(spark: SparkSession, table_path: str, schema: str, keys: list[str], order: Column,
-            values: list[str]) -> int | None:
-    """Write the resolved table as a snapshot covering every committed batch so far.
+def compact(spark: SparkSession, table_path: str, schema: str, merge: Callable[[DataFrame], DataFrame]) -> int | None:
+    """Write the merged table as a snapshot covering every committed batch so far.
 
     Returns the last batch the snapshot covers, or None when nothing is committed.  With no
     batch since the last snapshot, nothing is written.  A compaction that stops midway leaves
@@ -88,13 +106,12 @@ def compact(spark: SparkSession, table_path: str, schema: str, keys: list[str],
     Snapshot rows are read back with the snapshot's batch number as their ``epoch``,
     so a resolution by batch order still lets any later batch override them.
     """
-    last, _ = _Folders(spark, snapshot_root(table_path)).newest()
+    last, snapshot = _Folders(spark, snapshot_root(table_path)).newest()
     later = _Folders(spark, table_path).following(last)
     if not later:
         return last if last >= 0 else None
     last = later[-1][0]
-    changes = read_changes(spark, table_path, schema).where(F.col("epoch") <= last)
-    resolved = resolve_latest(changes, keys, order, values)
+    merged = _merged(spark, ([snapshot] if snapshot else []) + [path for _, path in later], schema, merge)
     path = f"{snapshot_root(table_path)}/epoch={last}/attempt={uuid.uuid4().hex}"
-    resolved.select(*keys, *values).write.mode("errorifexists").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return last

@@ -34,7 +34,7 @@ from marquee.operators.relational import top_n_per_group
 from marquee.session import checkpoint_dir
 from marquee.sources import ratings as R
 from marquee.sources.tables import SCHEMAS
-from marquee.streaming.changes import append_batch, compact, read_changes, resolve_latest
+from marquee.streaming.changes import append_batch, compact, read_changes, read_merged, resolve_latest
 from marquee.streaming.state import large_state_store
 
 LATEST_SCHEMA = "user_id bigint, item_id bigint, rating double, ts bigint, seq bigint"
@@ -79,16 +79,18 @@ def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
     return changes.groupBy("seq").agg(F.min("reason").alias("reason"))
 
 
+def _newest_lines(changes: DataFrame) -> DataFrame:
+    return resolve_latest(changes, ["user_id", "item_id"], F.struct("ts", "seq"), ["rating", "ts", "seq"])
+
+
 def read_current_ratings(spark: SparkSession, table_path: str) -> DataFrame:
     """The upserted table: one row per (user, film) with the newest valid line."""
-    changes = read_changes(spark, table_path, LATEST_SCHEMA)
-    return resolve_latest(changes, ["user_id", "item_id"], F.struct("ts", "seq"), ["rating", "ts", "seq"])
+    return read_merged(spark, table_path, LATEST_SCHEMA, _newest_lines)
 
 
 def compact_current_ratings(spark: SparkSession, table_path: str) -> int | None:
     """Snapshot the current ratings so readers skip the batches it covers."""
-    return compact(spark, table_path, LATEST_SCHEMA, ["user_id", "item_id"], F.struct("ts", "seq"),
-                   ["rating", "ts", "seq"])
+    return compact(spark, table_path, LATEST_SCHEMA, _newest_lines)
 
 
 def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
@@ -143,16 +145,18 @@ def read_weekly_charts(spark: SparkSession, table_path: str, n: int = 10) -> Dat
     return charts.join(before, ["week", "item_id"], "left").select("week", "rank", "item_id", "n_users", "previous_rank")
 
 
+def _newest_cells(changes: DataFrame) -> DataFrame:
+    return resolve_latest(changes, ["item_id", "user_id"], F.col("epoch"), ["n_lines", "rating_sum"])
+
+
 def compact_film_counts(spark: SparkSession, table_path: str) -> int | None:
     """Snapshot the per-(film, user) cells so readers skip the batches it covers."""
-    return compact(spark, table_path, CELL_SCHEMA, ["item_id", "user_id"], F.col("epoch"),
-                   ["n_lines", "rating_sum"])
+    return compact(spark, table_path, CELL_SCHEMA, _newest_cells)
 
 
 def read_film_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Per film: distinct valid lines, distinct raters and mean rating."""
-    changes = read_changes(spark, table_path, CELL_SCHEMA)
-    cells = resolve_latest(changes, ["item_id", "user_id"], F.col("epoch"), ["n_lines", "rating_sum"])
+    cells = read_merged(spark, table_path, CELL_SCHEMA, _newest_cells)
     return (cells.groupBy("item_id")
             .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
                  F.count(F.lit(1)).alias("n_users"),

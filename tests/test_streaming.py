@@ -143,3 +143,24 @@ def test_late_lines_correct_past_charts(spark):
     late = [(8, 4, 10, 5.0, monday), (9, 5, 10, 5.0, monday + 9), lines[0], (10, 9, 12, 1.0, monday - 1)]
     assert arrive(1, late) == {("2023-12-25", 1): (12, 1, None), ("2024-01-01", 1): (10, 3, None), ("2024-01-01", 2): (11, 2, None),
                                ("2024-01-08", 1): (10, 1, 1)}
+
+
+def test_a_single_batch_or_snapshot_is_read_as_it_is(spark):
+    base = tempfile.mkdtemp(prefix="run-stream-")
+    src, table = os.path.join(base, "src"), os.path.join(base, "table")
+    rows = [(1, 1, 10, 4.0, 5), (2, 1, 10, 3.0, 6), (3, 2, 10, 5.0, 1)]
+
+    def arrive(i, lines):
+        spark.createDataFrame(lines, "seq bigint, user_id bigint, item_id bigint, rating double, ts bigint").coalesce(1).write.parquet(f"{src}/chunk_{i}")
+        RS.ingest_ratings_stream(spark, _flat_source(src), table, os.path.join(base, "checkpoint"), os.path.join(base, "quarantine"))
+
+    def current():
+        found = RS.read_current_ratings(spark, table)
+        return "Exchange" in found._jdf.queryExecution().executedPlan().toString(), sorted(map(tuple, found.collect()))
+
+    arrive(0, rows)
+    assert current() == (False, [(1, 10, 3.0, 6, 2), (2, 10, 5.0, 1, 3)])
+    arrive(1, [(4, 2, 10, 1.0, 2)])
+    assert current() == (True, [(1, 10, 3.0, 6, 2), (2, 10, 1.0, 2, 4)])
+    RS.compact_current_ratings(spark, table)
+    assert current() == (False, [(1, 10, 3.0, 6, 2), (2, 10, 1.0, 2, 4)])
