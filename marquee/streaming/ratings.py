@@ -11,15 +11,13 @@ nothing.
   never replaces a newer one, and no lateness threshold drops anything.  Each batch
   appends its per-pair best line to a change log; reading resolves the best line per pair.
 * :func:`film_counts_stream` drops re-delivered lines by ``seq`` with streaming
-  de-duplication state, then keeps per (film, user) line counts and rating sums in
-  a streaming aggregation whose updates are appended to a change log; reading
-  takes each (film, user) cell's latest update and sums per film.
+  de-duplication state, then appends each batch's line counts and rating sums per
+  (film, user) to a change log; reading adds the batches up.
 
 * :func:`weekly_raters_stream` keeps the distinct raters of each film and week, from which
   :func:`read_weekly_charts` ranks every week's films; late lines correct past charts.
 
-De-duplication and counting state grow with the keys seen, so they live in the RocksDB
-store (:mod:`marquee.streaming.state`).
+De-duplication state grows with the keys seen, so it lives in the RocksDB store (:mod:`marquee.streaming.state`).
 """
 
 from __future__ import annotations
@@ -96,17 +94,15 @@ def compact_current_ratings(spark: SparkSession, table_path: str) -> int | None:
 def film_counts_stream(spark: SparkSession, source: str, table_path: str, checkpoint: str,
                        max_files_per_trigger: int | None = None) -> None:
     """Run the per-film counting stream over everything available now, then stop."""
-    lines = read_rating_stream(spark, source, max_files_per_trigger)
-    cells = (lines.where(R.is_valid_line())
-             .dropDuplicates(["seq"])
-             .groupBy("item_id", "user_id")
-             .agg(F.count(F.lit(1)).alias("n_lines"), F.sum("rating").alias("rating_sum")))
+    lines = (read_rating_stream(spark, source, max_files_per_trigger).where(R.is_valid_line())
+             .select("seq", "item_id", "user_id", "rating").dropDuplicates(["seq"]))
 
-    def upsert(batch: DataFrame, epoch_id: int) -> None:
-        append_batch(batch.select("item_id", "user_id", "n_lines", "rating_sum"), epoch_id, table_path)
+    def add(batch: DataFrame, epoch_id: int) -> None:
+        cells = batch.groupBy("item_id", "user_id").agg(F.count(F.lit(1)).alias("n_lines"), F.sum("rating").alias("rating_sum"))
+        append_batch(cells, epoch_id, table_path)
 
     with large_state_store(spark):
-        query = (cells.writeStream.outputMode("update").foreachBatch(upsert)
+        query = (lines.writeStream.foreachBatch(add)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
@@ -145,18 +141,18 @@ def read_weekly_charts(spark: SparkSession, table_path: str, n: int = 10) -> Dat
     return charts.join(before, ["week", "item_id"], "left").select("week", "rank", "item_id", "n_users", "previous_rank")
 
 
-def _newest_cells(changes: DataFrame) -> DataFrame:
-    return resolve_latest(changes, ["item_id", "user_id"], F.col("epoch"), ["n_lines", "rating_sum"])
+def _added_up(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("item_id", "user_id").agg(F.sum("n_lines").alias("n_lines"), F.sum("rating_sum").alias("rating_sum"))
 
 
 def compact_film_counts(spark: SparkSession, table_path: str) -> int | None:
     """Snapshot the per-(film, user) cells so readers skip the batches it covers."""
-    return compact(spark, table_path, CELL_SCHEMA, _newest_cells)
+    return compact(spark, table_path, CELL_SCHEMA, _added_up)
 
 
 def read_film_counts(spark: SparkSession, table_path: str) -> DataFrame:
     """Per film: distinct valid lines, distinct raters and mean rating."""
-    cells = read_merged(spark, table_path, CELL_SCHEMA, _newest_cells)
+    cells = read_merged(spark, table_path, CELL_SCHEMA, _added_up)
     return (cells.groupBy("item_id")
             .agg(F.sum("n_lines").cast("bigint").alias("n_lines"),
                  F.count(F.lit(1)).alias("n_users"),

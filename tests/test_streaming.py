@@ -55,6 +55,7 @@ def test_film_counts_stream_counts_each_line_once(spark, odd_dir):
     _write_chunks(log.limit(3000), src, 2, 4)  # re-delivered lines
     table, ckpt = os.path.join(base, "table"), os.path.join(base, "checkpoint")
     RS.film_counts_stream(spark, _flat_source(src), table, ckpt, max_files_per_trigger=2)
+    assert os.listdir(os.path.join(ckpt, "state")) == ["0"]  # de-duplication is the only state
     before = canon(RS.read_film_counts(spark, table).collect())
     RS.compact_film_counts(spark, table)
     assert canon(RS.read_film_counts(spark, table).collect()) == before
