@@ -69,13 +69,13 @@ def predict_pairs_from_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recommend_from_factors(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For every user vector, the k items with the highest dot product (no filtering)."""
-    top = T.block_top_k(user_vectors(spark, data_dir), item_vectors(spark, data_dir), k, T.DOT)
+    top = T.block_top_k(T.single_precision(user_vectors(spark, data_dir)), T.single_precision(item_vectors(spark, data_dir)), k, T.DOT)
     return top.select(F.col("qid").alias("user_id"), "rank", F.col("cid").alias("item_id"), "score")
 
 
 def all_items_similar_exact(spark: SparkSession, data_dir: str, k: int = TOP_K) -> DataFrame:
     """For every item, its k most cosine-similar other items, over all pairs."""
-    items = item_vectors(spark, data_dir)
+    items = T.single_precision(item_vectors(spark, data_dir))
     top = T.block_top_k(items, items, k, T.COSINE, exclude_self=True)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("other_id"),
                       F.col("score").alias("sim"))
@@ -163,7 +163,7 @@ def approx_similar_items(spark: SparkSession, data_dir: str, k: int = TOP_K, vec
     Signature length and table count follow from a sample of items searched exactly, so
     recall holds at any size; items left with fewer than k partners are recomputed exactly.
     """
-    items = item_vectors(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    items = T.single_precision(item_vectors(spark, data_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     top = _bucketed_top_k(items, items, k, T.COSINE, True, "features", vector_cost, seed)
     return top.select(F.col("qid").alias("item_id"), "rank", F.col("cid").alias("other_id"),
                       F.col("score").alias("sim"))

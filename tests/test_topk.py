@@ -262,3 +262,13 @@ def test_many_vectors_are_copied_to_few_blocks(spark):
     sizes = spark.createDataFrame([(users, films)], "nq bigint, nc bigint")
     user_blocks, film_blocks = sizes.select(*T._block_counts(24, T.BLOCK_SIZE)).first()
     assert users * film_blocks + films * user_blocks <= 10 * (users + films)
+
+
+@pytest.mark.parametrize("measure", [T.DOT, T.COSINE])
+def test_single_precision_vectors_travel_as_such_and_score_the_same(spark, measure):
+    rng = np.random.default_rng(9)
+    df = _vectors(spark, range(60), rng.standard_normal((60, 5)).astype(np.float32))
+    single = T.single_precision(df)
+    assert T._side(single, "id", "features", None).schema["v"].dataType.simpleString() == "array<float>"
+    top = [_as_dict(T.block_top_k(d, d, 4, measure, exclude_self=True, block_size=17, tile_size=5)) for d in (df, single)]
+    assert top[0] == top[1]
