@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from marquee.operators.effects import REG, film_effects
+from marquee.operators.effects import REG, _dealt, _through_users, film_effects
 from marquee.plans.ratings import LATEST_RATINGS_SQL, film_quality_ranking
 from helpers import duck
 
@@ -34,3 +34,16 @@ def test_no_ratings_and_equal_ratings(spark):
     assert film_effects(rows)[1].first()["effect"] == 0.0
     mean, films = film_effects(rows.where("false"))
     assert mean is None and films.count() == 0
+
+
+def test_a_step_moves_sums_and_no_ratings(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        pairs = spark.range(60).selectExpr("id % 6 AS user_id", "id % 10 AS item_id")
+        films = spark.range(10).selectExpr("id AS item_id", "double(id) AS step").localCheckpoint()
+        step = _through_users(_dealt(pairs, "item_id", 9), _dealt(pairs, "user_id", 9), films, "step", REG)
+        lines = step._jdf.queryExecution().executedPlan().toString().splitlines()
+        scans = [i for i, line in enumerate(lines) if "InMemoryTableScan" in line]
+        assert len(scans) == 2 and not any("Exchange" in line for i in scans for line in lines[i - 3:i])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
