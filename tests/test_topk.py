@@ -1,6 +1,7 @@
 """Blocked top-k against a brute-force numpy answer, and LSH recall on clustered vectors."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marquee.operators import topk as T
@@ -272,3 +273,15 @@ def test_single_precision_vectors_travel_as_such_and_score_the_same(spark, measu
     assert T._side(single, "id", "features", None).schema["v"].dataType.simpleString() == "array<float>"
     top = [_as_dict(T.block_top_k(d, d, 4, measure, exclude_self=True, block_size=17, tile_size=5)) for d in (df, single)]
     assert top[0] == top[1]
+
+
+def test_best_lists_are_ranked_rarely(monkeypatch):
+    rng = np.random.default_rng(5)
+    queries, films = rng.normal(size=(8, 6)), rng.normal(size=(1200, 6))
+    table = lambda mat, **more: pa.table({"id": pa.array(range(len(mat))), "v": pa.array(mat.tolist(), pa.list_(pa.float64())), **more})
+    rankings, lexsort = [], np.lexsort
+    monkeypatch.setattr(np, "lexsort", lambda keys: rankings.append(len(keys[0])) or lexsort(keys))
+    got = T._score_blocks(20, T.DOT, False, 8)(
+        table(queries, kind=pa.array([0] * 8), other=pa.nulls(8, pa.int64())), table(films))
+    assert got["cid"].to_pylist() == np.argsort(-(queries @ films.T), axis=1)[:, :20].ravel().tolist()
+    assert len(rankings) < 50  # there are 150 tiles of films
