@@ -7,9 +7,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from marquee.operators import als
 from marquee.operators.foldin import fit_user_vectors
 from marquee.operators.reasons import _block_reasons, top_reasons
-from marquee.plans import serving
+from marquee.plans import recommend, serving
+from marquee.sources.ratings import latest_ratings, read_rating_log
 
 REG = 0.01
 
@@ -151,3 +153,39 @@ def test_reasons_use_film_vectors_where_they_lie():
     tracemalloc.stop()
     assert sorted(found["reason_id"].to_pylist()) == [5, 70_000]
     assert peak < vectors.nbytes / 4
+
+
+@pytest.fixture(scope="module")
+def small_store(spark, tmp_path_factory):
+    """A store with ratings and requests made up for these tests."""
+    root = str(tmp_path_factory.mktemp("store"))
+    ratings = [(seq, seq % 9, seq % 31, float(1 + seq % 5), seq) for seq in range(400)]
+    spark.createDataFrame(ratings, "seq bigint, user_id bigint, item_id bigint, rating double, ts bigint").write.parquet(f"{root}/rating_log.parquet")
+    requests = [(1, "recommend", 3, None, 4), (2, "similar", None, 5, None), (3, "predict", 3, 5, None)]
+    spark.createDataFrame(requests, "request_id bigint, kind string, user_id bigint, item_id bigint, k int") \
+        .withColumn("requested_at", F.lit(None).cast("timestamp")).write.parquet(f"{root}/rec_requests.parquet")
+    return root
+
+
+@pytest.fixture
+def quick_fit(monkeypatch):
+    """Vectors made up in place of a fit; lists what each fit is called with."""
+    calls = []
+
+    def fit(ratings, **_):
+        calls.append(ratings)
+        vectors = lambda col: ratings.select(F.col(col).alias("id")).distinct().withColumn(
+            "features", F.array(F.lit(0.5), F.col("id").cast("double"))).persist()
+        return als.FactorModel(vectors("user_id"), vectors("item_id"))
+
+    monkeypatch.setattr(als, "fit_als", fit)
+    return calls
+
+
+@pytest.mark.parametrize("job", [recommend.recommendation_ranking_evaluation])
+def test_split_ratings_are_kept_once(spark, small_store, quick_fit, monkeypatch, job, tmp_path):
+    kept, fit = [], als.fit_als
+    stored = lambda: latest_ratings(read_rating_log(spark, small_store)).storageLevel.useMemory
+    monkeypatch.setattr(als, "fit_als", lambda *a, **k: kept.append(stored()) or fit(*a, **k))
+    rows = job(spark, small_store, **({"model_dir": str(tmp_path)} if job is serving.tune_and_publish_rating_model else {})).collect()
+    assert rows and kept and not any(kept)
