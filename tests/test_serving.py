@@ -182,7 +182,7 @@ def quick_fit(monkeypatch):
     return calls
 
 
-@pytest.mark.parametrize("job", [recommend.recommendation_ranking_evaluation, serving.tune_and_publish_rating_model])
+@pytest.mark.parametrize("job", [recommend.kfold_als_evaluation, recommend.recommendation_ranking_evaluation, serving.tune_and_publish_rating_model])
 def test_split_ratings_are_kept_once(spark, small_store, quick_fit, monkeypatch, job, tmp_path):
     kept, fit = [], als.fit_als
     stored = lambda: latest_ratings(read_rating_log(spark, small_store)).storageLevel.useMemory
