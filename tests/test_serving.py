@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.operators import als
+from marquee.operators import als, topk
 from marquee.operators.foldin import fit_user_vectors
 from marquee.operators.reasons import _block_reasons, top_reasons
 from marquee.plans import recommend, serving
@@ -189,3 +189,14 @@ def test_split_ratings_are_kept_once(spark, small_store, quick_fit, monkeypatch,
     monkeypatch.setattr(als, "fit_als", lambda *a, **k: kept.append(stored()) or fit(*a, **k))
     rows = job(spark, small_store, **({"model_dir": str(tmp_path)} if job is serving.tune_and_publish_rating_model else {})).collect()
     assert rows and kept and not any(kept)
+
+
+def test_requests_are_answered_from_single_precision_vectors(spark, small_store, quick_fit, monkeypatch):
+    kinds, search = [], topk.block_top_k
+    monkeypatch.setattr(topk, "block_top_k", lambda q, c, *a, **k: kinds.extend(
+        df.schema["features"].dataType.simpleString() for df in (q, c)) or search(q, c, *a, **k))
+    found = {(r["request_id"], r["rank"]): r["item_id"] for r in recommend.serve_rec_requests(spark, small_store).collect()}
+    assert kinds == ["array<float>"] * 4
+    assert [found[1, rank] for rank in range(1, 5)] == [30, 29, 28, 27]
+    assert len(found) == 4 + 10 + 1
+    assert not latest_ratings(read_rating_log(spark, small_store)).storageLevel.useMemory
