@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators.text_terms import fit_text_classifier
+from marquee.plans.classification import in_folds
 from marquee.plans.page_text import page_text_evaluation
 from marquee.sources.pages import page_words
 
@@ -89,3 +90,10 @@ def test_terms_of_each_fold_come_from_its_training_pages(spark, sf01):
         assert r["n_terms"] == len(set().union(*[w for i, w in words.items() if fold_of[i] != fold]))
         assert r["n_test"] == sum(f == fold for f in fold_of.values()) and r["n_train"] == len(fold_of) - r["n_test"]
         assert r["accuracy"] > 0.5
+
+
+def test_folds_of_pages_ordered_in_small_ranges(spark, pages):
+    df = spark.createDataFrame([(i, words) for i, _, _, words in reversed(pages)], "line_id bigint, words array<string>")
+    folded = in_folds(df, 5, rows_per_range=7)
+    assert {r["line_id"]: r["fold"] for r in folded.collect()} == {i: i // 16 + 1 for i in range(80)}
+    folded.unpersist()
