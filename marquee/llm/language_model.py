@@ -82,85 +82,121 @@ class Network:
             at += x.size
         return self
 
-    def forward(self, tokens: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+    def forward(self, tokens: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States before each step's output, and what the way back needs.  ``fresh``: a document starts here."""
         H, p = HIDDEN, self.p
         table = p["embed"] @ p["enter"] + p["gate_bias"]
-        states, steps = np.empty((*tokens.shape, H), np.float32), []
+        states, before, new = (np.empty((*tokens.shape, H), np.float32) for _ in range(3))
+        gates, inner = np.empty((*tokens.shape, 2 * H), np.float32), np.empty((*tokens.shape, 3 * H), np.float32)
+        carried = ~fresh[:, :, None]
         for t, x in enumerate(tokens):
-            h = np.where(fresh[t][:, None], np.float32(0), h)
-            inner, given = h @ p["recur"], table[x]
-            gates = 1 / (1 + np.exp(-(given[:, : 2 * H] + inner[:, : 2 * H])))
-            z, r = gates[:, :H], gates[:, H:]
-            new = np.tanh(given[:, 2 * H:] + r * inner[:, 2 * H:])
-            steps.append((h, z, r, new, inner[:, 2 * H:]))
-            h = new + z * (h - new)
-            states[t] = h
-        return states, steps
+            np.multiply(h, carried[t], out=before[t])
+            np.matmul(before[t], p["recur"], out=inner[t])
+            given, gate = table[x], gates[t]
+            np.add(given[:, : 2 * H], inner[t, :, : 2 * H], out=gate)
+            np.negative(gate, out=gate)
+            np.exp(gate, out=gate)
+            gate += 1
+            np.reciprocal(gate, out=gate)
+            np.multiply(gate[:, H:], inner[t, :, 2 * H:], out=new[t])
+            new[t] += given[:, 2 * H:]
+            np.tanh(new[t], out=new[t])
+            h = states[t]
+            np.subtract(before[t], new[t], out=h)
+            h *= gate[:, :H]
+            h += new[t]
+        return states, (before, gates, new, inner[:, :, 2 * H:])
+
+    @staticmethod
+    def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Log probability of each row's chosen column, and the exponentials with their sums; overwrites ``logits``."""
+        logits -= logits.max(axis=1, keepdims=True)
+        picked = logits[np.arange(len(logits)), chosen]
+        e = np.exp(logits, out=logits)
+        total = e @ np.ones(e.shape[1], e.dtype)
+        return picked - np.log(total), e, total
 
     def outputs(self, states: np.ndarray, target: np.ndarray, learn: bool = False):
         """Natural log probability of each target; with ``learn``, also the gradients."""
-        p, n = self.p, len(target)
+        p = self.p
         kind = np.where(target > 0, (target - 1) // CLASS_WORDS + 1, 0)
-        logits = states @ p["classes"] + p["class_bias"]
-        logits -= logits.max(axis=1, keepdims=True)
-        e = np.exp(logits)
-        total = e.sum(axis=1)
-        rows = np.arange(n)
-        score = logits[rows, kind] - np.log(total)
+        logits = states @ p["classes"]
+        logits += p["class_bias"]
+        score, e, total = self._softmax(logits, kind)
         if learn:
             e /= total[:, None]
-            e[rows, kind] -= 1
+            e[np.arange(len(e)), kind] -= 1
             grads = {"classes": states.T @ e, "class_bias": e.sum(axis=0), "words": np.zeros_like(p["words"]), "word_bias": np.zeros_like(p["word_bias"])}
             back = e @ p["classes"].T
-        order = np.argsort(kind, kind="stable")
-        bounds = np.searchsorted(kind[order], np.arange(self.n_classes + 1))
-        for c in range(1, self.n_classes):
-            i = order[bounds[c]: bounds[c + 1]]
-            if not len(i):
-                continue
-            seat = (target[i] - 1) % CLASS_WORDS
-            logits = states[i] @ p["words"][c] + p["word_bias"][c]
-            logits -= logits.max(axis=1, keepdims=True)
-            e = np.exp(logits)
-            total = e.sum(axis=1)
-            score[i] += logits[np.arange(len(i)), seat] - np.log(total)
-            if learn:
-                e /= total[:, None]
-                e[np.arange(len(i)), seat] -= 1
-                grads["words"][c], grads["word_bias"][c] = states[i].T @ e, e.sum(axis=0)
-                back[i] += e @ p["words"][c].T
-        return (score, back, grads) if learn else score
+        # Rows of one class side by side; those of the rare word, which come first, need no second step.
+        order = _sorted_order(kind, self.n_classes)
+        bounds = np.cumsum(np.bincount(kind, minlength=self.n_classes))
+        order, bounds = order[bounds[0]:], bounds - bounds[0]
+        inside = states[order]
+        logits = np.empty((len(order), CLASS_WORDS), np.float32)
+        parts = [(c, slice(bounds[c - 1], bounds[c])) for c in range(1, self.n_classes) if bounds[c] > bounds[c - 1]]
+        for c, part in parts:
+            np.matmul(inside[part], p["words"][c], out=logits[part])
+            logits[part] += p["word_bias"][c]
+        seat = (target[order] - 1) % CLASS_WORDS
+        within, e, total = self._softmax(logits, seat)
+        score[order] += within
+        if not learn:
+            return score
+        e /= total[:, None]
+        e[np.arange(len(e)), seat] -= 1
+        down = np.empty_like(inside)
+        for c, part in parts:
+            np.matmul(inside[part].T, e[part], out=grads["words"][c])
+            np.sum(e[part], axis=0, out=grads["word_bias"][c])
+            np.matmul(e[part], p["words"][c].T, out=down[part])
+        back[order] += down
+        return score, back, grads
 
     def learn(self, tokens: np.ndarray, fresh: np.ndarray, target: np.ndarray, h: np.ndarray, rate: float = 0.05) -> np.ndarray:
         """One step of truncated backpropagation over a window (steps x lanes); returns the state after it."""
         H, p = HIDDEN, self.p
-        states, steps = self.forward(tokens, fresh, h)
+        states, (before, gates, new, inner) = self.forward(tokens, fresh, h)
         _, back, grads = self.outputs(states.reshape(-1, H), target.ravel(), learn=True)
         back = back.reshape(states.shape)
-        given = np.empty((*tokens.shape, 3 * H), np.float32)
-        recur, down = np.zeros_like(p["recur"]), np.zeros_like(h)
+        z, r = gates[:, :, :H], gates[:, :, H:]
+        # What a change of the state means for the update gate, the new state and, through that, the reset gate.
+        to_new = (1 - z) * (1 - new * new)
+        to_update, to_reset = (before - new) * z * (1 - z), to_new * inner * r * (1 - r)
+        to_inner, carried = to_new * r, ~fresh[:, :, None]
+        changes, into = np.empty_like(states), np.empty((*tokens.shape, 3 * H), np.float32)
+        down, back_recur = np.zeros_like(h), np.ascontiguousarray(p["recur"].T)
         for t in range(len(tokens) - 1, -1, -1):
-            before, z, r, new, inner = steps[t]
-            d = back[t] + down
-            d_new = d * (1 - z) * (1 - new * new)
-            given[t] = np.concatenate([d * (before - new) * z * (1 - z), d_new * inner * r * (1 - r), d_new], axis=1)
-            into = np.concatenate([given[t][:, : 2 * H], d_new * r], axis=1)
-            recur += before.T @ into
-            down = np.where(fresh[t][:, None], np.float32(0), d * z + into @ p["recur"].T)
-        given, x = given.reshape(-1, 3 * H), tokens.ravel()
-        order = np.argsort(x, kind="stable")
-        first = np.flatnonzero(np.append(True, np.diff(x[order]) > 0))
+            d = np.add(back[t], down, out=changes[t])
+            np.multiply(d, to_update[t], out=into[t, :, :H])
+            np.multiply(d, to_reset[t], out=into[t, :, H: 2 * H])
+            np.multiply(d, to_inner[t], out=into[t, :, 2 * H:])
+            down = into[t] @ back_recur
+            down += d * z[t]
+            down *= carried[t]
+        recur = before.reshape(-1, H).T @ into.reshape(-1, 3 * H)
+        np.multiply(changes, to_new, out=into[:, :, 2 * H:])
+        given, x = into.reshape(-1, 3 * H), tokens.ravel()
+        order = _sorted_order(x, self.n_words)
+        ordered = x[order]
+        first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
         embed = np.zeros_like(p["embed"])
-        embed[x[order][first]] = np.add.reduceat((given @ p["enter"].T)[order], first, axis=0)
+        embed[ordered[first]] = np.add.reduceat((given @ p["enter"].T)[order], first, axis=0)
         grads |= {"recur": recur, "gate_bias": given.sum(axis=0), "enter": p["embed"][x].T @ given, "embed": embed}
         for k, g in grads.items():
             g /= tokens.shape[1]
             self.speed[k] += g * g
-            p[k] -= rate * g / np.sqrt(self.speed[k])
+            g *= rate
+            g /= np.sqrt(self.speed[k])
+            p[k] -= g
         return states[-1]
 
 
+def _sorted_order(numbers: np.ndarray, below: int) -> np.ndarray:
+    """Stable order of small numbers; numpy sorts 16-bit ones in linear time."""
+    return np.argsort(numbers.astype(np.uint16) if below <= 2**16 else numbers, kind="stable")
+
+
 def _lanes(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Documents side by side: (previous word, document starts here, row of the document or -1), steps x lanes.
 
