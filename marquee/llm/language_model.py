@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from heapq import heappop, heappush
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +31,8 @@ CLASS_WORDS = 64
 HEAD_WORDS = 100_000
 EMBEDDED, HIDDEN = 16, 24
 LANES, WINDOW = 256, 16
+#: Windows grow up to this many steps while few lanes run, so that long documents don't end in many small ones.
+LONGEST_WINDOW = 128
 ROUNDS = 3
 #: Steps scored at once.
 SCORED_STEPS = 64
@@ -41,6 +43,17 @@ def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_LOWER).split()
 
 
+def _tokens(texts: list[str]) -> tuple[pa.ChunkedArray, np.ndarray]:
+    """The words of all texts in turn, an end after each text, and where the next text begins."""
+    parts = [pa.array([*split_words(t), END], pa.binary()) for t in texts]
+    return pa.chunked_array(parts, pa.binary()), np.cumsum([len(p) for p in parts])
+
+
+def _places(tokens: pa.ChunkedArray, words: pa.Array) -> np.ndarray:
+    """Where each token stands among ``words``, from 1; 0 if it does not."""
+    return pc.index_in(tokens, value_set=words).fill_null(-1).to_numpy() + 1
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """``word, n`` over one text column; every text also counts one end, as the word ``END``."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,34 +97,38 @@ class Network:
 
     def forward(self, tokens: np.ndarray, fresh: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
         """States before each step's output, and what the way back needs.  ``fresh``: a document starts here."""
-        H, p = HIDDEN, self.p
-        table = p["embed"] @ p["enter"] + p["gate_bias"]
-        states, before, new = (np.empty((*tokens.shape, H), np.float32) for _ in range(3))
-        gates, inner = np.empty((*tokens.shape, 2 * H), np.float32), np.empty((*tokens.shape, 3 * H), np.float32)
-        carried = ~fresh[:, :, None]
-        for t, x in enumerate(tokens):
-            np.multiply(h, carried[t], out=before[t])
-            np.matmul(before[t], p["recur"], out=inner[t])
-            given, gate = table[x], gates[t]
-            np.add(given[:, : 2 * H], inner[t, :, : 2 * H], out=gate)
-            np.negative(gate, out=gate)
+        p = self.p
+        # The update gate, the reset gate and the new state lie in arrays of their own, one behind the other.  A gate
+        # is 1 / (1 + exp(-x)), so what enters the gates is negated once, in the weights.
+        sign = np.array([-1, -1, 1], np.float32)[:, None, None]
+        recur, table = _in_three(p["recur"]) * sign, p["embed"] @ (_in_three(p["enter"]) * sign)
+        table += _in_three(p["gate_bias"][None]) * sign
+        states, before = np.empty((*tokens.shape, HIDDEN), np.float32), np.empty((*tokens.shape, HIDDEN), np.float32)
+        given, inner = np.take(table, tokens, axis=1), np.empty((3, *tokens.shape, HIDDEN), np.float32)
+        gates, (update, reset, new) = given[:2].swapaxes(0, 1), given
+        steps = zip(~fresh[:, :, None], states, before, inner.swapaxes(0, 1), gates, update, reset, new, strict=True)
+        for carried, state, last, product, gate, z, r, fill in steps:
+            np.multiply(h, carried, out=last)
+            np.matmul(last, recur, out=product)
+            gate += product[:2]
             np.exp(gate, out=gate)
             gate += 1
             np.reciprocal(gate, out=gate)
-            np.multiply(gate[:, H:], inner[t, :, 2 * H:], out=new[t])
-            new[t] += given[:, 2 * H:]
-            np.tanh(new[t], out=new[t])
-            h = states[t]
-            np.subtract(before[t], new[t], out=h)
-            h *= gate[:, :H]
-            h += new[t]
-        return states, (before, gates, new, inner[:, :, 2 * H:])
+            fill += r * product[2]
+            np.tanh(fill, out=fill)
+            h = np.subtract(last, fill, out=state)
+            h *= z
+            h += fill
+        return states, (before, update, reset, new, inner[2])
 
     @staticmethod
     def _softmax(logits: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Log probability of each row's chosen column, and the exponentials with their sums; overwrites ``logits``."""
-        logits -= logits.max(axis=1, keepdims=True)
         picked = logits[np.arange(len(logits)), chosen]
+        if logits.size and (logits.max() > 60 or picked.min() < -60):  # exponentials could leave single precision
+            top = logits.max(axis=1, keepdims=True)
+            logits -= top
+            picked -= top[:, 0]
         e = np.exp(logits, out=logits)
         total = e @ np.ones(e.shape[1], e.dtype)
         return picked - np.log(total), e, total
@@ -120,71 +137,85 @@ class Network:
         """Natural log probability of each target; with ``learn``, also the gradients."""
         p = self.p
         kind = np.where(target > 0, (target - 1) // CLASS_WORDS + 1, 0)
-        logits = states @ p["classes"]
-        logits += p["class_bias"]
-        score, e, total = self._softmax(logits, kind)
-        if learn:
-            e /= total[:, None]
-            e[np.arange(len(e)), kind] -= 1
-            grads = {"classes": states.T @ e, "class_bias": e.sum(axis=0), "words": np.zeros_like(p["words"]), "word_bias": np.zeros_like(p["word_bias"])}
-            back = e @ p["classes"].T
         # Rows of one class side by side; those of the rare word, which come first, need no second step.
         order = _sorted_order(kind, self.n_classes)
         bounds = np.cumsum(np.bincount(kind, minlength=self.n_classes))
-        order, bounds = order[bounds[0]:], bounds - bounds[0]
-        inside = states[order]
-        logits = np.empty((len(order), CLASS_WORDS), np.float32)
+        n_rare, kind, seat = bounds[0], kind[order], (target[order] - 1) % CLASS_WORDS
+        # A last column of ones takes the biases along in the products.
+        given = np.ones((len(states), HIDDEN + 1), np.float32)
+        np.take(states, order, axis=0, out=given[:, :-1])
+        to_classes = np.vstack([p["classes"], p["class_bias"]])
+        ordered, e, total = self._softmax(given @ to_classes, kind)
+        if learn:
+            e /= total[:, None]
+            e[np.arange(len(e)), kind] -= 1
+            to_class_grads, back = given.T @ e, e @ p["classes"].T
+        to_words = np.concatenate([p["words"], p["word_bias"][:, None]], axis=1)
         parts = [(c, slice(bounds[c - 1], bounds[c])) for c in range(1, self.n_classes) if bounds[c] > bounds[c - 1]]
+        logits = np.empty((len(order), CLASS_WORDS), np.float32)
         for c, part in parts:
-            np.matmul(inside[part], p["words"][c], out=logits[part])
-            logits[part] += p["word_bias"][c]
-        seat = (target[order] - 1) % CLASS_WORDS
-        within, e, total = self._softmax(logits, seat)
-        score[order] += within
+            np.matmul(given[part], to_words[c], out=logits[part])
+        within, e, total = self._softmax(logits[n_rare:], seat[n_rare:])
+        ordered[n_rare:] += within
+        score = np.empty_like(ordered)
+        score[order] = ordered
         if not learn:
             return score
         e /= total[:, None]
-        e[np.arange(len(e)), seat] -= 1
-        down = np.empty_like(inside)
+        e[np.arange(len(e)), seat[n_rare:]] -= 1
+        to_word_grads, from_words = np.zeros_like(to_words), np.ascontiguousarray(p["words"].swapaxes(1, 2))
         for c, part in parts:
-            np.matmul(inside[part].T, e[part], out=grads["words"][c])
-            np.sum(e[part], axis=0, out=grads["word_bias"][c])
-            np.matmul(e[part], p["words"][c].T, out=down[part])
-        back[order] += down
-        return score, back, grads
+            np.matmul(given[part].T, logits[part], out=to_word_grads[c])
+            back[part] += logits[part] @ from_words[c]
+        down = np.empty_like(back)
+        down[order] = back
+        return score, down, {"classes": to_class_grads[:-1], "class_bias": to_class_grads[-1],
+                             "words": to_word_grads[:, :-1], "word_bias": to_word_grads[:, -1]}
 
     def learn(self, tokens: np.ndarray, fresh: np.ndarray, target: np.ndarray, h: np.ndarray, rate: float = 0.05) -> np.ndarray:
-        """One step of truncated backpropagation over a window (steps x lanes); returns the state after it."""
+        """One step of truncated backpropagation over a window (steps x lanes); returns the state after it.
+
+        Nothing is learned where ``target`` is negative, after the end of a lane.
+        """
         H, p = HIDDEN, self.p
-        states, (before, gates, new, inner) = self.forward(tokens, fresh, h)
-        _, back, grads = self.outputs(states.reshape(-1, H), target.ravel(), learn=True)
+        states, (before, z, r, new, inner) = self.forward(tokens, fresh, h)
+        real = np.flatnonzero(target.ravel() >= 0)
+        if len(real) == target.size:
+            _, back, grads = self.outputs(states.reshape(-1, H), target.ravel(), learn=True)
+        else:
+            _, learned, grads = self.outputs(states.reshape(-1, H)[real], target.ravel()[real], learn=True)
+            back = np.zeros((target.size, H), np.float32)
+            back[real] = learned
         back = back.reshape(states.shape)
-        z, r = gates[:, :, :H], gates[:, :, H:]
         # What a change of the state means for the update gate, the new state and, through that, the reset gate.
         to_new = (1 - z) * (1 - new * new)
-        to_update, to_reset = (before - new) * z * (1 - z), to_new * inner * r * (1 - r)
-        to_inner, carried = to_new * r, ~fresh[:, :, None]
-        changes, into = np.empty_like(states), np.empty((*tokens.shape, 3 * H), np.float32)
-        down, back_recur = np.zeros_like(h), np.ascontiguousarray(p["recur"].T)
+        into = np.empty((3, *tokens.shape, H), np.float32)
+        np.multiply((before - new) * z, 1 - z, out=into[0])
+        np.multiply(to_new * inner * r, 1 - r, out=into[1])
+        np.multiply(to_new, r, out=into[2])
+        down, back_recur = np.zeros_like(h), np.ascontiguousarray(_in_three(p["recur"]).swapaxes(1, 2))
+        carried, starts = ~fresh[:, :, None], fresh.any(axis=1).tolist()
         for t in range(len(tokens) - 1, -1, -1):
-            d = np.add(back[t], down, out=changes[t])
-            np.multiply(d, to_update[t], out=into[t, :, :H])
-            np.multiply(d, to_reset[t], out=into[t, :, H: 2 * H])
-            np.multiply(d, to_inner[t], out=into[t, :, 2 * H:])
-            down = into[t] @ back_recur
-            down += d * z[t]
-            down *= carried[t]
-        recur = before.reshape(-1, H).T @ into.reshape(-1, 3 * H)
-        np.multiply(changes, to_new, out=into[:, :, 2 * H:])
-        given, x = into.reshape(-1, 3 * H), tokens.ravel()
+            change, gate = back[t], into[:, t]
+            change += down
+            gate *= change
+            down = np.add.reduce(gate @ back_recur, axis=0)
+            down += change * z[t]
+            if starts[t]:
+                down *= carried[t]
+        recur = before.reshape(-1, H).T @ into.reshape(3, -1, H)
+        np.multiply(back, to_new, out=into[2])
+        # The rest follows from the sums over each word's places.
+        x = tokens.ravel()
         order = _sorted_order(x, self.n_words)
         ordered = x[order]
         first = np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1]))
+        words, by_word = ordered[first], np.add.reduceat(np.take(into.reshape(3, -1, H), order, axis=1), first, axis=1)
         embed = np.zeros_like(p["embed"])
-        embed[ordered[first]] = np.add.reduceat((given @ p["enter"].T)[order], first, axis=0)
-        grads |= {"recur": recur, "gate_bias": given.sum(axis=0), "enter": p["embed"][x].T @ given, "embed": embed}
+        embed[words] = np.add.reduce(by_word @ _in_three(p["enter"]).swapaxes(1, 2), axis=0)
+        grads |= {"recur": np.hstack(recur), "gate_bias": by_word.sum(axis=1).ravel(), "enter": np.hstack(p["embed"][words].T @ by_word), "embed": embed}
         for k, g in grads.items():
-            g /= tokens.shape[1]
+            g /= len(real) / WINDOW
             self.speed[k] += g * g
             g *= rate
             g /= np.sqrt(self.speed[k])
@@ -192,6 +223,11 @@ class Network:
         return states[-1]
 
 
+def _in_three(weights: np.ndarray) -> np.ndarray:
+    """The columns for the update gate, the reset gate and the new state apart: 3 x rows x HIDDEN."""
+    return np.ascontiguousarray(weights.reshape(len(weights), 3, HIDDEN).swapaxes(0, 1))
+
+
 def _sorted_order(numbers: np.ndarray, below: int) -> np.ndarray:
     """Stable order of small numbers; numpy sorts 16-bit ones in linear time."""
     return np.argsort(numbers.astype(np.uint16) if below <= 2**16 else numbers, kind="stable")
@@ -201,7 +237,8 @@ def _lanes(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray,
     """Documents side by side: (previous word, document starts here, row of the document or -1), steps x lanes.
 
     Long documents are placed first, each in the lane that is shortest so far; lanes then
-    stand longest first, so those still running are always the first ones.
+    stand longest first, so those still running are always the first ones.  Behind a lane's
+    last document, words are -1.
     """
     ends = [(0, lane) for lane in range(min(lanes, len(docs)))]
     placed = []
@@ -211,7 +248,7 @@ def _lanes(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray,
         heappush(ends, (at + len(docs[i]), lane))
     steps = max(at for at, _ in ends)
     seat = {lane: i for i, (_, lane) in enumerate(sorted(ends, reverse=True))}
-    target = np.zeros((len(ends), steps), np.int32)
+    target = np.full((len(ends), steps), -1, np.int32)
     fresh, owner = np.ones((len(ends), steps), bool), np.full((len(ends), steps), -1, np.int32)
     for i, at, lane in placed:
         lane = seat[lane]
@@ -222,9 +259,13 @@ def _lanes(docs: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.ndarray,
 
 
 def _windows(owner: np.ndarray, size: int) -> Iterator[tuple[slice, slice]]:
-    """(steps, lanes still running) of successive windows."""
-    for t in range(0, len(owner), size):
-        yield slice(t, t + size), slice(0, int((owner[t] >= 0).sum()))
+    """(steps, lanes still running) of successive windows of ``size`` steps, or more while few lanes run."""
+    t = 0
+    while t < len(owner):
+        running = int((owner[t] >= 0).sum())
+        steps = max(size, min(LONGEST_WINDOW, size * LANES // running))
+        yield slice(t, t + steps), slice(0, running)
+        t += steps
 
 
 def _shifted(target: np.ndarray, fresh: np.ndarray, end: int) -> np.ndarray:
@@ -235,15 +276,16 @@ def _shifted(target: np.ndarray, fresh: np.ndarray, end: int) -> np.ndarray:
 
 def _train(batches: Iterable[pa.RecordBatch], start: np.ndarray, index: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     network = Network(len(index) + 1).load(start)
+    words, numbers = pa.array(list(index), pa.binary()), np.array([0, *index.values()], np.int32)
     weight = 0
     for batch in batches:
-        for some in grouped((t.as_py() or "" for t in batch.column(0)), 4_000_000):
-            docs = [np.array(list(map(index.get, [*split_words(t), END], repeat(0))), np.int32) for t in some]
-            target, fresh, owner = _lanes(docs, LANES)
+        for some in grouped(t.as_py() or "" for t in batch.column(0)):
+            tokens, ends = _tokens(some)
+            target, fresh, owner = _lanes(np.split(numbers[_places(tokens, words)], ends[:-1]), LANES)
             given, h = _shifted(target, fresh, index[END]), np.zeros((target.shape[1], HIDDEN), np.float32)
             for cut in _windows(owner, WINDOW):
                 h = network.learn(given[cut], fresh[cut], target[cut], h[cut[1]])
-            weight += sum(map(len, docs))
+            weight += len(tokens)
     if weight:
         yield _model_row(network.flat() * np.float64(weight), weight)
 
@@ -323,28 +365,26 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
     rare_total = np.log10(rare_all + SMOOTHING * (rare_distinct + 1))
     # By place in the head: the count's log, and the word's number in the network.
     shared = spark.sparkContext.broadcast((
-        {w: i for i, (w, _) in enumerate(head, 1)}, np.log10(np.array([SMOOTHING, *[n + SMOOTHING for _, n in head]])),
-        np.array([0, *[index.get(w, 0) for w, _ in head]], np.int32), index[END], model, len(index) + 1))
+        pa.array([w for w, _ in head], pa.binary()), np.log10(np.array([1, *[n + SMOOTHING for _, n in head]])),
+        np.array([0, *[index.get(w, 0) for w, _ in head]], np.int32), index[END], END in known, model, len(index) + 1))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        places, logs, numbers, end, flat, size = shared.value
+        frequent, logs, numbers, end, end_is_frequent, flat, size = shared.value
         network = Network(size).load(flat)
         for batch in batches:
             done = 0
-            for some in grouped((t.as_py() or "" for t in batch.column(2)), 4_000_000):
-                docs, n_tokens, n_known, base, rare, words = [], [], [], [], [], []
-                for text in some:
-                    tokens = [*split_words(text), END]
-                    place = np.array(list(map(places.get, tokens, repeat(0))), np.int32)
-                    number = numbers[place]
-                    if tokens[-1] not in places:
-                        number[-1] = end
-                    docs.append(number)
-                    n_tokens.append(len(tokens))
-                    n_known.append(int((place > 0).sum()))
-                    base.append(float(logs[place[place > 0]].sum()))
-                    rare.append(float(logs[place[(place > 0) & (number == 0)]].sum()))
-                    words.append([tokens[i] for i in np.flatnonzero(place == 0)])
+            for some in grouped(t.as_py() or "" for t in batch.column(2)):
+                tokens, ends = _tokens(some)
+                starts = np.append(0, ends[:-1])
+                place = _places(tokens, frequent)
+                number, log, outside = numbers[place], logs[place], place == 0
+                if not end_is_frequent:
+                    number[ends - 1] = end
+                docs, n_tokens = np.split(number, ends[:-1]), ends - starts
+                base, rare = np.add.reduceat(log, starts), np.add.reduceat(np.where(number == 0, log, 0), starts)
+                n_rare, n_outside = (np.add.reduceat(x, starts, dtype=np.int64) for x in (number == 0, outside))
+                words = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(n_outside)), pa.int32()),
+                                                 tokens.filter(pa.array(outside)).combine_chunks())
                 target, fresh, owner = _lanes(docs, LANES)
                 given, h = _shifted(target, fresh, end), np.zeros((target.shape[1], HIDDEN), np.float32)
                 total = np.zeros(len(docs) + 1)
@@ -354,13 +394,11 @@ def score_texts(spark: SparkSession, df: DataFrame, id_col: str = "doc_id", text
                     real = owner[cut].ravel() >= 0
                     logs_here = network.outputs(states.reshape(-1, HIDDEN)[real], target[cut].ravel()[real])
                     total += np.bincount(owner[cut].ravel()[real], logs_here, len(docs) + 1)
-                n_rare = np.array([(d == 0).sum() for d in docs])
                 part = batch.slice(done, len(some))
                 done += len(some)
                 yield pa.RecordBatch.from_arrays([
-                    part.column(0), part.column(1), pa.array(n_tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                    pa.array(np.array(base) - base_total * np.array(n_tokens)),
-                    pa.array(total[:-1] / np.log(10) + np.array(rare) - rare_total * n_rare), pa.array(words, pa.list_(pa.binary()))],
+                    part.column(0), part.column(1), pa.array(n_tokens), pa.array(n_tokens - n_outside), pa.array(base - base_total * n_tokens),
+                    pa.array(total[:-1] / np.log(10) + rare - rare_total * n_rare), words],
                     names=["id", "held_out", "n_tokens", "n_known", "base", "score", "words"])
 
     kind = rows.schema["id"].dataType.simpleString()

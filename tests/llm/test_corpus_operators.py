@@ -435,3 +435,14 @@ def test_empty_tables_give_empty_results(spark, none):
     assert packing.read_packed(packing.pack_corpus(none, tokenizer("word_bpe_49k.json"), 1, 49408)).count() == 0
     assert language_model.score_texts(spark, none).count() == 0
     assert decontamination.find_leaks(spark, none, none.select(F.col("doc_id").alias("item_id"), "text")).count() == 0
+
+
+def test_network_learns_long_texts_in_few_windows_and_nothing_behind_their_end(monkeypatch):
+    seen = []
+    learn = language_model.Network.learn
+    monkeypatch.setattr(language_model.Network, "learn", lambda self, tokens, fresh, target, h: seen.append(target) or learn(self, tokens, fresh, target, h))
+    index = {language_model.END: 1, b"a": 2, b"b": 3}
+    batch = pa.RecordBatch.from_arrays([pa.array(["a b " * 1000, "a b " * 30])], names=["text"])
+    assert list(language_model._train([batch], language_model.Network(4).flat(), index))
+    words = np.concatenate([t.ravel() for t in seen])
+    assert len(seen) < 20 and (words > 0).sum() == 2062 and not (words == 0).any()
