@@ -215,7 +215,7 @@ class Network:
         embed[words] = np.add.reduce(by_word @ _in_three(p["enter"]).swapaxes(1, 2), axis=0)
         grads |= {"recur": np.hstack(recur), "gate_bias": by_word.sum(axis=1).ravel(), "enter": np.hstack(p["embed"][words].T @ by_word), "embed": embed}
         for k, g in grads.items():
-            g /= len(real) / WINDOW
+            g /= LANES  # every word weighs the same, however few lanes run
             self.speed[k] += g * g
             g *= rate
             g /= np.sqrt(self.speed[k])
